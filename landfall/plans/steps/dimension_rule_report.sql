@@ -1,0 +1,2 @@
+-- uses: refresh_star
+SELECT * FROM refresh_star WHERE check_name = 'constraints'
