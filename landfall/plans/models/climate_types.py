@@ -39,7 +39,8 @@ def _k_means(profiles: DataFrame, count: int, k: int, seed: int) -> DataFrame:
     tasks = math.ceil(count / _PROFILES_PER_TASK)
     arranged = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
     points = checkpointed(arranged.withColumn("features", array_to_vector("profile")))
-    model = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster").fit(points)
+    # The block solver fails if seeding finds fewer than k centres, as a far outlier can make it.
+    model = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster", solver="row").fit(points)
     return model.transform(points).drop("features")
 
 

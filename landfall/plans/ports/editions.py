@@ -55,7 +55,8 @@ def reload_port_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame
 
     last_accepted = F.expr("max(if(accepted, edition_date, NULL)) OVER (ORDER BY edition_date)")
     report = verdicts.withColumn("live_edition", last_accepted)
-    return report.join(union_all(sizes), F.expr("live_edition <=> loaded")).drop("loaded")
+    counted = checkpointed(union_all(sizes))
+    return report.join(counted, F.expr("live_edition <=> loaded")).drop("loaded")
 
 
 def port_history(editions: DataFrame) -> DataFrame:

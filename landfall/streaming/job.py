@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query, and recognising rows that were seen before."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -89,5 +92,5 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _defaults(stream.sparkSession, _STATE_STORE_DEFAULTS):
+        with _starting, _defaults(stream.sparkSession, _STATE_STORE_DEFAULTS):
             return writer.start()

@@ -1,7 +1,6 @@
 """Compare a job's rows with those of its SQL definition."""
 
 import math
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -22,10 +21,9 @@ OPEN_KEYS = {
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-@cache
 def database(data_dir: str):
     """A DuckDB connection with the input tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for table in SCHEMAS:
         path = Path(data_dir) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
@@ -36,7 +34,8 @@ def database(data_dir: str):
 def defined_rows(name: str, data_dir: str, query: str = "SELECT * FROM defined") -> list[tuple]:
     """The rows of a definition, or of a query over it."""
     sql = f"WITH defined AS ({definition_sql(name)}) {query}"
-    return database(data_dir).sql(sql).fetchall()
+    connection = database(data_dir)
+    return connection.sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -45,8 +44,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(v is not None, v) for v in row if not isinstance(v, float)]
-    return [v is None for v in row], exact, [round(v, 6) for v in row if isinstance(v, float)]
+    """Nulls first, and doubles last of all, since their final digits may differ."""
+    exact = [(v is not None, 0 if isinstance(v, float) else v) for v in row]
+    return exact, [round(v, 6) for v in row if isinstance(v, float)]
 
 
 def _same(a, b) -> bool:
@@ -66,7 +66,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_definition(name: str, result: DataFrame, data_dir: str) -> None:
     """The result has the columns, types and rows that the job's SQL gives."""
-    relation = database(data_dir).sql(definition_sql(name))
+    connection = database(data_dir)
+    relation = connection.sql(definition_sql(name))
     types = (str(kind).lower() for kind in relation.types)
     columns = list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
