@@ -21,6 +21,10 @@ LAST_DAY = date(2199, 12, 31)
 _INTEGER = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DECIMAL_LIMIT = 1e6
+# The usual spelling of a decimal, whose digits alone show that it is below the limit.
+_SHORT_DECIMAL = r"-?[0-9]{1,6}+(?:\.[0-9]++)?"
+_LATITUDE = r"0*(?:[0-8]?[0-9](?:\.[0-9]++)?|90(?:\.0++)?)[NS]"
+_LONGITUDE = r"0*(?:(?:1[0-7]|[0-9])?[0-9](?:\.[0-9]++)?|180(?:\.0++)?)[EW]"
 _DATE_FIELDS = {"yyyy": "(?:1[7-9]|2[01])[0-9]{2}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
@@ -34,14 +38,15 @@ def read_integer(text: ColumnOrName) -> Column:
     return F.when(_has_form(text, _INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def _read_number(text: Column) -> Column:
-    return F.when(_has_form(text, _DECIMAL), text.try_cast("double"))
+def _size_of(text: Column) -> Column:
+    return F.when(_has_form(text, _DECIMAL), F.abs(text.try_cast("double")))
 
 
 def read_decimal(text: ColumnOrName) -> Column:
     """A number below a million in size, as a double. ``NaN`` and ``3,5`` are unreadable."""
-    number = _read_number(as_column(text))
-    return F.when(F.abs(number) < _DECIMAL_LIMIT, number)
+    text = as_column(text)
+    is_readable = _has_form(text, _SHORT_DECIMAL) | (_size_of(text) < _DECIMAL_LIMIT)
+    return F.when(is_readable, F.trim(text).try_cast("double"))
 
 
 def round_number(text: ColumnOrName, places: int = 2) -> Column:
@@ -50,11 +55,10 @@ def round_number(text: ColumnOrName, places: int = 2) -> Column:
     The digits are rounded, not the nearest double, so ``1.005`` gives 1.01.
     """
     text = as_column(text)
-    size = F.abs(_read_number(text))
-    exact = f"decimal({7 + places},{places})"
+    size, exact = _size_of(text), f"decimal({7 + places},{places})"
     # Tiny values skip the decimal parser, which would spell out an exponent like 1e-999999999.
-    vanishing = size < 10.0 ** -(places + 1)
-    return F.when(vanishing, F.lit(0).cast(exact)).when(size < _DECIMAL_LIMIT, text.try_cast(exact))
+    unusual = F.when(size < 10.0 ** -(places + 1), "0").when(size < _DECIMAL_LIMIT, text)
+    return F.when(_has_form(text, _SHORT_DECIMAL), text).otherwise(unusual).try_cast(exact)
 
 
 def read_day_number(text: ColumnOrName) -> Column:
@@ -77,18 +81,22 @@ def read_date(text: ColumnOrName, layout: str = "yyyy-MM-dd") -> Column:
     return F.when(_has_form(text, form), iso.try_cast("date"))
 
 
-def _read_coordinate(text: Column, positive: str, negative: str, limit: int) -> Column:
-    digits = F.substring_index(F.substring_index(text, positive, 1), negative, 1)
-    form = rf"[0-9]++(?:\.[0-9]++)?[{positive}{negative}]"
-    degrees = F.when(_has_form(text, form), digits.try_cast("double"))
-    return F.when(degrees <= limit, F.when(text.contains(negative), -degrees).otherwise(degrees))
+def _read_coordinate(text: Column, form: str, negative: str) -> Column:
+    trimmed = F.trim(text)
+    degrees = F.left(trimmed, F.length(trimmed) - 1).try_cast("double")
+    return F.when(_has_form(text, form), degrees * F.when(text.contains(negative), -1).otherwise(1))
 
 
 def read_latitude(text: ColumnOrName) -> Column:
     """Degrees north, from text such as ``33.73N`` or ``12S``."""
-    return _read_coordinate(as_column(text), "N", "S", 90)
+    return _read_coordinate(as_column(text), _LATITUDE, "S")
 
 
 def read_longitude(text: ColumnOrName) -> Column:
     """Degrees east, from text such as ``17.87E`` or ``101.37W``."""
-    return _read_coordinate(as_column(text), "E", "W", 180)
+    return _read_coordinate(as_column(text), _LONGITUDE, "W")
+
+
+def is_position(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """Whether both coordinates are readable, which is much cheaper to know than their values."""
+    return _has_form(as_column(latitude), _LATITUDE) & _has_form(as_column(longitude), _LONGITUDE)

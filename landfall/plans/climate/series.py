@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temperatures import read_hundredths, rounded_mean, to_degrees
-from landfall.functions.values import read_date, read_latitude, read_longitude
+from landfall.functions.values import is_position, read_date
 from landfall.operators.rows import select_once
 from landfall.sources.files import write_parquet
 from landfall.sources.inputs import Inputs
@@ -44,10 +44,8 @@ def monthly_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def site_months(readings: DataFrame) -> DataFrame:
     """:func:`monthly_means` of every site that has a name and readable coordinates."""
-    is_placed = read_latitude("latitude").isNotNull() & read_longitude("longitude").isNotNull()
     named = readings.where("country IS NOT NULL AND city IS NOT NULL")
-    placed = select_once(named, *SITE, "dt", "averagetemperature", is_placed.alias("is_placed"))
-    return monthly_means(placed.where("is_placed"), SITE)
+    return monthly_means(named.where(is_position("latitude", "longitude")), SITE)
 
 
 def with_anomaly(series: DataFrame) -> DataFrame:
