@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.months import month_label
 from landfall.functions.text import or_blank
-from landfall.functions.values import read_date, read_day_number, read_integer
+from landfall.functions.values import at_least, read_date, read_day_number, read_integer
 
 # The widest port code or visa type that the warehouse stores.
 MAX_CODE_LENGTH = 10
@@ -67,14 +67,12 @@ def admitted_until() -> Column:
 
 def stay_days() -> Column:
     """Days from arrival to departure; null if either is unknown or they are the wrong way about."""
-    days = F.datediff(departure_date(), arrival_date())
-    return F.when(days >= 0, days).alias("stay_days")
+    return at_least(F.datediff(departure_date(), arrival_date()), 0).alias("stay_days")
 
 
 def admission_number() -> Column:
     """The admission number; null for the placeholder 0 and anything else that is not positive."""
-    number = read_integer("admnum")
-    return F.when(number > 0, number).alias("admnum")
+    return at_least(read_integer("admnum"), 1).alias("admnum")
 
 
 def file_number() -> Column:

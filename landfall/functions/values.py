@@ -32,10 +32,20 @@ def _has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"^ *+{form} *+\z")
 
 
+def _whole_part(text: Column) -> Column:
+    return F.substring_index(text, ".", 1)
+
+
+def at_least(number: Column, lowest: int) -> Column:
+    """The integer, or null if it is below ``lowest``. Unlike ``when``, this computes it once."""
+    too_low = F.lit(lowest - 1)
+    return F.nullif(F.greatest(number, too_low), too_low)
+
+
 def read_integer(text: ColumnOrName) -> Column:
     """A 64-bit integer. Exports write integers as floats, so a fraction is cut off: ``7.9`` is 7."""
     text = as_column(text)
-    return F.when(_has_form(text, _INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when(_has_form(text, _INTEGER), _whole_part(text).try_cast("bigint"))
 
 
 def _size_of(text: Column) -> Column:
@@ -63,9 +73,10 @@ def round_number(text: ColumnOrName, places: int = 2) -> Column:
 
 def read_day_number(text: ColumnOrName) -> Column:
     """The date that lies this many days after 1960-01-01."""
-    days = read_integer(text)
+    text = as_column(text)
+    days = _whole_part(text).try_cast("int")
     plausible = days.between((FIRST_DAY - DAY_ZERO).days, (LAST_DAY - DAY_ZERO).days)
-    return F.when(plausible, F.date_add(F.lit(DAY_ZERO), days.try_cast("int")))
+    return F.when(_has_form(text, _INTEGER), F.when(plausible, F.date_add(F.lit(DAY_ZERO), days)))
 
 
 def read_date(text: ColumnOrName, layout: str = "yyyy-MM-dd") -> Column:

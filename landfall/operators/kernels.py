@@ -44,18 +44,46 @@ def _contract(links: pa.Table) -> pa.RecordBatch:
 
 
 def find_steps(
-    batches: Iterator[pa.RecordBatch], min_length: int, min_score: float, min_height: float
+    batches: Iterator[pa.RecordBatch],
+    min_witnesses: int,
+    min_length: int,
+    min_score: float,
+    min_height: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ordered ``points`` of ``(at, value)`` by its ``steps`` of ``(at, height)``."""
+    """Find the ``steps`` by which each row's ``series`` parts from the median of its ``witnesses``.
+
+    A series is an ordered list of ``(at, value)`` with integer times, and a step is ``(at,
+    height)``. The steps are null if too few values have ``min_witnesses`` to compare with.
+    """
+    step_list = pa.list_(pa.struct([("at", pa.int32()), ("height", pa.float64())]))
     for batch in batches:
-        points = batch["points"]
         steps = []
-        for series in points:
-            at, values = series.values.flatten()
-            found = _steps(values.to_numpy(), min_length, min_score, min_height)
-            steps.append([{"at": at[cut].as_py(), "height": height} for cut, height in found])
-        step = pa.struct([("at", points.type.value_type["at"].type), ("height", pa.float64())])
-        yield batch.drop_columns("points").append_column("steps", pa.array(steps, pa.list_(step)))
+        for series, witnesses in zip(batch["series"], batch["witnesses"]):
+            at, differences = _differences(series, witnesses, min_witnesses)
+            if len(at) < 2 * min_length:
+                steps.append(None)
+                continue
+            found = _steps(differences, min_length, min_score, min_height)
+            steps.append([(at[cut], height) for cut, height in found])
+        keys = batch.drop_columns(["series", "witnesses"])
+        yield keys.append_column("steps", pa.array(steps, step_list))
+
+
+def _differences(
+    series: pa.ListScalar, witnesses: pa.ListScalar, min_witnesses: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The times at which enough witnesses have a value, and the series minus their median there."""
+    at, values = (column.to_numpy() for column in series.values.flatten())
+    aligned = np.full((len(at), len(witnesses)), np.inf)
+    for column, witness in zip(aligned.T, witnesses):
+        their_at, theirs = (field.to_numpy() for field in witness.values.flatten())
+        _, here, there = np.intersect1d(at, their_at, assume_unique=True, return_indices=True)
+        column[here] = theirs[there]
+    aligned.sort()
+    counts = np.isfinite(aligned).sum(axis=1)
+    rows = np.flatnonzero(counts >= min_witnesses)
+    medians = (aligned[rows, (counts[rows] - 1) // 2] + aligned[rows, counts[rows] // 2]) / 2
+    return at[rows], values[rows] - medians
 
 
 def _steps(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.months import month_index
 from landfall.functions.temperatures import to_degrees
-from landfall.plans.climate.series import SITE, site_months
+from landfall.plans.climate.series import SITE, site_months, site_normals
 from landfall.sources.inputs import Inputs
 
 
@@ -36,32 +36,28 @@ def fill_reading_gaps(readings: DataFrame) -> DataFrame:
     Interpolating the temperatures themselves would cut straight through the seasons. The estimate
     is null if the site has never had a reading in that calendar month.
     """
-    site = Window.partitionBy(*SITE)
-    normals = F.array(
-        *(
-            F.expr(f"avg(if(month(reading_month) = {month}, hundredths, NULL))").over(site)
-            for month in range(1, 13)
-        )
-    )
+    # The gaps and the normals are read from one shuffle by site, and joined without another.
+    series = site_months(readings).repartition(*SITE)
 
     def normal(month: str) -> Column:
         return F.element_at("normals", F.month(month))
 
     missing = (
-        _before_gaps(site_months(readings).withColumn("normals", normals))
+        _before_gaps(series)
+        .join(site_normals(series), SITE)
         .withColumn("months_back", F.expr("explode(sequence(1, gap_months))"))
         .withColumn("months_ahead", F.expr("gap_months + 1 - months_back"))
         .withColumn("missing_month", F.add_months("reading_month", "months_back"))
     )
-    before = F.col("hundredths") - normal("reading_month")
-    after = F.col("next_hundredths") - normal("next_month")
+    before = to_degrees("hundredths") - normal("reading_month")
+    after = to_degrees("next_hundredths") - normal("next_month")
     anomaly = before + (after - before) * F.expr("months_back / (gap_months + 1)")
     return missing.select(
         *SITE,
         F.col("missing_month").alias("reading_month"),
         "months_back",
         "months_ahead",
-        to_degrees(normal("missing_month") + anomaly).alias("filled_temp"),
+        (normal("missing_month") + anomaly).alias("filled_temp"),
     )
 
 

@@ -1,8 +1,8 @@
 """Find and remove lasting jumps in a site's series, as from a moved or replaced instrument.
 
 Weather and climate change are shared with the neighbours, and an instrument change is not. So a
-jump shows as a step in the difference between a site's anomalies and its neighbours' (Alexandersson
-and Moberg, "Homogenization of Swedish Temperature Data", 1997).
+jump shows as a step in the difference between a site's anomalies and its neighbours'
+(Alexandersson and Moberg, "Homogenization of Swedish Temperature Data", 1997).
 """
 
 from functools import partial
@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.months import month_index
 from landfall.functions.temperatures import to_degrees
-from landfall.operators.aggregates import count_by
+from landfall.operators.aggregates import latest_per_key
 from landfall.operators.joins import lookup_join, salted_join
 from landfall.operators.kernels import find_steps
 from landfall.operators.neighbours import nearest_neighbours
@@ -23,22 +24,34 @@ from landfall.sources.workspace import materialized
 # With fewer neighbours than this, a jump at one of them could pass for the site's own.
 _MIN_WITNESSES = 3
 
+_STEPS_SCHEMA = (
+    ", ".join(f"{name} string" for name in SITE) + ", steps array<struct<at:int,height:double>>"
+)
 
-def _neighbourhood_anomalies(
-    series: DataFrame, neighbours: int, max_metres: int, min_months: int
-) -> DataFrame:
-    """Per place and month, the median anomaly of the nearest places that have a long series."""
-    places = series.groupBy("place", "reading_month").agg(F.avg("anomaly").alias("anomaly"))
-    established = count_by(places, "place").where(F.col("n") >= min_months).select("place.*")
-    near = nearest_neighbours(positions(established), neighbours, max_metres)
-    witnesses = places.withColumnRenamed("place", "neighbour")
+
+def _anomaly_series(months: DataFrame) -> DataFrame:
+    """One row per site, with its at most 6,000 departures from normal as an ordered ``series``."""
+    # The median, because one reading in the wrong unit would shift a mean by degrees.
+    normal = F.median("hundredths").over(Window.partitionBy(*SITE, F.month("reading_month")))
+    anomaly = to_degrees(F.col("hundredths") - normal)
     return (
-        lookup_join(witnesses, near.select("place", "neighbour"), ["neighbour"])
-        .groupBy("place", "reading_month")
-        .agg(F.median("anomaly").alias("expected"), F.count("*").alias("witnesses"))
-        .where(F.col("witnesses") >= _MIN_WITNESSES)
-        .drop("witnesses")
+        months.repartition(*SITE)
+        .select(*SITE, month_index("reading_month").alias("at"), anomaly.alias("value"))
+        .groupBy(*SITE)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("series"))
+    )
+
+
+def _with_witnesses(sites: DataFrame, neighbours: int, max_metres: int) -> DataFrame:
+    """Add the series of the nearest other places, of each the longest that it has."""
+    placed = sites.withColumn("place", site_place())
+    candidates = placed.selectExpr(
+        "place AS neighbour", "series", "size(series) AS months", "country", "city"
     )
+    longest = latest_per_key(candidates, ["neighbour"], ["months", "country", "city"])
+    near = nearest_neighbours(positions(sites), neighbours, max_metres).join(longest, "neighbour")
+    witnesses = near.groupBy("place").agg(F.collect_list("series").alias("witnesses"))
+    return salted_join(placed, witnesses, ["place"]).select(*SITE, "series", "witnesses")
 
 
 def homogenize_site_series(
@@ -58,37 +71,26 @@ def homogenize_site_series(
     A jump must last ``min_months`` on both sides, be ``min_degrees`` high, and reach a t statistic
     of ``min_score``.
     """
-    # The median, because one reading in the wrong unit would shift a mean by degrees.
-    normal = F.median("hundredths").over(Window.partitionBy(*SITE, F.month("reading_month")))
-    series = materialized(
-        site_months(readings).select(
-            *SITE, "reading_month", "hundredths", (F.col("hundredths") - normal).alias("anomaly")
-        )
-    ).withColumn("place", site_place())
-
-    expected = _neighbourhood_anomalies(series, neighbours, max_metres, 2 * min_months)
-    difference = to_degrees(F.col("anomaly") - F.col("expected"))
-    points = F.struct(F.col("reading_month").alias("at"), difference.alias("value"))
-    differences = (
-        salted_join(series, expected, ["place", "reading_month"])
-        .groupBy(*SITE)
-        .agg(F.sort_array(F.collect_list(points)).alias("points"))
-        .where(F.size("points") >= 2 * min_months)
-    )
-    steps = differences.mapInArrow(
-        partial(find_steps, min_length=min_months, min_score=min_score, min_height=min_degrees),
-        ", ".join(f"{name} string" for name in SITE) + ", steps array<struct<at:date,height:double>>",
+    months = materialized(site_months(readings))
+    sites = materialized(_anomaly_series(months).where(F.size("series") >= 2 * min_months))
+    search = partial(
+        find_steps,
+        min_witnesses=_MIN_WITNESSES,
+        min_length=min_months,
+        min_score=min_score,
+        min_height=min_degrees,
     )
+    steps = _with_witnesses(sites, neighbours, max_metres).mapInArrow(search, _STEPS_SCHEMA)
 
-    later_steps = "aggregate(steps, 0D, (total, s) -> total + if(s.at > reading_month, s.height, 0))"
+    later_steps = "aggregate(steps, 0D, (total, s) -> total + if(s.at > at, s.height, 0))"
     return (
-        lookup_join(series, steps, SITE, "left")
+        lookup_join(months.withColumn("at", month_index("reading_month")), steps, SITE, "left")
         .select(
             *SITE,
             "reading_month",
             to_degrees("hundredths").alias("temp_c"),
             F.isnotnull("steps").alias("tested"),
-            F.expr("round(get(filter(steps, s -> s.at = reading_month), 0).height, 2) AS jump"),
+            F.expr("round(get(filter(steps, s -> s.at = at), 0).height, 2) AS jump"),
             F.expr(f"round(coalesce({later_steps}, 0), 2) AS adjustment"),
         )
         .withColumn("adjusted_temp", F.expr("round(temp_c + adjustment, 2)"))

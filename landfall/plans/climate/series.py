@@ -48,6 +48,13 @@ def site_months(readings: DataFrame) -> DataFrame:
     return monthly_means(named.where(is_position("latitude", "longitude")), SITE)
 
 
+def site_normals(series: DataFrame) -> DataFrame:
+    """Each site's ``normals``: its mean in degrees for January to December, null if it has none."""
+    means = (F.expr(f"avg(if(month_no = {month}, hundredths, NULL))") for month in range(1, 13))
+    by_site = series.withColumn("month_no", F.month("reading_month")).groupBy(*SITE)
+    return by_site.agg(F.array(*map(to_degrees, means)).alias("normals"))
+
+
 def with_anomaly(series: DataFrame) -> DataFrame:
     """Add by how many degrees each month differs from the site's mean for that calendar month."""
     normal = F.avg("hundredths").over(Window.partitionBy(*SITE, F.month("reading_month")))

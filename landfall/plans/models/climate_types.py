@@ -7,10 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.temperatures import to_degrees
 from landfall.operators.aggregates import count_by
 from landfall.operators.joins import lookup_join
-from landfall.plans.climate.series import SITE, site_months
+from landfall.plans.climate.series import SITE, site_months, site_normals
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import checkpointed
 
@@ -19,14 +18,9 @@ _PROFILES_PER_TASK = 100_000
 
 def site_profiles(readings: DataFrame) -> DataFrame:
     """The twelve monthly means of each site that has them all, with their mean and range."""
-    means = (
-        to_degrees(F.expr(f"avg(if(month(reading_month) = {month}, hundredths, NULL))"))
-        for month in range(1, 13)
-    )
     return (
-        site_months(readings)
-        .groupBy(*SITE)
-        .agg(F.array_compact(F.array(*means)).alias("profile"))
+        site_normals(site_months(readings))
+        .select(*SITE, F.array_compact("normals").alias("profile"))
         .where("size(profile) = 12")
         .withColumn("annual_mean", F.expr("aggregate(profile, 0D, (total, t) -> total + t) / 12"))
         .withColumn("annual_range", F.expr("array_max(profile) - array_min(profile)"))

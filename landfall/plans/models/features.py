@@ -3,62 +3,51 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import records as fields
-from landfall.functions.text import or_blank, tidy_code
 from landfall.functions.values import read_integer
+from landfall.operators.rows import select_once
 
 # Models learn from the arrivals before this day, which leaves the rest to judge them by.
 TRAINING_END = date(2016, 10, 1)
 
-_OLDEST = 120
+_INTEGERS = ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "biryear")
 
+_AGE_BAND = "if({0} >= 0 AND {0} <= 120, {0} div 5 * 5, NULL)"
 
-def _age_band(age: Column, years: int) -> Column:
-    return F.when(age.between(0, _OLDEST), F.floor(age / years) * years)
-
-
-def _on_log_scale(days: Column) -> Column:
-    """Two bands for each doubling of a number of days; -1 for a negative one."""
-    return F.when(days < 0, -1).otherwise(F.floor(2 * F.log2(days + 1)))
-
-
-def _permitted_stay() -> Column:
-    days = F.datediff(fields.admitted_until(), fields.arrival_date())
-    return F.when(F.col("dtaddto") == "D/S", "open").otherwise(_on_log_scale(days).cast("string"))
-
-
-def _age_by_birth_year() -> Column:
-    return F.try_subtract(read_integer("i94yr"), read_integer("biryear"))
-
+# Two bands for each doubling of a number of days.
+_DAYS_BAND = "if({0} < 0, 'negative', string(floor(2 * log2({0} + 1))))"
 
+# Each feature as SQL over the typed fields.
 _FEATURES = {
-    "age": lambda: _age_band(read_integer("i94bir"), 5),
-    "age_by_birth_year": lambda: _age_band(_age_by_birth_year(), 5),
-    "gender": lambda: tidy_code("gender"),
-    "citizenship": lambda: read_integer("i94cit"),
-    "residence": lambda: read_integer("i94res"),
-    "port": lambda: tidy_code("i94port"),
-    "destination": lambda: tidy_code("i94addr"),
-    "mode": lambda: read_integer("i94mode"),
-    "airline": lambda: tidy_code("airline"),
-    "purpose": lambda: read_integer("i94visa"),
-    "visa": lambda: tidy_code("visatype"),
-    "weekday": lambda: F.weekday(fields.arrival_date()),
-    "arrival_month": lambda: F.month(fields.arrival_date()),
-    "stated_month": lambda: read_integer("i94mon"),
-    "stay": lambda: _on_log_scale(fields.stay_days()),
-    "permitted_stay": _permitted_stay,
+    "age": _AGE_BAND.format("i94bir"),
+    "age_by_birth_year": _AGE_BAND.format("try_subtract(i94yr, biryear)"),
+    "citizenship": "i94cit",
+    "residence": "i94res",
+    "port": "upper(trim(i94port))",
+    "destination": "upper(trim(i94addr))",
+    "mode": "i94mode",
+    "airline": "upper(trim(airline))",
+    "purpose": "i94visa",
+    "visa": "upper(trim(visatype))",
+    "weekday": "weekday(arrived)",
+    "arrival_month": "month(arrived)",
+    "stated_month": "i94mon",
+    "stay": _DAYS_BAND.format("stay_days"),
+    "permitted_stay": f"if(dtaddto = 'D/S', 'open', {_DAYS_BAND.format('permitted_days')})",
 }
 
 
-def features(names: Iterable[str]) -> list[Column]:
-    """The named features as text columns; ``''`` where the record does not tell."""
-    return [or_blank(_FEATURES[name]().cast("string")).alias(name) for name in names]
-
+def describe_records(records: DataFrame, features: Iterable[str], *kept: str) -> DataFrame:
+    """The named features as text, ``''`` where the record does not tell.
 
-def by_feature(rows: DataFrame, names: Iterable[str], *kept: str) -> DataFrame:
-    """One row per row and feature, as ``feature`` and ``value``, so one shuffle counts them all."""
-    return rows.unpivot(list(kept), list(names), "feature", "value")
+    ``kept`` may name columns of the records, and ``stay_days``.
+    """
+    typed = records.withColumns(
+        {name: read_integer(name) for name in _INTEGERS}
+        | {"arrived": fields.arrival_date(), "stay_days": fields.stay_days()}
+    ).withColumn("permitted_days", F.datediff(fields.admitted_until(), "arrived"))
+    texts = (F.expr(f"coalesce(string({_FEATURES[name]}), '')").alias(name) for name in features)
+    return select_once(typed, *kept, *texts)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.records import PURPOSES, arrival_date
 from landfall.functions.values import read_integer
 from landfall.operators.joins import Lookup
-from landfall.operators.rows import select_once
-from landfall.plans.models.features import TRAINING_END, by_feature, features
+from landfall.plans.models.features import TRAINING_END, describe_records
 from landfall.sources.inputs import Inputs
 
 # Features that say much the same, such as citizenship and residence, would be counted twice.
@@ -25,8 +24,8 @@ def _examples(records: DataFrame, training_end: date, for_training: bool) -> Dat
     code = read_integer("i94visa")
     label = F.when(code.isin(*PURPOSES), code).cast("int")
     is_training = (code.isin(*PURPOSES) & (arrival_date() < training_end)).eqNullSafe(True)
-    chosen = records.where(is_training == for_training)
-    return select_once(chosen, "row_no", label.alias("actual"), *features(FEATURES))
+    chosen = records.where(is_training == for_training).withColumn("actual", label)
+    return describe_records(chosen, FEATURES, "row_no", "actual")
 
 
 def predict_travel_purpose(records: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
@@ -37,7 +36,8 @@ def predict_travel_purpose(records: DataFrame, training_end: date = TRAINING_END
     """
     names = list(PURPOSES.values())
     counts = Lookup.of(
-        by_feature(_examples(records, training_end, for_training=True), FEATURES, "actual")
+        _examples(records, training_end, for_training=True)
+        .unpivot("actual", FEATURES, "feature", "value")
         .groupBy("feature", "value")
         .agg(*(F.count_if(F.col("actual") == code).alias(name) for code, name in PURPOSES.items()))
     )

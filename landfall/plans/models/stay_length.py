@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.records import arrival_date, stay_days
+from landfall.functions.records import arrival_date
 from landfall.operators.aggregates import count_by, histogram_percentiles
 from landfall.operators.joins import Lookup
-from landfall.operators.rows import select_once
-from landfall.plans.models.features import TRAINING_END, features
+from landfall.plans.models.features import TRAINING_END, describe_records
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import materialized
 
@@ -43,14 +42,15 @@ def predict_stay_length(records: DataFrame, training_end: date = TRAINING_END) -
     ones left unexplained (Tukey's median polish). Medians minimise the absolute error and are not
     moved by the odd stay of a century. They are fitted on a histogram of the training rows.
     """
-    visits = select_once(records, "row_no", arrival_date(), stay_days(), *features(FEATURES))
-    training = visits.where((F.col("arrival_date") < training_end) & F.isnotnull("stay_days"))
+    is_earlier = arrival_date() < training_end
+    training = describe_records(records.where(is_earlier), FEATURES, "stay_days").dropna()
     level = F.floor(_STEPS * F.log1p("stay_days") + 0.5).alias("level")
     histogram = materialized(count_by(training, *FEATURES, level)).withColumn("fitted", F.lit(0))
 
     typical = F.lit(_median_residuals(histogram).first()["median"] or 0)
     histogram = histogram.withColumn("fitted", typical)
-    rows = visits.where(F.col("arrival_date") >= training_end).withColumn("fitted", typical)
+    rows = describe_records(records.where(~is_earlier), FEATURES, "row_no", "stay_days")
+    rows = rows.withColumn("fitted", typical)
     for feature in FEATURES:
         effect = f"bigint(round(median * seen / (seen + {_PRIOR_WEIGHT}))) AS effect"
         effects = Lookup.of(_median_residuals(histogram, feature).selectExpr(feature, effect))

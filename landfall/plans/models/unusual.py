@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.aggregates import count_by
 from landfall.operators.joins import Lookup
-from landfall.operators.rows import one_row_each, select_once
-from landfall.plans.models.features import features
+from landfall.operators.rows import one_row_each
+from landfall.plans.models.features import describe_records
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import checkpointed, materialized
 
@@ -53,7 +53,7 @@ def score_unusual_records(records: DataFrame, flag_bits: float = 6.0) -> DataFra
     look, and ``is_unusual`` says that this one pair reaches ``flag_bits``.
     """
     names = list(dict.fromkeys(name for pair in RELATED for name in pair))
-    rows = materialized(select_once(records, "row_no", *features(names)))
+    rows = materialized(describe_records(records, names, "row_no"))
     surprises = Lookup.of(_surprises(rows))
 
     findings = []

@@ -94,7 +94,7 @@ def locate_ports(port_labels: DataFrame, readings: DataFrame, region_km: int = 1
 
     in_region = F.col("centre_km") <= region_km
     plausible = (
-        namesakes.join(_region_centres(namesakes), "region", "left")
+        lookup_join(namesakes, _region_centres(namesakes), ["region"], "left")
         .withColumn("centre_km", F.round(chord_to_arc(chord("point", "centre")) / 1000, 1))
         .where(F.coalesce(in_region, F.col("edits") == 0))
     )

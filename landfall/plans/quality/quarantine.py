@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import together
-from landfall.functions.records import has_overlong_code, is_new_record, record_key
+from landfall.functions.records import has_overlong_code, is_air, is_new_record, record_key
 from landfall.functions.values import read_integer
 from landfall.operators import checks
 from landfall.operators.joins import lookup_join
@@ -70,12 +70,13 @@ def quarantine_arrivals(
     candidates = _candidates(records, feed)
     judged = _with_reason(candidates)
     accepted = judged.where("reason IS NULL")
-    _, rejected = together(
+    loaded, rejected = together(
         records.sparkSession,
         lambda: write_parquet(clean_arrivals(accepted), immigration_path),
         lambda: write_parquet(judged.where("reason IS NOT NULL"), quarantine_path),
     )
-    checks.enforce(checks.check_rows_add_up(candidates, [accepted, rejected], "immigration"))
+    accounted_for = [loaded, accepted.where(~is_air()), rejected]
+    checks.enforce(checks.check_rows_add_up(candidates, accounted_for, "immigration"))
     return rejected
 
 
