@@ -43,7 +43,7 @@ def at_least(number: Column, lowest: int) -> Column:
 
 
 def read_integer(text: ColumnOrName) -> Column:
-    """A 64-bit integer. Exports write integers as floats, so a fraction is cut off: ``7.9`` is 7."""
+    """A 64-bit integer. Exports write them as floats, so a fraction is cut off: ``7.9`` is 7."""
     text = as_column(text)
     return F.when(_has_form(text, _INTEGER), _whole_part(text).try_cast("bigint"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.text import ColumnOrName
-from landfall.operators.aggregates import duplicate_keys
+from landfall.operators.aggregates import count_by, duplicate_keys
 from landfall.operators.rows import one_row_each, union_all
 from landfall.sources.warehouse import TableSpec
 from landfall.sources.workspace import checkpointed
@@ -26,7 +26,9 @@ class QualityError(ValueError):
 
 def describe(failed: Iterable[Row]) -> str:
     """Failed checks in words."""
-    return "; ".join(f"{r.table_name} failed {r.check_name} (observed {r.observed})" for r in failed)
+    return "; ".join(
+        f"{row.table_name} failed {row.check_name} (observed {row.observed})" for row in failed
+    )
 
 
 def run_checks(reports: Iterable[DataFrame]) -> DataFrame:
@@ -71,6 +73,12 @@ def check_no_duplicate_rows(rows: DataFrame, table: str) -> DataFrame:
     return check_unique_key(rows, table, rows.columns, "distinct_rows")
 
 
+def check_foreign_key(rows: DataFrame, table: str, parent: DataFrame, key: str) -> DataFrame:
+    """Observe the number of rows whose ``key`` is not in ``parent``; a null key never is."""
+    orphans = count_by(rows, key).join(parent.select(key).distinct(), key, "left_anti")
+    return _report(orphans, table, f"known_{key}", F.zeroifnull(F.sum("n")), "observed = 0")
+
+
 def check_rows_add_up(whole: DataFrame, parts: Sequence[DataFrame], table: str) -> DataFrame:
     """Observe how many more rows ``whole`` has than its ``parts`` together, and pass at 0."""
     ledger = [whole.selectExpr("1 AS rows"), *(part.selectExpr("-1 AS rows") for part in parts)]

@@ -42,7 +42,8 @@ def cube_counts(rows: DataFrame, dimensions: Mapping[str, Sequence[str]], item:
         f"filter(sequence(0, {len(cells) - 1}),"
         f" c -> getbit(mask[int(c div {_WORD_BITS})], c % {_WORD_BITS}) = 1)"
     )
-    items = count_by(masks, "mask").selectExpr(f"{cells_in_mask} AS cells", "0L AS rows", "n AS items")
+    items = count_by(masks, "mask")
+    items = items.selectExpr(f"{cells_in_mask} AS cells", "0L AS rows", "n AS items")
     plain = count_by(rows, cell_no.cast("int").alias("cell"))
     plain = plain.selectExpr("array(cell) AS cells", "n AS rows", "0L AS items")
 

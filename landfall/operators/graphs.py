@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "parent").where("node <> parent").distinct()
     schema = StructType([StructField(field.name, field.dataType) for field in links.schema])
     while True:
-        links = materialized(links.mapInArrow(contract_links, schema).distinct())
+        # Sorted, so that a task that is run again cuts the same chunks and gives the same links.
+        in_order = links.sortWithinPartitions("parent", "node")
+        links = materialized(in_order.mapInArrow(contract_links, schema).distinct())
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialized(_large_star(links)))

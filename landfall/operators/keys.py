@@ -9,25 +9,27 @@ from landfall.sources.workspace import materialized
 
 
 def surrogate_key(
-    rows: DataFrame, name: str, order_by: Sequence[str] = (), start: int = 1, step: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str] = (),
+    start: int = 1,
+    step: int = 1,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Number the rows ``start``, ``start + step``, ... in a new first column.
 
     Each task numbers its own rows, and a running sum over the tasks' row counts closes the gaps
     between them. That sum and its broadcast have one row per task. The rows themselves are
-    shuffled only if ``order_by`` asks for an order. They are stored between the two steps, so a
-    task that is run again cannot hand out other numbers.
+    shuffled only if ``order_by`` asks for an order. They are stored between the two steps, in
+    ``scratch`` if it is given, so a task that is run again cannot hand out other numbers.
     """
     ordered = rows
     if order_by:
         # The source task breaks ties, which lets a run of equal values span several ranges.
         tagged = rows.withColumn("_source", F.spark_partition_id())
         ordered = tagged.orderBy(*order_by, "_source").drop("_source")
-    placed = materialized(
-        ordered.withColumns(
-            {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    in_task = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialized(ordered.withColumns(in_task), scratch)
     tasks = placed.groupBy("_task").agg(F.count("*").alias("n"), F.min("_place").alias("first"))
     rows_before = F.sum("n").over(Window.orderBy("_task")) - F.col("n")
     shifts = tasks.select("_task", (rows_before - F.col("first")).alias("_shift"))

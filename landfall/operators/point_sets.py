@@ -72,7 +72,8 @@ def contiguous_regions(places: DataFrame, link_metres: int) -> DataFrame:
     )
     labels = connected_components(links.where("score").select(*_PAIR)).toDF("set", "component")
     labelled = lookup_join(places, labels, ["set"], "left")
-    return labelled.withColumn("region", F.coalesce("component", "set")).drop("component", "set", "cube")
+    region = F.coalesce("component", "set")
+    return labelled.withColumn("region", region).drop("component", "set", "cube")
 
 
 def _widest_chord() -> Column:
@@ -109,7 +110,7 @@ def _best_scores(
     seen = None
     while True:
         boxes = _bounding_boxes(members)
-        judged = materialized(
+        assessed = materialized(
             _join_both(pairs, boxes).select(
                 *pairs.columns,
                 score(chord("l.witness", "r.witness")).alias("score"),
@@ -117,9 +118,9 @@ def _best_scores(
                 F.expr(f"greatest(l.points, r.points) > {SMALL_BOX} AS is_crowded"),
             )
         )
-        scores = judged.select(*_PAIR, "score")
+        scores = assessed.select(*_PAIR, "score")
         seen = scores if seen is None else seen.unionByName(scores)
-        pairs = judged.drop("score").join(_highest(seen), _PAIR).where("hope > score")
+        pairs = assessed.drop("score").join(_highest(seen), _PAIR).where("hope > score")
         if pairs.where("is_crowded").isEmpty():
             break
         members, pairs = _split(members, boxes, pairs)
@@ -147,7 +148,8 @@ def _bounding_boxes(members: DataFrame) -> DataFrame:
     return members.groupBy("box").agg(
         F.count("*").alias("points"),
         F.min("point").alias("witness"),
-        *(F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES),
+        *(F.min(f"point.{axis}").alias(f"min_{axis}") for axis in AXES),
+        *(F.max(f"point.{axis}").alias(f"max_{axis}") for axis in AXES),
     )
 
 
@@ -165,7 +167,7 @@ def _split(members: DataFrame, boxes: DataFrame, pairs: DataFrame) -> tuple[Data
     """Cut up the crowded boxes that are still in a pair, and pair up the parts instead."""
     longest = "greatest(max_x - min_x, max_y - min_y, max_z - min_z)"
     slices = (
-        F.expr(f"least(floor({_SLICES} * try_divide(point.{a} - min_{a}, {longest})), {_SLICES - 1})")
+        F.expr(f"least(int({_SLICES} * try_divide(point.{a} - min_{a}, {longest})), {_SLICES - 1})")
         for a in AXES
     )
     step = F.when(F.col("points") > SMALL_BOX, F.concat(*slices))

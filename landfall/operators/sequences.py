@@ -27,7 +27,7 @@ class OrderedWalk:
     running_sum: Mapping[str, str] = field(default_factory=dict)
 
     def over(self, rows: DataFrame, is_hot: Column | None) -> DataFrame:
-        """Add the columns. ``is_hot``, from ``find_hot_keys``, picks the keys to cut into ranges."""
+        """Add the columns. ``is_hot``, from ``find_hot_keys``, picks the keys to cut up."""
         if is_hot is None:
             return self._walk(rows, self.key)
         ordinary = self._walk(rows.where(~is_hot), self.key)
@@ -59,7 +59,7 @@ class OrderedWalk:
         at_edge = dict.fromkeys(self.previous, is_first) | dict.fromkeys(self.following, is_last)
         handed = F.col("_handed")
         return walked.withColumns(
-            {name: F.when(edge, handed[name]).otherwise(F.col(name)) for name, edge in at_edge.items()}
+            {name: F.when(at_edge[name], handed[name]).otherwise(F.col(name)) for name in at_edge}
             | {name: F.col(name) + F.zeroifnull(handed[name]) for name in self.running_sum}
         ).drop("_range", "_handed")
 

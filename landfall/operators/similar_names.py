@@ -15,7 +15,7 @@ def similar_names(names: DataFrame, candidates: DataFrame, max_edits: int) -> Da
     """
     keys = ["length", "piece_no", "piece"]
     pieces = candidates.toDF("candidate").distinct().withColumn("length", F.length("candidate"))
-    pieces = _cut(pieces, max_edits).withColumn("piece", F.expr("substr(candidate, start + 1, size)"))
+    pieces = _cut(pieces, max_edits).selectExpr("*", "substr(candidate, start + 1, size) AS piece")
 
     lengths = f"sequence(greatest(length(name) - {max_edits}, 0), length(name) + {max_edits})"
     probes = names.toDF("name").distinct().withColumn("length", F.explode(F.expr(lengths)))

@@ -1,6 +1,8 @@
 -- uses: extract_rows, feed_rows
 WITH stored AS (
-    SELECT cicid_int, arrival_month, sent_at FROM extract_rows WHERE by_air AND cicid_int IS NOT NULL
+    SELECT cicid_int, arrival_month, sent_at
+    FROM extract_rows
+    WHERE by_air AND cicid_int IS NOT NULL
 ), added AS (
     SELECT cicid_int, arrival_month, sent_at
     FROM feed_rows ANTI JOIN stored USING (cicid_int)

@@ -28,7 +28,8 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
 def merge_fact_changes(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Make the fact table hold exactly ``facts``, and return the deletes and inserts it took.
 
-    An unchanged fact keeps its ``factid``; an inserted one gets a key above all stored ones.
+    The table must hold :func:`distinct_facts`. An unchanged fact keeps its ``factid``, and an
+    inserted one gets a key above all stored ones.
     """
     stored = warehouse.read(FACT)
     wanted = distinct_facts(facts).selectExpr("*", "true AS is_wanted")

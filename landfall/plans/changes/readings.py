@@ -26,7 +26,7 @@ def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:
-    """The readings after the feed: a slot's last message replaces all its rows, even with a null."""
+    """The readings after the feed: a slot's last message replaces all its rows, even by a null."""
     revised = latest_per_key(feed, SLOT, ["sent_at", "delivery_id"])
     revisions = Lookup.of(_keyed(revised.select(READING_FIELDS), *SLOT))
     kept = revisions.attach(_keyed(readings, *SLOT), ["key"], "left_anti")
@@ -69,5 +69,7 @@ def run_refresh_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     history = inputs.temperature_readings
     readings = VersionedDataset(spark, f"{out}/readings")
     climate = VersionedDataset(spark, f"{out}/temperature")
-    together(spark, lambda: readings.replace(history), lambda: climate.replace(city_climate(history)))
+    together(
+        spark, lambda: readings.replace(history), lambda: climate.replace(city_climate(history))
+    )
     return refresh_city_climate(readings, climate, inputs.temperature_feed)

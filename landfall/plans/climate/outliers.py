@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.temperatures import to_degrees
-from landfall.plans.climate.series import SITE, site_months
+from landfall.operators.joins import lookup_join
+from landfall.plans.climate.series import SITE, reading_month, site_months
+from landfall.plans.staging.temperatures import city_climate, is_in_country, is_in_month
 from landfall.sources.inputs import Inputs
 
 
@@ -28,7 +30,7 @@ def reading_outliers(
         .agg(F.sort_array(F.collect_list(F.struct("hundredths", "reading_month"))).alias("years"))
         .where(F.size("years") >= min_years)
         .withColumn("median", _median("years.hundredths"))
-        .withColumn("offsets", F.expr("sort_array(transform(years, y -> abs(y.hundredths - median)))"))
+        .selectExpr("*", "sort_array(transform(years, y -> abs(y.hundredths - median))) AS offsets")
         .withColumn("spread", _median("offsets"))
     )
     return (
@@ -44,6 +46,24 @@ def reading_outliers(
     )
 
 
+def screened_city_climate(readings: DataFrame) -> DataFrame:
+    """The February climate of the US cities without the site months of :func:`reading_outliers`.
+
+    It has the columns of the warehouse's temperature table, whose minimum and maximum a single
+    reading in Fahrenheit or with a lost sign otherwise decides.
+    """
+    february = readings.where(is_in_country() & is_in_month())
+    slot = [*SITE, "reading_month"]
+    dated = february.withColumn("reading_month", reading_month())
+    outliers = reading_outliers(february).select(slot)
+    return city_climate(lookup_join(dated, outliers, slot, "left_anti"))
+
+
 def run_reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that would distort a city's minimum and maximum."""
     return reading_outliers(Inputs(spark, data_dir).temperature_readings)
+
+
+def run_screened_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the February climates again without the outliers."""
+    return screened_city_climate(Inputs(spark, data_dir).temperature_readings)

@@ -6,7 +6,7 @@ bound is what makes windows and arrays over a site safe.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temperatures import read_hundredths, rounded_mean, to_degrees
@@ -20,17 +20,18 @@ from landfall.sources.workspace import scratch_folder
 SITE = ["country", "city", "latitude", "longitude"]
 
 
+def reading_month() -> Column:
+    """The first day of a reading's month."""
+    return F.trunc(read_date("dt"), "month").alias("reading_month")
+
+
 def monthly_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``reading_month``, the mean ``hundredths`` of its distinct readable values.
 
     ``variants`` counts those values, so copies of a reading have no weight.
     """
-    values = select_once(
-        readings,
-        *keys,
-        F.trunc(read_date("dt"), "month").alias("reading_month"),
-        read_hundredths("averagetemperature").alias("value"),
-    )
+    value = read_hundredths("averagetemperature").alias("value")
+    values = select_once(readings, *keys, reading_month(), value)
     return (
         values.where("reading_month IS NOT NULL AND value IS NOT NULL")
         .distinct()

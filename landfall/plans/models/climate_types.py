@@ -50,7 +50,8 @@ def _without_empty_clusters(clustered: DataFrame, k: int) -> DataFrame:
         donor = max(found, key=lambda row: (row.profiles, row.extreme))
         moves = F.col("profile") == F.lit(donor.extreme)
         unused = max(row.cluster for row in found) + 1
-        clustered = clustered.withColumn("cluster", F.when(moves, unused).otherwise(F.col("cluster")))
+        cluster = F.when(moves, unused).otherwise(F.col("cluster"))
+        clustered = clustered.withColumn("cluster", cluster)
 
 
 def cluster_site_climates(readings: DataFrame, types: int = 6, seed: int = 0) -> DataFrame:

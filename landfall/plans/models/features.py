@@ -10,7 +10,7 @@ from landfall.functions import records as fields
 from landfall.functions.values import read_integer
 from landfall.operators.rows import select_once
 
-# Models learn from the arrivals before this day, which leaves the rest to judge them by.
+# Models learn from the arrivals before this day, which leaves the rest to test them on.
 TRAINING_END = date(2016, 10, 1)
 
 _INTEGERS = ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "biryear")

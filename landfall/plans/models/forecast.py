@@ -54,13 +54,14 @@ def forecast_port_arrivals(
         F.sum("arrivals").alias("nation_on_weekday"),
         F.median(F.when(F.col("arrival_date") >= recent_start, F.col("arrivals"))).alias("level"),
     )
-    by_weekday = (F.expr(f"sum(if(weekday(arrival_date) = {day}, arrivals, 0))") for day in range(7))
+    by_weekday = (F.expr(f"sum(if(weekday(arrival_date) = {i}, arrivals, 0))") for i in range(7))
     ports = history.groupBy("i94port").agg(
         F.sum("arrivals").alias("arrivals"), F.array(*by_weekday).alias("by_weekday")
     )
     ports = ports.withColumn("share", F.col("arrivals") / total_of(history, "arrivals"))
 
-    rhythm = f"(by_weekday[weekday] + {_PRIOR_WEIGHT}) / (share * nation_on_weekday + {_PRIOR_WEIGHT})"
+    if_like_nation = "share * nation_on_weekday"
+    rhythm = f"(by_weekday[weekday] + {_PRIOR_WEIGHT}) / ({if_like_nation} + {_PRIOR_WEIGHT})"
     return (
         ports.select("i94port", "share", "by_weekday", _days(first, last))
         .select("*", weekday)

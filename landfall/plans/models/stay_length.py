@@ -26,7 +26,11 @@ def _median_residuals(histogram: DataFrame, *keys: str) -> DataFrame:
     """Per key, the ``median`` of what is still unexplained and the number of rows ``seen``."""
     residuals = histogram.groupBy(*keys, F.expr("level - fitted AS residual"))
     return histogram_percentiles(
-        residuals.agg(F.sum("n").alias("n")), keys, "residual", {"median": 50}, F.expr("sum(n) AS seen")
+        residuals.agg(F.sum("n").alias("n")),
+        keys,
+        "residual",
+        {"median": 50},
+        F.sum("n").alias("seen"),
     )
 
 

@@ -26,8 +26,10 @@ RELATED = (
 
 def _surprises(rows: DataFrame) -> DataFrame:
     """The combinations of values that are rarer than chance would have them, and by how much."""
-    pairs = one_row_each({"pair": i, "a": F.col(a), "b": F.col(b)} for i, (a, b) in enumerate(RELATED))
-    joint = checkpointed(count_by(rows.select(pairs).where("a <> '' AND b <> ''"), "pair", "a", "b"))
+    pairs = rows.select(
+        one_row_each({"pair": i, "a": F.col(a), "b": F.col(b)} for i, (a, b) in enumerate(RELATED))
+    )
+    joint = checkpointed(count_by(pairs.where("a <> '' AND b <> ''"), "pair", "a", "b"))
 
     def margin(name: str, *keys: str) -> DataFrame:
         return joint.groupBy("pair", *keys).agg(F.sum("n").alias(name))

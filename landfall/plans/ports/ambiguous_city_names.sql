@@ -15,7 +15,7 @@ FROM (
     SELECT city,
            (SELECT count(*) FROM sites s WHERE s.city = c.city) AS positions,
            coalesce(km, 0) AS span_km,
-           (SELECT count(DISTINCT statename) FROM parse_port_codes p WHERE p.city = c.city) AS states,
+           (SELECT count(DISTINCT statename) FROM parse_port_codes WHERE city = c.city) AS states,
            (SELECT count(*) FROM build_fact f WHERE f.city = c.city) AS facts
     FROM city_climate c LEFT JOIN spans USING (city)
 )

@@ -43,12 +43,11 @@ def _without_climate(ports: DataFrame, climate: DataFrame) -> DataFrame:
     return ports.where("city IS NOT NULL").join(climate, "city", "left_anti")
 
 
-def repair_port_cities(records: DataFrame, ports: DataFrame, readings: DataFrame) -> DataFrame:
+def plain_name_matches(ports: DataFrame, climate: DataFrame, readings: DataFrame) -> DataFrame:
     """Match the ports that lack a climate again, ignoring case, padding and punctuation.
 
     Of several cities with that plain name, the one with the most readings is taken.
     """
-    climate = city_climate(readings)
     candidates = (
         climate.join(count_by(readings.where(is_in_country()), "city"), "city")
         .select(plain_name("city").alias("plain"), F.expr("city AS matched_city"), "avg_temp", "n")
@@ -59,12 +58,16 @@ def repair_port_cities(records: DataFrame, ports: DataFrame, readings: DataFrame
         _without_climate(ports.select("code", "city").distinct(), climate)
         .withColumn("plain", plain_name("city"))
         .join(best, "plain", "left")
-        .join(air_arrivals_by_code(records), "code", "left")
-        .select("code", "city", "matched_city", "avg_temp", "arrivals")
-        .fillna({"arrivals": 0})
+        .select("code", "city", "matched_city", "avg_temp")
     )
 
 
+def repair_port_cities(records: DataFrame, ports: DataFrame, readings: DataFrame) -> DataFrame:
+    """:func:`plain_name_matches`, with the air arrivals that are at stake for each port."""
+    matches = plain_name_matches(ports, checkpointed(city_climate(readings)), readings)
+    return matches.join(air_arrivals_by_code(records), "code", "left").fillna({"arrivals": 0})
+
+
 def suggest_city_matches(
     ports: DataFrame, climate: DataFrame, max_edits: int = 3, choices: int = 3
 ) -> DataFrame:
@@ -75,7 +78,8 @@ def suggest_city_matches(
         return both.where(F.col(spelling) != "")
 
     cities = checkpointed(climate.select("city"))
-    unmatched = spelt(_without_climate(ports.select("city").distinct(), cities), "port_city", "name")
+    lacking = _without_climate(ports.select("city").distinct(), cities)
+    unmatched = spelt(lacking, "port_city", "name")
     known = spelt(cities, "climate_city", "candidate")
     close = similar_names(unmatched.select("name"), known.select("candidate"), max_edits)
     suggestions = close.join(unmatched, "name").join(known, "candidate")

@@ -11,17 +11,22 @@ from landfall.sources.inputs import Inputs
 _SUCCESSOR = r"Collapsed \(([^)]*+)\)"
 
 
+def final_ports(port_labels: DataFrame) -> DataFrame:
+    """Each closed ``code`` with the ``final_code`` that its labels lead to, and the ``hops``."""
+    links = (
+        port_labels.where(F.col("label_line").rlike(_SUCCESSOR))
+        .groupBy(label_code())
+        .agg(F.min(F.regexp_extract("label_line", _SUCCESSOR, 1)).alias("successor"))
+    )
+    return follow_links(links).toDF("code", "final_code", "hops")
+
+
 def resolve_collapsed_ports(records: DataFrame, port_labels: DataFrame) -> DataFrame:
     """Follow each ``Collapsed (XYZ)`` label to the port that finally took over, to any depth.
 
     ``status`` is ``resolved`` if that port is in the list, ``dangling`` if it is not, and
     ``cycle`` if the labels lead in a ring. ``arrivals`` are those still filed under the old code.
     """
-    links = (
-        port_labels.where(F.col("label_line").rlike(_SUCCESSOR))
-        .groupBy(label_code())
-        .agg(F.min(F.regexp_extract("label_line", _SUCCESSOR, 1)).alias("successor"))
-    )
     listed = parse_port_codes(port_labels).selectExpr("code AS final_code", "true AS is_listed")
     status = (
         F.when(F.isnull("final_code"), "cycle")
@@ -29,8 +34,7 @@ def resolve_collapsed_ports(records: DataFrame, port_labels: DataFrame) -> DataF
         .otherwise("dangling")
     )
     return (
-        follow_links(links)
-        .toDF("code", "final_code", "hops")
+        final_ports(port_labels)
         .join(listed.distinct(), "final_code", "left")
         .join(air_arrivals_by_code(records), "code", "left")
         .select("code", "final_code", F.col("hops").cast("int"), status.alias("status"), "arrivals")

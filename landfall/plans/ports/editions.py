@@ -15,8 +15,8 @@ from landfall.sources.warehouse import Warehouse, scratch_warehouse
 from landfall.sources.workspace import checkpointed, scratch_folder
 
 
-def judge_editions(editions: DataFrame) -> DataFrame:
-    """Per edition, whether it is fit to load: it has ports, no code repeats, nothing is too long."""
+def assess_editions(editions: DataFrame) -> DataFrame:
+    """Per edition, whether it is fit to load: it has ports, none repeats, and none is too long."""
     limits = AIRPORTCODE.max_lengths
     too_long = " OR ".join(f"length({column}) > {limit}" for column, limit in limits.items())
     findings = (
@@ -30,9 +30,9 @@ def judge_editions(editions: DataFrame) -> DataFrame:
             F.expr("sum(too_long) AS long_rows"),
         )
     )
-    judged = editions.select("edition_date").distinct().join(findings, "edition_date", "left")
+    assessed = editions.select("edition_date").distinct().join(findings, "edition_date", "left")
     accepted = F.expr("parsed_rows > 0 AND repeated_codes = 0 AND long_rows = 0")
-    return judged.fillna(0).withColumn("accepted", accepted)
+    return assessed.fillna(0).withColumn("accepted", accepted)
 
 
 def reload_port_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def reload_port_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame
 
     Reports each edition's verdict, and the edition and row count that the table held after it.
     """
-    verdicts = checkpointed(judge_editions(editions))
+    verdicts = checkpointed(assess_editions(editions))
     ports = checkpointed(parse_port_codes(editions))
 
     def table_size(edition) -> DataFrame:

@@ -90,7 +90,8 @@ def locate_ports(port_labels: DataFrame, readings: DataFrame, region_km: int = 1
     sites = checkpointed(_february_sites(readings))
     places = ports.where("name <> ''").select(_PLACE).distinct()
     spellings = similar_names(places.select("name"), sites.select("candidate"), _MAX_TYPOS)
-    namesakes = checkpointed(lookup_join(sites, places.join(spellings, "name"), ["nation", "candidate"]))
+    wanted = places.join(spellings, "name")
+    namesakes = checkpointed(lookup_join(sites, wanted, ["nation", "candidate"]))
 
     in_region = F.col("centre_km") <= region_km
     plausible = (

@@ -16,7 +16,8 @@ WITH immigration AS (
     UNION ALL SELECT 'immigration', 'cicid', 'primary_key', count(*)
     FROM (SELECT 1 FROM immigration GROUP BY cicid HAVING count(*) > 1)
     UNION ALL SELECT 'temperature', 'city', 'not_null', count(*) FROM temperature WHERE city IS NULL
-    UNION ALL SELECT 'temperature', unnest(['min_temp', 'avg_temp', 'max_temp']), 'not_null', count(*)
+    UNION ALL
+    SELECT 'temperature', unnest(['min_temp', 'avg_temp', 'max_temp']), 'not_null', count(*)
     FROM temperature WHERE any_reading IS NULL
     UNION ALL SELECT 'temperature', 'city', 'max_length', count(*)
     FROM temperature WHERE length(city) > 50

@@ -69,7 +69,9 @@ def monthly_arrival_drift(records: DataFrame, columns: Sequence[str] = DRIFT_COL
 
     # Each count plays two parts: its own month's, and the next month's point of comparison.
     compared = counts.selectExpr(
-        "column_name", "value", "stack(2, month, n, 0L, add_months(month, 1), 0L, n) AS (month, now, before)"
+        "column_name",
+        "value",
+        "stack(2, month, n, 0L, add_months(month, 1), 0L, n) AS (month, now, before)",
     )
     totals = (
         compared.where(F.col("column_name") == columns[0])

@@ -1,13 +1,15 @@
 """Repeated keys, repeated rows, and crossings that were entered twice."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.concurrency import together
 from landfall.functions.records import admission_number, arrival_date, record_key
 from landfall.functions.text import or_blank, tidy_code
-from landfall.operators.aggregates import count_by
+from landfall.operators.aggregates import count_by, duplicate_keys
 from landfall.operators.joins import lookup_join
 from landfall.operators.rows import one_row_each, select_once, union_all
 from landfall.sources.files import write_parquet
@@ -46,18 +48,37 @@ def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its number of ``copies``; null equals null.
+
+    Wide rows are costly to shuffle and mostly unique. So their hashes are counted first, and only
+    the rows whose hash repeats are compared column by column.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    suspects = duplicate_keys(hashed, ["_hash"]).select("_hash")
+    compared = lookup_join(hashed, suspects, ["_hash"], "left_semi")
+    return count_by(compared, *rows.columns, name="copies").where("copies > 1")
+
+
+def _duplicate_report(name: str, rows: DataFrame) -> DataFrame:
+    repeats = repeated_rows(rows).agg(
+        F.zeroifnull(F.expr("sum(copies - 1)")).alias("surplus_rows"),
+        F.max("copies").alias("most_copies"),
+    )
+    return repeats.withColumn("row_count", rows.agg(F.count("*")).scalar()).select(
+        F.lit(name).alias("table_name"),
+        "row_count",
+        F.expr("row_count - surplus_rows AS distinct_rows"),
+        "surplus_rows",
+        F.expr("coalesce(most_copies, least(row_count, 1)) AS most_copies"),
+        F.expr("surplus_rows = 0 AS passed"),
+    )
+
+
+def duplicate_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per named table, exactly how many rows repeat another in every column."""
-    return union_all(
-        count_by(rows, *rows.columns, name="_copies").agg(
-            F.lit(name).alias("table_name"),
-            F.zeroifnull(F.sum("_copies")).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.zeroifnull(F.expr("sum(_copies - 1)")).alias("surplus_rows"),
-            F.zeroifnull(F.max("_copies")).alias("most_copies"),
-        )
-        for name, rows in tables.items()
-    ).withColumn("passed", F.expr("surplus_rows = 0"))
+    reports = (partial(_duplicate_report, name, rows) for name, rows in tables.items())
+    return union_all(together(spark, *reports))
 
 
 def drop_double_entries(records: DataFrame) -> DataFrame:
@@ -96,7 +117,7 @@ def run_duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each raw source for whole rows that repeat. The extract's line index is ignored."""
     inputs = Inputs(spark, data_dir)
     tables = {name: inputs.table(name).drop("row_no") for name in _CHECKED_SOURCES}
-    return duplicate_row_counts(tables)
+    return duplicate_row_counts(spark, tables)
 
 
 def run_drop_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
-SELECT count(CASE WHEN regexp_matches(COLUMNS('^(.+)$'), 'NULL|^$|^ *(?i:nan) *$') THEN 1 END) AS "\1"
+SELECT count(if(regexp_matches(COLUMNS('^(.+)$'), 'NULL|^$|^ *(?i:nan) *$'), 1, NULL)) AS "\1"
 FROM (SELECT * EXCLUDE (row_no) FROM arrival_records)

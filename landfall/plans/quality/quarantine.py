@@ -24,7 +24,8 @@ def _candidates(records: DataFrame, feed: DataFrame) -> DataFrame:
     announced = feed.where(is_new_record()).withColumnRenamed("delivery_id", "origin_id")
     announced = materialized(announced.withColumn("_copy", F.monotonically_increasing_id()))
     return union_all(
-        [extract.selectExpr("'extract' AS origin", "*"), announced.selectExpr("'feed' AS origin", "*")]
+        rows.select(F.lit(origin).alias("origin"), "*")
+        for origin, rows in (("extract", extract), ("feed", announced))
     )
 
 
@@ -56,8 +57,8 @@ def _with_reason(candidates: DataFrame) -> DataFrame:
     )
     wins = "if(_copy IS NULL, origin_id = _first_row, _first_row IS NULL AND _copy = _first_copy)"
     reason = f"coalesce(reason, if(_holders > 1 AND NOT {wins}, 'repeated_key', NULL)) AS reason"
-    judged = lookup_join(examined, contested, ["_key"], "left")
-    return judged.selectExpr(*candidates.columns, reason).drop("_copy")
+    assessed = lookup_join(examined, contested, ["_key"], "left")
+    return assessed.selectExpr(*candidates.columns, reason).drop("_copy")
 
 
 def quarantine_arrivals(
@@ -68,12 +69,12 @@ def quarantine_arrivals(
     Returns the quarantine as stored. Raises ``QualityError`` if a candidate is unaccounted for.
     """
     candidates = _candidates(records, feed)
-    judged = _with_reason(candidates)
-    accepted = judged.where("reason IS NULL")
+    assessed = _with_reason(candidates)
+    accepted = assessed.where("reason IS NULL")
     loaded, rejected = together(
         records.sparkSession,
         lambda: write_parquet(clean_arrivals(accepted), immigration_path),
-        lambda: write_parquet(judged.where("reason IS NOT NULL"), quarantine_path),
+        lambda: write_parquet(assessed.where("reason IS NOT NULL"), quarantine_path),
     )
     accounted_for = [loaded, accepted.where(~is_air()), rejected]
     checks.enforce(checks.check_rows_add_up(candidates, accounted_for, "immigration"))

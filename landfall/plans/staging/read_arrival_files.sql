@@ -23,7 +23,8 @@ WITH split AS (
 ), numbered AS (
     SELECT *,
            list_transform(texts, lambda t:
-               try_cast(regexp_extract(t, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT)) AS numbers
+               try_cast(regexp_extract(t, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT)
+           ) AS numbers
     FROM body
 )
 SELECT line_id,

@@ -59,7 +59,7 @@ def city_climate(
 
 
 def stage_climate(readings: DataFrame, path: str) -> DataFrame:
-    """Replace the dataset at ``path`` with :func:`city_climate`, checking that no repeat is left."""
+    """Replace the dataset at ``path`` with :func:`city_climate`, once no repeat is left."""
     distinct_readings = materialized(city_readings(readings).distinct())
     checks.enforce(checks.check_no_duplicate_rows(distinct_readings, "temperature"))
     return write_parquet(climate_of(distinct_readings), path)

@@ -14,5 +14,6 @@ SELECT row_no, cicid_int AS cicid, i94cit_int AS i94cit, i94res_int AS i94res,
            + (arrdate IS NOT NULL AND arrival_date IS NULL)::INT
            + (depdate IS NOT NULL AND departure_date IS NULL)::INT
            + (dtadfile IS NOT NULL AND filed_date IS NULL)::INT
-           + (nullif(dtaddto, 'D/S') IS NOT NULL AND admitted_until IS NULL)::INT AS unreadable_count
+           + (nullif(dtaddto, 'D/S') IS NOT NULL AND admitted_until IS NULL)::INT
+           AS unreadable_count
 FROM extract_rows r

@@ -1,6 +1,6 @@
 """The quality gate that follows every load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +40,36 @@ def check_warehouse(
     return checks.enforce(report) if enforce else report
 
 
-def run_check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the gate after a full load, and again after appending the feed's new records."""
-    inputs = Inputs(spark, data_dir)
+def check_fact_links(warehouse: Warehouse, enforce: bool = False) -> DataFrame:
+    """Count the facts whose arrival, city or port is missing from its dimension.
+
+    The tables declare no foreign keys, so appending facts or reloading one dimension can leave
+    facts that every join with that dimension silently drops.
+    """
+    report = checks.run_checks(
+        checks.check_foreign_key(warehouse.read(FACT), FACT.name, warehouse.read(table), table.key)
+        for table in DIMENSIONS.values()
+    )
+    return checks.enforce(report) if enforce else report
+
+
+def _after_each_load(inputs: Inputs, gate: Callable[[Warehouse], DataFrame]) -> DataFrame:
+    """Run a gate after an unchecked full load, and again after appending the feed's new facts."""
     contents = {DIMENSIONS[name]: rows for name, rows in cleaned_datasets(inputs).items()}
-    with scratch_warehouse(spark) as warehouse:
+    with scratch_warehouse(inputs.spark) as warehouse:
         replace_tables(warehouse, contents)
         cities = port_cities(warehouse.read(AIRPORTCODE), warehouse.read(TEMPERATURE))
         append_facts(warehouse, match_arrivals(warehouse.read(IMMIGRATION), cities))
-        refreshed = check_warehouse(warehouse).selectExpr("'refreshed' AS stage", "*")
+        refreshed = gate(warehouse).selectExpr("'refreshed' AS stage", "*")
         append_facts(warehouse, match_arrivals(announced_arrivals(inputs.arrival_feed), cities))
-        appended = check_warehouse(warehouse).selectExpr("'appended' AS stage", "*")
-        return refreshed.unionByName(appended)
+        return refreshed.unionByName(gate(warehouse).selectExpr("'appended' AS stage", "*"))
+
+
+def run_check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for empty tables and repeated arrivals, after a full load and after an append."""
+    return _after_each_load(Inputs(spark, data_dir), check_warehouse)
+
+
+def run_check_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for facts that point at nothing, after a full load and after an append."""
+    return _after_each_load(Inputs(spark, data_dir), check_fact_links)

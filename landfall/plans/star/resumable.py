@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,11 +75,11 @@ def build_star(raw: RawFiles, staged_dir: str, warehouse: Warehouse, record: Run
         warehouse.reset(FACT)
         load_facts(warehouse)
 
-    spark = warehouse.spark
+    staged = partial(read_staged, warehouse.spark, staged_dir)
     record.once("stage_sources", lambda: stage_sources(raw, staged_dir, enforce=True))
-    record.once("validate", lambda: enforce(validate(read_staged(spark, staged_dir))))
+    record.once("validate", lambda: enforce(validate(staged())))
     record.once("create_tables", lambda: warehouse.reset(*TABLES))
-    record.once("load_dimensions", lambda: replace_tables(warehouse, read_staged(spark, staged_dir)))
+    record.once("load_dimensions", lambda: replace_tables(warehouse, staged()))
     record.once("load_facts", reload_facts)
     record.once("check_warehouse", lambda: check_warehouse(warehouse, enforce=True))
 
@@ -89,10 +90,11 @@ def run_resume_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Folder(spark, scratch_folder(spark))
     staged_dir, progress = (work / "staged").path, work / "progress"
     with scratch_warehouse(spark) as warehouse:
+        build = partial(build_star, raw, staged_dir, warehouse)
         try:
             with suppress(RunStopped):
-                build_star(raw, staged_dir, warehouse, RunRecord(progress, stop_during="load_facts"))
-            build_star(raw, staged_dir, warehouse, RunRecord(progress))
+                build(RunRecord(progress, stop_during="load_facts"))
+            build(RunRecord(progress))
         except QualityError as error:
             log.warning("the star was not built: %s", error)
         return facts_with_dimensions(warehouse)

@@ -34,7 +34,8 @@ def integer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_beside_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those fields beside what is made of them: the typed key, and whether the record is kept."""
-    return star_fields(spark, data_dir).withColumns({"typed_cicid": record_key(), "by_air": is_air()})
+    derived = {"typed_cicid": record_key(), "by_air": is_air()}
+    return star_fields(spark, data_dir).withColumns(derived)
 
 
 def _air_arrivals(inputs: Inputs) -> DataFrame:

@@ -1,2 +1 @@
-SELECT unnest(regexp_split_to_array(regexp_replace(csv_line, '\r$', ''), '\r\n|\r|\n')) AS csv_line
-FROM arrival_files
+SELECT unnest(string_split(csv_line, chr(10))) AS csv_line FROM arrival_files

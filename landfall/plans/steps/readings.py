@@ -57,7 +57,7 @@ def distinct_city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_temperature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's minimum, mean and maximum over all raw readings: a quick test of their unit."""
+    """Each country's minimum, mean and maximum over all raw readings, as a test of their unit."""
     readings = Inputs(spark, data_dir).temperature_readings
     values = readings.withColumn("hundredths", read_hundredths("averagetemperature"))
     return group_stats(values, ["country"], "hundredths")

@@ -1,4 +1,4 @@
-"""Trips through each file format and table operation, to see that a store keeps what it is given."""
+"""Trips through each file format and table operation, to see that a store keeps its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def lines_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered arrival files as they come back from text files."""
     path = f"{scratch_folder(spark)}/lines"
     Inputs(spark, data_dir).arrival_files.select("csv_line").write.text(path)
-    return scan_text(spark, path, "csv_line")
+    return scan_text(spark, path, "csv_line", line_end="\n")
 
 
 def arrivals_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def occupation_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three hyphen-separated parts of each reading's date; null where it has fewer."""
     parts = F.split("dt", "-")
-    named = (F.get(parts, i).alias(f"{name}_text") for i, name in enumerate(("year", "month", "day")))
+    names = ("year_text", "month_text", "day_text")
+    named = (F.get(parts, index).alias(name) for index, name in enumerate(names))
     return Inputs(spark, data_dir).temperature_readings.select("city", "dt", *named)
 
 

@@ -59,7 +59,10 @@ def admission_sketches(records: DataFrame) -> DataFrame:
         select_once(records, fields.port(), month, fields.admission_number())
         .dropna()
         .groupBy("i94port", "month")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("admnum", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("records"),
+            F.hll_sketch_agg("admnum", _SKETCH_BITS).alias("sketch"),
+        )
         .select("i94port", month_label("month").alias("arrival_month"), "records", "sketch")
     )
 

@@ -112,7 +112,9 @@ def top_cities_per_visa_type(
     return busiest.select("visatype", "place", "city", "arrivals", "share", "avg_temp")
 
 
-def warmth_traffic_correlation(records: DataFrame, ports: DataFrame, climate: DataFrame) -> DataFrame:
+def warmth_traffic_correlation(
+    records: DataFrame, ports: DataFrame, climate: DataFrame
+) -> DataFrame:
     """Per month, how the log of a city's arrivals goes with its February temperature.
 
     Every month has a point for every city that has arrivals in any month. The points with none in

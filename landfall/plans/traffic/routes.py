@@ -59,7 +59,8 @@ def frequent_flights(records: DataFrame, one_in: int = 1000) -> DataFrame:
     The counts are exact. Each task folds its records into flights before the one shuffle, and the
     total is taken from that same shuffle.
     """
-    flight = (tidy_code("airline").alias("carrier"), read_integer("fltno").alias("flight_no"), port())
+    carrier = tidy_code("airline").alias("carrier")
+    flight = (carrier, read_integer("fltno").alias("flight_no"), port())
     flown = select_once(records.where(is_air()), *flight)
     flown = flown.where("carrier <> '' AND flight_no IS NOT NULL")
     flights = count_by(flown, *flown.columns, name="arrivals")

@@ -85,9 +85,14 @@ def link_traveller_records(records: DataFrame) -> DataFrame:
     travellers = members.groupBy("traveller").agg(
         F.min("first_row_no").alias("first_row_no"), F.sum("records").alias("records")
     )
-    linked = salted_join(members.select("handle", "traveller"), travellers.where("records > 1"), ["traveller"])
-    return lookup_join(entries.drop("insnum"), linked.drop("traveller"), ["handle"], "left").selectExpr(
-        "row_no", "coalesce(first_row_no, row_no) AS first_row_no", "coalesce(records, 1) AS records"
+    linked = salted_join(
+        members.select("handle", "traveller"), travellers.where("records > 1"), ["traveller"]
+    )
+    labelled = lookup_join(entries.drop("insnum"), linked.drop("traveller"), ["handle"], "left")
+    return labelled.selectExpr(
+        "row_no",
+        "coalesce(first_row_no, row_no) AS first_row_no",
+        "coalesce(records, 1) AS records",
     )
 
 

@@ -6,7 +6,7 @@ WITH stacked AS (
 ), numbers AS (
     SELECT *,
            try_cast(regexp_extract(
-               COLUMNS('^(cicid|i94(yr|mon|cit|res|mode|bir|visa)|(arr|dep)date|biryear|admnum|fltno)$'),
+               COLUMNS('^(cicid|i94(yr|mon|cit|res|mode|bir|visa)|...date|biryear|admnum|fltno)$'),
                '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT) AS "\1_int"
     FROM stacked
 )

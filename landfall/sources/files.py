@@ -14,7 +14,9 @@ _CSV_DIALECT = {
 UNNAMED_INDEX = "_c0"
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, multiline: bool = False, line_end: str | None = None
+) -> DataFrame:
     """Read CSV files by their header, every column as text and empty fields as null.
 
     Column names are lower-cased, and an unnamed first column is called ``_c0``. A file whose
@@ -23,12 +25,10 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     ``multiline`` allows line breaks inside quoted fields. Spark cannot split such a file, so use
     it for folders of moderate files and not for a single huge one.
     """
-    reader = spark.read.options(**_CSV_DIALECT)
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    names = reader.csv(path).columns
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline)
+    names = reader.csv(path, lineSep=line_end).columns
     header = StructType([StructField("" if n == UNNAMED_INDEX else n, StringType()) for n in names])
-    rows = reader.csv(path, schema=header, enforceSchema=False)
+    rows = reader.csv(path, schema=header, enforceSchema=False, lineSep=line_end)
     return rows.toDF(*(name.lower() for name in names))
 
 
@@ -37,9 +37,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT, lineSep="\n").csv(path)
 
 
-def scan_text(spark: SparkSession, path: str, column: str = "label_line") -> DataFrame:
-    """Read text files as one row per line."""
-    return spark.read.text(path).toDF(column)
+def scan_text(
+    spark: SparkSession, path: str, column: str, line_end: str | None = None
+) -> DataFrame:
+    """Read text files as one row per line. Without ``line_end``, CR, LF and CRLF all end one."""
+    return spark.read.text(path, lineSep=line_end).toDF(column)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

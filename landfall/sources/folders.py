@@ -17,49 +17,42 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _open(self):
+    def hadoop(self):
+        """Hadoop's ``FileSystem`` and ``Path`` objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.exists(path)
 
     def uri(self) -> str:
         """The absolute path with its scheme, as a catalog needs it."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.makeQualified(path).toString()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is absent."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
     def mark(self, name: str) -> None:
         """Leave an empty file here. It appears whole or not at all, even on an object store."""
-        file_system, path = (self / name)._open()
+        file_system, path = (self / name).hadoop()
         file_system.create(path, True).close()
 
     def create(self) -> Folder:
         """Make the folder and its parents, if they are absent."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
         return self
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to ``target``, which must not exist yet."""
-        file_system, path = self._open()
-        if target.exists() or not file_system.rename(path, target._open()[1]):
+        file_system, path = self.hadoop()
+        if target.exists() or not file_system.rename(path, target.hadoop()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
-
-    def create_temporary(self) -> Folder:
-        """Make a new folder that goes away when this application ends. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        file_system, path = self.create()._open()
-        file_system.deleteOnExit(path)
-        return self

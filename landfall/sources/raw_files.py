@@ -25,23 +25,28 @@ class RawFiles:
     temperatures_name: str = "temperatures.csv"
     port_labels_name: str = "port_labels.txt"
     multiline: bool = False
+    line_end: str | None = None
+
+    def _csv(self, name: str) -> DataFrame:
+        return scan_csv(self.spark, f"{self.folder}/{name}", self.multiline, self.line_end)
 
     def arrivals(self) -> DataFrame:
         """The arrival records, every column as text."""
-        return scan_csv(self.spark, f"{self.folder}/{self.arrivals_name}", self.multiline)
+        return self._csv(self.arrivals_name)
 
     def temperatures(self) -> DataFrame:
         """The temperature readings, every column as text."""
-        return scan_csv(self.spark, f"{self.folder}/{self.temperatures_name}", self.multiline)
+        return self._csv(self.temperatures_name)
 
     def port_labels(self) -> DataFrame:
         """The lines of the port label file."""
-        return scan_text(self.spark, f"{self.folder}/{self.port_labels_name}")
+        path = f"{self.folder}/{self.port_labels_name}"
+        return scan_text(self.spark, path, "label_line", self.line_end)
 
 
 def export_raw_files(inputs: Inputs, *tables: str) -> RawFiles:
     """Lay the named input tables, or all three, out as raw files in a scratch folder."""
-    raw = RawFiles(inputs.spark, scratch_folder(inputs.spark), multiline=True)
+    raw = RawFiles(inputs.spark, scratch_folder(inputs.spark), multiline=True, line_end="\n")
     exports = {
         "arrival_records": lambda: write_csv(
             inputs.arrival_records.withColumnsRenamed(_ARRIVAL_HEADINGS),

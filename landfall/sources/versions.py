@@ -49,7 +49,7 @@ class VersionedDataset:
         return version
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content and return them as stored. They may derive from the old ones."""
+        """Make ``rows``, which may derive from the old ones, the content; return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows).path)
 
     def superseded(self) -> list[str]:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +29,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _new_folder(spark: SparkSession) -> Folder:
+    """Make a folder under a name that nothing else has, which is thus safe to remove later."""
+    return (Folder(spark, shared_folder(spark)) / f"landfall-{uuid.uuid4().hex}").create()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as this application."""
-    return (Folder(spark, shared_folder(spark)) / f"landfall-{uuid.uuid4().hex}").create_temporary().path
+    folder = _new_folder(spark)
+    file_system, path = folder.hadoop()
+    file_system.deleteOnExit(path)
+    return folder.path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder on shared storage that lasts as long as the ``with`` block."""
+    folder = _new_folder(spark)
+    try:
+        yield folder.path
+    finally:
+        file_system, path = folder.hadoop()
+        file_system.delete(path, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -38,13 +59,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as scratch Parquet.
+def materialized(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute the rows now and keep them as Parquet, in ``scratch`` or a new scratch folder.
 
     Suits large results and loops: later reads skip the columns that they do not need, and the
     optimizer sees the true size instead of an estimate that compounds from pass to pass.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -36,7 +36,10 @@ def _new_pairs(events: DataFrame) -> DataFrame:
         salted_join(reports, arrivals, ["cicid", "period"])
         .where(f"(is_new OR arrival.is_new) AND sent_at BETWEEN arrival.sent_at AND {deadline}")
         .selectExpr(
-            "arrival.delivery_id AS arrival_id", "delivery_id AS report_id", "cicid", "departure_date"
+            "arrival.delivery_id AS arrival_id",
+            "delivery_id AS report_id",
+            "cicid",
+            "departure_date",
         )
     )
 

@@ -26,7 +26,8 @@ def read_inbox(
 ) -> DataFrame:
     """The stream of Parquet files that land anywhere under ``path``."""
     reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(path)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(path)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval like ``"1 minute"``, or else until caught up."""
+        """Go on from the checkpoint: at an interval like ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)

@@ -44,7 +44,9 @@ class PortDailyCounts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         announced = stream.where(fields.is_new_record() & fields.is_air())
-        dated = select_once(announced, "delivery_id", "sent_at", fields.port(), fields.arrival_date())
+        dated = select_once(
+            announced, "delivery_id", "sent_at", fields.port(), fields.arrival_date()
+        )
         return first_sightings(dated.where("arrival_date IS NOT NULL"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -31,5 +31,6 @@ def replay(job: StreamJob, inputs: Inputs) -> DataFrame:
             if files := delivery.names():
                 files_per_batch = max(files_per_batch, len(files))
                 delivery.move_to(inbox / f"delivery-{number}")
-        job.start(read_inbox(job.spark, inbox.path, rows.schema, files_per_batch)).awaitTermination()
+        stream = read_inbox(job.spark, inbox.path, rows.schema, files_per_batch)
+        job.start(stream).awaitTermination()
     return job.read()

@@ -7,10 +7,10 @@ from landfall.functions.temperatures import rounded_mean, to_degrees
 from landfall.operators.joins import Lookup
 from landfall.operators.keys import surrogate_key
 from landfall.plans.staging.arrivals import clean_arrivals
-from landfall.plans.staging.temperatures import city_readings
+from landfall.plans.staging.temperatures import CLIMATE_STATISTICS, city_readings
 from landfall.plans.star.facts import match_arrivals, port_cities, ports_and_climate
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import scratch_folder
+from landfall.sources.workspace import passing_folder, scratch_folder
 from landfall.streaming.job import StreamJob, first_sightings
 from landfall.streaming.replay import replay
 from landfall.streaming.sinks import BatchFolders, RunningTable
@@ -43,8 +43,10 @@ class FactAppend(StreamJob):
         return 0
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        facts = match_arrivals(batch, self.cities)
-        self.facts.write(surrogate_key(facts, "factid", start=self._highest_key() + 1), batch_id)
+        facts, first_key = match_arrivals(batch, self.cities), self._highest_key() + 1
+        with passing_folder(self.spark) as scratch:
+            numbered = surrogate_key(facts, "factid", start=first_key, scratch=scratch)
+            self.facts.write(numbered, batch_id)
 
     def read(self) -> DataFrame:
         return self.facts.read()
@@ -84,7 +86,7 @@ class CityClimate(StreamJob):
         alone = batch.select(
             "city",
             F.isnotnull("hundredths").cast("bigint").alias("readings"),
-            *(to_degrees("hundredths").alias(name) for name in ("min_temp", "avg_temp", "max_temp")),
+            *(to_degrees("hundredths").alias(name) for name in CLIMATE_STATISTICS),
             F.col("hundredths").alias("total_hundredths"),
         )
         self.climate.add(alone, batch_id)

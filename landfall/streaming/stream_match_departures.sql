@@ -1,6 +1,7 @@
 -- uses: feed_messages
 WITH reports AS (
-    SELECT * FROM feed_messages WHERE coalesce(change_kind, 'C') = 'C' AND departure_date IS NOT NULL
+    SELECT * FROM feed_messages
+    WHERE coalesce(change_kind, 'C') = 'C' AND departure_date IS NOT NULL
 )
 SELECT a.delivery_id AS arrival_id, r.delivery_id AS report_id, a.cicid_int AS cicid,
        r.departure_date

@@ -1,7 +1,8 @@
 -- uses: feed_messages
 WITH marked AS (
     SELECT port, sent_at,
-           sent_at > lag(sent_at) OVER (PARTITION BY port ORDER BY sent_at) + INTERVAL 6 HOURS AS opens
+           sent_at > lag(sent_at) OVER (PARTITION BY port ORDER BY sent_at) + INTERVAL 6 HOURS
+               AS opens
     FROM feed_messages
     WHERE port <> ''
 ), numbered AS (

@@ -53,6 +53,7 @@ PORT_LINES = [
     port_line("D3", "Collapsed (open"),
     *(port_line(a, f"Collapsed ({b})") for a, b in [("R0", "R1"), ("R1", "R2"), ("R2", "R1")]),
     port_line("S1", "Collapsed (S1)"),
+    port_line("MMM", "ADAK, AK") + "\r",
     "stray line",
     "",
 ]
@@ -110,7 +111,7 @@ def _record(dice: random.Random) -> dict:
         "biryear": mostly("1986.0", JUNK + EXTREMES),
         "dtaddto": mostly(f"{arrived + timedelta(30):%m%d%Y}", [*JUNK, "D/S", " D/S", "03312017"]),
         "gender": dice.choice(["F", " m", "X", "U", None]),
-        "insnum": hot("Q1", [None, "q2", "Q", "Q2\n", *(f"Q{dice.randrange(200)}" for _ in range(5))]),
+        "insnum": hot("Q1", [None, "q2", "Q", "Q2\n", *[f"Q{dice.randrange(200)}"] * 5]),
         "airline": mostly(dice.choice(["AB", " ab", "CD", "EF"])),
         "admnum": mostly(hot("5.0", [str(dice.randrange(-3, 400))]), JUNK + EXTREMES),
         "fltno": mostly(dice.choice(["001", "1", "22"])),
@@ -147,7 +148,8 @@ def _readings(dice: random.Random) -> list[dict]:
             dt = f"{2009 + month // 12}-{month % 12 + 1:02d}-01"
             value = 3 * number - 12 - 9 * math.cos(month / 1.91) + dice.gauss(0, 1)
             rows.append(reading(dt, f"{value:.3f}", city, latitude, longitude, country))
-    odd_dates = [None, "", "2015-02-30", " 2015-02-15 ", "2015-02-01 00:00", "1999-13-01 1999-02-01"]
+    odd_dates = [None, "", "2015-02-30", " 2015-02-15 ", "2015-02-01 00:00"]
+    odd_dates.append("1999-13-01 1999-02-01")
     odd_fields = {
         "dt": odd_dates,
         "averagetemperature": odd_values,
@@ -189,7 +191,8 @@ def tables(seed: int = 1) -> dict[str, list]:
     ]
     revisions += [reading("2016-02-01", "3", "Newtown"), reading("2016-06-01", "20", "Portland")]
     lines = [(name, line) for name, content in CSV_FILES.items() for line in content]
-    countries = ["title", "", " 101 = 'ÍSLAND'", "102.0='POLE' ", "102 = 'A=B, D'OR'", "103 = ''", "9"]
+    countries = [" 101 = 'ÍSLAND'", "102.0='POLE' ", "102 = 'A=B, D'OR'", "103 = ''"]
+    countries += ["title", "", "9"]
     return {
         "arrival_records": [_record(dice) | {"row_no": i * 7919 % 2000 - 9} for i in range(900)],
         "arrival_feed": _as_messages(dice, changes),

@@ -46,7 +46,8 @@ def without(records, *columns):
 
 def test_distinct_admissions_are_within_three_percent(spark, sample):
     exact = {row[:4]: row[4] for row in defined_rows("exact_distinct_admissions", sample.folder)}
-    found = {row[:4]: row[4] for row in rows_of(run_approx_distinct_admissions(spark, sample.folder))}
+    estimates = run_approx_distinct_admissions(spark, sample.folder)
+    found = {row[:4]: row[4] for row in rows_of(estimates)}
     assert found.keys() == exact.keys()
     assert all(abs(found[group] - true) <= max(2, 0.03 * true) for group, true in exact.items())
 
@@ -160,7 +161,8 @@ def test_equal_profiles_share_a_type_and_no_type_is_empty(spark, levels, types):
         for month in range(1, 13)
     ]
     found = cluster_site_climates(frame(spark, "temperature_readings", rows))
-    by_level = [t for _, t in rows_of(found.selectExpr("int(annual_mean)", "climate_type").distinct())]
+    pairs = found.selectExpr("int(annual_mean)", "climate_type").distinct()
+    by_level = [climate_type for _, climate_type in rows_of(pairs)]
     assert len(by_level) == len(set(levels)) and by_level == sorted(by_level)
     assert set(by_level) == set(range(1, types + 1))
 
@@ -197,7 +199,7 @@ def test_a_moved_instrument_is_corrected_and_shared_change_is_not(spark):
     planted = {("Site 0", date(1990, 1, 1)): 2.0, ("Site 0", date(2002, 1, 1)): -1.5}
     assert jumps == pytest.approx(planted, abs=0.15)
     for row in found:
-        later = [h for (city, at), h in jumps.items() if city == row.city and at > row.reading_month]
+        later = [h for (c, at), h in jumps.items() if c == row.city and at > row.reading_month]
         assert row.adjusted_temp == pytest.approx(row.temp_c + sum(later), abs=0.02)
         assert row.tested == (row.city != "Remote")
 

@@ -37,7 +37,8 @@ READERS = {
     "iso date": (
         values.read_date,
         {" 2016-02-29 ": date(2016, 2, 29)}
-        | dict.fromkeys(["2015-02-29", "2016-2-29", "2016-02-29 00:00", "1699-12-31", "2200-01-01"]),
+        | dict.fromkeys(["2015-02-29", "2016-2-29", "2016-02-29 00:00"])
+        | dict.fromkeys(["1699-12-31", "2200-01-01"]),
     ),
     "month first": (
         lambda column: values.read_date(column, "MMddyyyy"),

@@ -46,7 +46,8 @@ def test_hot_keys_are_found_and_even_data_has_none(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(strained, skewed, how):
     lookup = frame(strained, "key int, label string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
-    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    expected = skewed.join(lookup, "key", how)
+    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(expected)
 
 
 def test_salted_join_spreads_the_hot_key(strained, skewed):
@@ -87,7 +88,8 @@ def test_walking_in_ranges_equals_one_window(skewed):
 
 def test_histogram_percentiles_do_not_interpolate(spark):
     rows = frame(spark, "key int, v int", [(1, v) for v in [None, *range(1, 11)]] + [(2, None)])
-    found = histogram_percentiles(count_by(rows, "key", "v"), ["key"], "v", {"a": 50, "b": 90, "c": 91})
+    histogram = count_by(rows, "key", "v")
+    found = histogram_percentiles(histogram, ["key"], "v", {"a": 50, "b": 90, "c": 91})
     assert rows_of(found) == [(1, 5, 9, 10), (2, None, None, None)]
 
 
@@ -108,7 +110,8 @@ def test_as_of_takes_the_latest_month_that_is_not_later(spark):
         date(2016, 2, 15): 20,
         date(2199, 1, 1): 20,
     }
-    timelines = monthly_timelines(frame(spark, "key int, month date, v int", values), "key", "month")
+    monthly = frame(spark, "key int, month date, v int", values)
+    timelines = monthly_timelines(monthly, "key", "month")
     asked = frame(spark, "key int, day date", [(1, day) for day in expected]).join(timelines, "key")
     assert dict(asked.select("day", value_as_of("day")["v"]).collect()) == expected
 
@@ -166,4 +169,5 @@ def test_similar_names_misses_no_pair(spark, max_edits):
     )
     expected = [(a, b, edit_distance(a, b)) for a in left for b in right]
     sides = (frame(spark, "text string", [(name,) for name in side]) for side in (left, right))
-    assert rows_of(similar_names(*sides, max_edits)) == sorted(e for e in expected if e[2] <= max_edits)
+    close = sorted(pair for pair in expected if pair[2] <= max_edits)
+    assert rows_of(similar_names(*sides, max_edits)) == close

@@ -26,7 +26,7 @@ def failing(rows):
 def test_csv_keeps_padding_quotes_and_line_breaks(spark, tmp_path):
     texts = [" x ", "\tq", '"', 'a"b,c', '\\"', "#x", "a\nb", "a\r\nb", "\r", "NULL", "é😀", None]
     write_csv(frame(spark, "Text string, n int", [(t, 1) for t in texts]), f"{tmp_path}/csv")
-    back = scan_csv(spark, f"{tmp_path}/csv", multiline=True)
+    back = scan_csv(spark, f"{tmp_path}/csv", multiline=True, line_end="\n")
     assert back.dtypes == [("text", "string"), ("n", "string")]
     assert sorted(repr(row.text) for row in back.collect()) == sorted(map(repr, texts))
 
