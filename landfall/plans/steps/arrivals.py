@@ -23,17 +23,17 @@ def star_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blanks_for_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those fields with ``''`` for missing text, as the key check sees them."""
+    """Each record's star fields with ``''`` for missing text, as the key check sees them."""
     return star_fields(spark, data_dir).fillna("")
 
 
 def integer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those fields with the key and the mode of travel read as integers."""
+    """Each record's star fields with the key and the mode of travel read as integers."""
     return cast_integers(star_fields(spark, data_dir), ["cicid", "i94mode"])
 
 
 def raw_beside_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those fields beside what is made of them: the typed key, and whether the record is kept."""
+    """Each record's star fields beside its typed key, and whether the record is kept."""
     derived = {"typed_cicid": record_key(), "by_air": is_air()}
     return star_fields(spark, data_dir).withColumns(derived)
 
