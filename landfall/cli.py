@@ -17,7 +17,6 @@ from landfall.plans.star.refresh import refresh_star
 from landfall.plans.star.resumable import RunRecord, build_star
 from landfall.plans.star.schema import FACT, TABLES
 from landfall.session import session_builder
-from landfall.sources.files import write_parquet
 from landfall.sources.folders import Folder
 from landfall.sources.raw_files import RawFiles
 from landfall.sources.warehouse import Warehouse
@@ -51,7 +50,7 @@ def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
     result = all_jobs()[args.job](_spark(), args.data)
     if args.out:
-        write_parquet(result, args.out)
+        result.write.parquet(args.out)
     else:
         result.show(truncate=False)
 
@@ -111,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--out", help="Parquet folder to replace (default: print the first rows)")
+    run.add_argument("--out", help="new Parquet folder (default: print the first rows)")
     command(_stage, raw, staged)
     command(_refresh, staged, warehouse)
     build = command(_build, raw, staged, warehouse)

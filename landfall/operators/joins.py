@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import settings
-from landfall.operators.skew import find_hot_keys
+from landfall.operators.skew import pieces_per_key
 from landfall.sources.workspace import checkpointed
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -20,21 +20,19 @@ _FIELD_BYTES = 8
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all tasks.
+    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the lookup rows of hot keys are copied. The salt is not random: a task that is run again
     must send its rows to the same places.
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"cannot salt a {how} join")
-    is_hot = find_hot_keys(rows, on)
-    if is_hot is None:
+    pieces = pieces_per_key(rows, on)
+    if pieces is None:
         return rows.join(lookup, list(on), how)
-    salts = settings.shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    # The task's number parts even rows that are equal in every column.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -53,7 +51,7 @@ class Lookup:
         size = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").first()[0]
         return cls(rows, (size or 0) <= settings.broadcast_bytes(rows.sparkSession))
 
-    def part(self, condition, *columns) -> "Lookup":
+    def part(self, condition: Column, *columns: Column) -> "Lookup":
         """Some of the rows and columns, which need no measuring of their own."""
         return replace(self, rows=self.rows.where(condition).select(*columns))
 

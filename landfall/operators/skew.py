@@ -1,5 +1,7 @@
 """Find the keys that are too large for one task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,24 +15,42 @@ _HOT_KEYS_PER_TASK = 4
 # How often the smallest hot key is expected to show in the sample.
 _SAMPLE_HITS = 50
 
+# Keys are cut into 4, 16, 64, ... pieces, so that a row is tested against only a few lists.
+_PIECES_BASE = 4
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows of hot keys, usable on any frame with ``keys``; ``None`` if none is hot.
 
-    The keys are estimated from a sample and known by their hash. A wrong call only sends a key
-    down the other of two exact routes. At most four hashes per shuffle partition are fetched.
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a row's key should be cut; ``None`` if no key needs more than one.
+
+    The expression works on any frame with ``keys``. Keys are weighed on a sample and known by
+    their hash, so the answer may be off, which costs balance but never a row. At most four hashes
+    per shuffle partition are fetched.
     """
     spark = rows.sparkSession
-    least_rows = settings.hot_key_rows(spark)
-    most_keys = _HOT_KEYS_PER_TASK * settings.shuffle_partitions(spark)
+    tasks, least_rows = settings.shuffle_partitions(spark), settings.hot_key_rows(spark)
+    most_keys = _HOT_KEYS_PER_TASK * tasks
     fraction = min(1.0, _SAMPLE_HITS / least_rows)
-    # Hashing the text makes the test agree between frames whose key types differ in width.
+    # Hashing the text makes frames agree even if their key types differ in width.
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
     counts = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint")
     heaviest = dict(counts.take(most_keys + 1))
     sampled_rows = heaviest.pop(None, 0)
-    threshold = max(least_rows * fraction, sampled_rows / most_keys)
-    hot = [key for key, hits in heaviest.items() if hits >= threshold]
-    return fingerprint.isin(hot) if hot else None
+    piece_size = max(least_rows * fraction, sampled_rows / most_keys)
+
+    tiers = defaultdict(list)
+    for key, hits in heaviest.items():
+        if hits >= piece_size:
+            cuts = math.floor(math.log(hits / piece_size, _PIECES_BASE)) + 1
+            tiers[_PIECES_BASE**cuts].append(key)
+    if not tiers:
+        return None
+    by_tier = (F.when(fingerprint.isin(tier), pieces) for pieces, tier in tiers.items())
+    return F.coalesce(*by_tier, F.lit(1))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the rows of keys that need several pieces; ``None`` if there are none."""
+    pieces = pieces_per_key(rows, keys)
+    return None if pieces is None else pieces > 1

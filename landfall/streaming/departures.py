@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import settings
 from landfall.functions import records as fields
 from landfall.operators.joins import salted_join
-from landfall.operators.rows import select_once
+from landfall.operators.rows import select_once, union_all
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import scratch_folder
 from landfall.streaming.job import StreamJob, first_sightings
@@ -17,6 +18,9 @@ from landfall.streaming.sinks import BatchFolders
 # A report counts if it is sent at most this long after the arrival was.
 REPORT_DAYS = 30
 
+# What one integer key takes in a broadcast hash table, at most.
+_BYTES_PER_KEY = 64
+
 
 def _new_pairs(events: DataFrame) -> DataFrame:
     """The matches among ``events`` in which the arrival or the report ``is_new``.
@@ -83,15 +87,19 @@ class MatchDepartures(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.events.write(batch, batch_id)
         new = self.events.read([batch_id])
-        first_day, last_day = new.selectExpr("date(min(sent_at))", "date(max(sent_at))").first()
-        if first_day is None:
+        extent = new.selectExpr("count(*)", "date(min(sent_at))", "date(max(sent_at))")
+        size, first_day, last_day = extent.first()
+        if size == 0:
             return
         reach = timedelta(days=REPORT_DAYS + 1)
         start = F.lit(first_day).cast("timestamp_ntz") - reach
         end = F.lit(last_day).cast("timestamp_ntz") + reach
         earlier = self.events.read(i for i in self.events.batches() if i < batch_id)
         near = earlier.where(F.col("sent_at").between(start, end))
-        events = new.selectExpr("*", "true AS is_new").union(near.selectExpr("*", "false"))
+        if size * _BYTES_PER_KEY <= settings.broadcast_bytes(self.spark):
+            # A small batch spares the log its shuffle by naming the keys that it can match.
+            near = near.join(F.broadcast(new.select("cicid")), "cicid", "left_semi")
+        events = union_all([new.withColumn("is_new", F.lit(True)), near])
         self.pairs.write(_new_pairs(events), batch_id)
 
     def read(self) -> DataFrame:

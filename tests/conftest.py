@@ -15,10 +15,13 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A small local session. Its time zone has daylight saving, which no result may depend on."""
+    """A small local session that tries a failed task once more.
+
+    Its time zone has daylight saving, which no result may depend on.
+    """
     return (
         session_builder("landfall-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
         .config("spark.buffer.pageSize", "1m")
