@@ -8,18 +8,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.jobs import all_jobs
+from landfall.jobs import all_jobs, stream_jobs
 from landfall.operators.checks import QualityError, enforce
 from landfall.plans.staging.datasets import stage_sources
-from landfall.plans.star.facts import append_facts
+from landfall.plans.star.facts import append_facts, stored_port_cities
 from landfall.plans.star.gate import check_warehouse
 from landfall.plans.star.refresh import refresh_star
 from landfall.plans.star.resumable import RunRecord, build_star
 from landfall.plans.star.schema import FACT, TABLES
 from landfall.session import session_builder
 from landfall.sources.folders import Folder
-from landfall.sources.raw_files import RawFiles
+from landfall.sources.inputs import SCHEMAS
+from landfall.sources.raw_files import RawFiles, import_raw_files
 from landfall.sources.warehouse import Warehouse
+from landfall.streaming.job import read_inbox
+from landfall.streaming.star import FactAppend
 
 
 def _spark() -> SparkSession:
@@ -55,6 +58,24 @@ def _run(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Store the three raw files as input tables for `run`."""
+    import_raw_files(_raw_files(args), args.data)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that land in an inbox."""
+    spark = _spark()
+    if args.job == FactAppend.__name__:
+        if not args.database:
+            raise SystemExit("landfall: FactAppend needs --database for its ports and climates")
+        job = FactAppend(spark, args.folder, stored_port_cities(_warehouse(args)))
+    else:
+        job = stream_jobs()[args.job](spark, args.folder)
+    job.start(read_inbox(spark, args.inbox, SCHEMAS[job.source]), args.every).awaitTermination()
+    job.read().show(truncate=False)
+
+
 def _stage(args: argparse.Namespace) -> None:
     """Clean the three raw files into Parquet datasets."""
     stage_sources(_raw_files(args), args.staged, enforce=True).show()
@@ -111,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="new Parquet folder (default: print the first rows)")
+    command(_import, raw).add_argument("--data", required=True, help="folder for the tables")
     command(_stage, raw, staged)
     command(_refresh, staged, warehouse)
     build = command(_build, raw, staged, warehouse)
@@ -118,6 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, warehouse).add_argument("query")
     names = [table.name for table in TABLES]
     command(_check, warehouse).add_argument("--tables", nargs="+", choices=names, default=names)
+    stream = command(_stream)
+    stream.add_argument("job", choices=stream_jobs())
+    stream.add_argument("--inbox", required=True, help="folder in which the files land")
+    stream.add_argument("--folder", required=True, help="folder for checkpoint and result")
+    stream.add_argument("--every", help="interval such as '1 minute' (default: until caught up)")
+    stream.add_argument("--database", help="warehouse with the dimensions for FactAppend")
+    stream.add_argument("--location", help="folder of that warehouse's tables")
     return parser
 
 

@@ -3,25 +3,38 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import plans, streaming
+from landfall.streaming.job import StreamJob
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def _public_members(is_wanted: Callable[[Any], bool]) -> Iterator[tuple[str, Any]]:
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(importlib.import_module(found.name), is_wanted)
+            yield from ((name, member) for name, member in members if not name.startswith("_"))
+
+
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)``, by its name without the ``run_``."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name.removeprefix("run_")] = function
+    jobs = {
+        name.removeprefix("run_"): function
+        for name, function in _public_members(inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
     return dict(sorted(jobs.items()))
+
+
+@cache
+def stream_jobs() -> dict[str, type[StreamJob]]:
+    """Every streaming job's class, by its name."""
+    classes = _public_members(inspect.isclass)
+    return {name: kind for name, kind in classes if StreamJob in kind.__mro__[1:]}

@@ -11,7 +11,7 @@ from landfall.operators.keys import surrogate_key
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.staging.labels import parse_port_codes
 from landfall.plans.staging.temperatures import city_climate
-from landfall.plans.star.schema import FACT
+from landfall.plans.star.schema import AIRPORTCODE, FACT, TEMPERATURE
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -32,6 +32,11 @@ def port_cities(ports: DataFrame, climate: DataFrame) -> Lookup:
     return Lookup.of(ports.join(climate, "city").select("code", "city"))
 
 
+def stored_port_cities(warehouse: Warehouse) -> Lookup:
+    """:func:`port_cities` of the warehouse's dimensions."""
+    return port_cities(warehouse.read(AIRPORTCODE), warehouse.read(TEMPERATURE))
+
+
 def match_arrivals(arrivals: DataFrame, cities: Lookup) -> DataFrame:
     """The facts of cleaned arrivals. An unmatched arrival gives none, a repeated code several."""
     return cities.attach(arrivals.withColumnRenamed("i94port", "code"), ["code"]).select(FACT_GRAIN)

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators import checks
 from landfall.plans.staging.datasets import cleaned_datasets
 from landfall.plans.star.dimensions import replace_tables
-from landfall.plans.star.facts import announced_arrivals, append_facts, match_arrivals, port_cities
-from landfall.plans.star.schema import (
-    AIRPORTCODE,
-    DIMENSIONS,
-    FACT,
-    IMMIGRATION,
-    TABLES,
-    TEMPERATURE,
+from landfall.plans.star.facts import (
+    announced_arrivals,
+    append_facts,
+    match_arrivals,
+    stored_port_cities,
 )
+from landfall.plans.star.schema import DIMENSIONS, FACT, IMMIGRATION, TABLES
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import TableSpec, Warehouse, scratch_warehouse
 
@@ -58,7 +56,7 @@ def _after_each_load(inputs: Inputs, gate: Callable[[Warehouse], DataFrame]) ->
     contents = {DIMENSIONS[name]: rows for name, rows in cleaned_datasets(inputs).items()}
     with scratch_warehouse(inputs.spark) as warehouse:
         replace_tables(warehouse, contents)
-        cities = port_cities(warehouse.read(AIRPORTCODE), warehouse.read(TEMPERATURE))
+        cities = stored_port_cities(warehouse)
         append_facts(warehouse, match_arrivals(warehouse.read(IMMIGRATION), cities))
         refreshed = gate(warehouse).selectExpr("'refreshed' AS stage", "*")
         append_facts(warehouse, match_arrivals(announced_arrivals(inputs.arrival_feed), cities))

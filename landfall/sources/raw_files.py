@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.concurrency import together
-from landfall.sources.files import scan_csv, scan_text, write_csv
-from landfall.sources.inputs import Inputs
+from landfall.functions.values import read_integer
+from landfall.operators.rows import no_rows, union_all
+from landfall.sources.files import UNNAMED_INDEX, scan_csv, scan_text, write_csv, write_parquet
+from landfall.sources.inputs import SCHEMAS, Inputs
 from landfall.sources.workspace import scratch_folder
 
 # The columns that the arrivals file heads differently from the table.
@@ -44,6 +48,27 @@ class RawFiles:
         return scan_text(self.spark, path, "label_line", self.line_end)
 
 
+def import_raw_files(raw: RawFiles, data_dir: str) -> Inputs:
+    """Store the raw files as the three input tables that they stand for, with every value as is.
+
+    A column that a file lacks is null. If the arrivals have no index, their rows are numbered.
+    """
+    arrivals = raw.arrivals()
+    has_index = UNNAMED_INDEX in arrivals.columns
+    row_no = read_integer(UNNAMED_INDEX) if has_index else F.monotonically_increasing_id()
+    tables = {
+        "arrival_records": arrivals.withColumn("row_no", row_no),
+        "temperature_readings": raw.temperatures(),
+        "port_labels": raw.port_labels(),
+    }
+    table_names = {heading: name for name, heading in _ARRIVAL_HEADINGS.items()}
+    for table, rows in tables.items():
+        declared = no_rows(raw.spark, StructType.fromDDL(SCHEMAS[table]))
+        complete = union_all([declared, rows.withColumnsRenamed(table_names)])
+        write_parquet(complete.select(declared.columns), f"{data_dir}/{table}.parquet")
+    return Inputs(raw.spark, data_dir)
+
+
 def export_raw_files(inputs: Inputs, *tables: str) -> RawFiles:
     """Lay the named input tables, or all three, out as raw files in a scratch folder."""
     raw = RawFiles(inputs.spark, scratch_folder(inputs.spark), multiline=True, line_end="\n")

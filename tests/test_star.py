@@ -223,3 +223,20 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     out = f"{tmp_path}/countries"
     assert cli.main(["run", "parse_country_codes", "--data", awkward_dir, "--out", out]) == 0
     assert rows_of(spark.read.parquet(out)) == [(101, "ÍSLAND", 1), (102, "A=B, D'OR", 2)]
+
+
+def test_the_command_line_imports_raw_files_and_streams_their_facts(spark, staged, tmp_path):
+    raw_files(spark, tmp_path)
+    target = ["--database", "streamed", "--location", f"{tmp_path}/tables"]
+    assert cli.main(["refresh", "--staged", staged, *target]) == 0
+    assert cli.main(["import", "--raw", str(tmp_path), "--data", f"{tmp_path}/inputs"]) == 0
+    inbox = f"{tmp_path}/inputs/arrival_records.parquet"
+    assert (2, "5000000000.0", None) in rows_of(
+        spark.read.parquet(inbox).select("row_no", "cicid", "airline")
+    )
+
+    folders = ["--inbox", inbox, "--folder", f"{tmp_path}/job"]
+    for _ in range(2):
+        assert cli.main(["stream", "FactAppend", *folders, *target]) == 0
+    facts = spark.read.parquet(f"{tmp_path}/job/fact")
+    assert rows_of(facts.select("cicid", "city", "code")) == FACTS
