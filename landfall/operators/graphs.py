@@ -1,12 +1,12 @@
 """Graph algorithms as repeated joins. They run until they are done; no pass limit cuts them off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from landfall.operators.aggregates import count_by
 from landfall.operators.joins import salted_join
 from landfall.operators.kernels import contract_links
-from landfall.operators.rows import one_row_each
 from landfall.sources.workspace import materialized
 
 
@@ -16,44 +16,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null columns of one type, integer or text. The result has ``node`` and
     ``component``, and leaves out the nodes that are their own label.
 
-    Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014) flatten every component into a star in about logarithmically many steps. Before
-    each, tasks contract the links that they hold. Neighbourhoods are reduced with ``min`` and
-    joined with salt, so a giant component never meets in one task.
+    Links point from a node to a smaller parent. In each pass, tasks first contract the links that
+    they hold. A node that is left with a single link is set aside, since it will share its
+    parent's label. The rest go through large-star and small-star (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014), so the graph shrinks to nothing in about
+    logarithmically many passes. Parents are joined with salt: a giant component never meets in
+    one task.
     """
     links = edges.toDF("node", "parent").where("node <> parent").distinct()
-    schema = StructType([StructField(field.name, field.dataType) for field in links.schema])
+    set_aside = []
     while True:
-        # Sorted, so that a task that is run again cuts the same chunks and gives the same links.
-        in_order = links.sortWithinPartitions("parent", "node")
-        links = materialized(in_order.mapInArrow(contract_links, schema).distinct())
-        if _forms_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(materialized(_large_star(links)))
+        marked = materialized(_mark_leaves(materialized(_contract(links))))
+        set_aside.append(marked.where("is_leaf").drop("is_leaf"))
+        core = marked.where("NOT is_leaf").drop("is_leaf")
+        if core.isEmpty():
+            break
+        links = _small_star(_lift(core, _lowest_parents(core)))
+
+    labels = set_aside.pop()
+    for leaves in reversed(set_aside):
+        labels = materialized(labels.unionByName(_lift(leaves, labels)))
+    return labels.toDF("node", "component")
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """Merge what each task can see. Afterwards a node has at most one parent per chunk."""
+    schema = StructType([StructField(field.name, field.dataType) for field in links.schema])
+    # Sorted, so that a task that is run again cuts the same chunks and gives the same links.
+    in_order = links.sortWithinPartitions("parent", "node")
+    return in_order.mapInArrow(contract_links, schema).distinct()
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node is either a centre, or the end of exactly one link."""
-    ends = [{"end": F.col("node"), "is_leaf": True}, {"end": F.col("parent"), "is_leaf": False}]
-    roles = links.select(one_row_each(ends)).groupBy("end")
-    return roles.agg(F.expr("any(is_leaf) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+def _mark_leaves(links: DataFrame) -> DataFrame:
+    """Add whether the link is the only one that its node takes part in."""
+    degrees = count_by(links.selectExpr("explode(array(node, parent)) AS node"), "node")
+    return links.join(degrees, "node").selectExpr("node", "parent", "n = 1 AS is_leaf")
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent to that parent's lowest parent."""
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = salted_join(links, above, ["parent"], "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+def _lift(links: DataFrame, above: DataFrame) -> DataFrame:
+    """Move each link from its parent to the one node that ``above`` gives for it, if any."""
+    moved = salted_join(links, above.toDF("parent", "above"), ["parent"], "left")
+    return moved.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node its lowest parent, and hang its other parents under that one."""
-    joined = salted_join(links, _lowest_parents(links), ["node"])
-    moved = joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
+    """Leave each node its lowest parent, and hang its few other parents under that one."""
+    with_lowest = links.withColumn("lowest", F.min("parent").over(Window.partitionBy("node")))
+    moved = with_lowest.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
     return moved.distinct()
 
 
