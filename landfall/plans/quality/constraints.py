@@ -26,7 +26,7 @@ def check_table_constraints(
 
 
 def run_check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the rules on the history plus both feeds as they are, and the newest port edition."""
+    """Count what would break each table rule if the feeds and the newest port list were loaded."""
     inputs = Inputs(spark, data_dir)
     editions = inputs.port_label_editions
     newest = editions.agg(F.max("edition_date")).scalar()

@@ -55,6 +55,6 @@ def stage_arrivals(records: DataFrame, path: str) -> StagedArrivals:
 
 
 def run_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the arrivals through CSV into the checked immigration dataset."""
+    """Cut the arrivals CSV down to the air arrivals, and store them if no key or row repeats."""
     raw = export_raw_files(Inputs(spark, data_dir), "arrival_records")
     return stage_arrivals(raw.arrivals(), f"{scratch_folder(spark)}/immigration.parquet").rows

@@ -65,7 +65,7 @@ def parse_country_codes(labels: DataFrame) -> DataFrame:
 
 
 def run_parse_port_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the port labels through a text file into the codes dataset."""
+    """Parse the port label file into the dataset that gives each code its city and state."""
     raw = export_raw_files(Inputs(spark, data_dir), "port_labels")
     ports = parse_port_codes(raw.port_labels())
     return write_parquet(ports, f"{scratch_folder(spark)}/codes.parquet")

@@ -66,6 +66,6 @@ def stage_climate(readings: DataFrame, path: str) -> DataFrame:
 
 
 def run_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the readings through CSV into the February climate of every US city."""
+    """Reduce the temperatures CSV to each US city's February minimum, mean and maximum."""
     raw = export_raw_files(Inputs(spark, data_dir), "temperature_readings")
     return stage_climate(raw.temperatures(), f"{scratch_folder(spark)}/temperature.parquet")

@@ -55,7 +55,7 @@ def load_dimensions(warehouse: Warehouse, staged_dir: str) -> dict[str, int]:
 
 
 def run_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the dimensions, load them, load them again, and list what the tables hold."""
+    """Validate and load the three dimensions, twice, which must leave them as one load does."""
     staged_dir = stage_tables(Inputs(spark, data_dir), scratch_folder(spark))
     with scratch_warehouse(spark) as warehouse:
         load_dimensions(warehouse, staged_dir)

@@ -83,7 +83,7 @@ def announced_arrivals(feed: DataFrame) -> DataFrame:
 
 
 def run_build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty fact table from the extract."""
+    """Link each air arrival to its port and climate city, in a fact table with gapless keys."""
     inputs = Inputs(spark, data_dir)
     cities = port_cities(*ports_and_climate(inputs))
     with scratch_warehouse(spark) as warehouse:

@@ -47,7 +47,7 @@ def facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
 
 
 def run_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the three datasets and rebuild the star from them."""
+    """Validate the staged datasets, rebuild all four tables from them, and report the checks."""
     staged_dir = stage_tables(Inputs(spark, data_dir), scratch_folder(spark))
     with scratch_warehouse(spark) as warehouse:
         return refresh_star(warehouse, staged_dir)

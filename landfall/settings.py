@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.landfall.broadcastBytes"
 HOT_KEY_ROWS = "spark.landfall.hotKeyRows"
+REWRITE_BYTES = "spark.landfall.rewriteBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "5000"))
 
 
+def rewrite_bytes(spark: SparkSession) -> int:
+    """The largest size at which a stream writes its whole table anew after every batch."""
+    return int(spark.conf.get(REWRITE_BYTES, str(2**30)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

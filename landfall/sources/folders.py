@@ -39,6 +39,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def mark(self, name: str) -> None:
         """Leave an empty file here. It appears whole or not at all, even on an object store."""
         file_system, path = (self / name).hadoop()

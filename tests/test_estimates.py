@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -22,11 +22,15 @@ from landfall.plans.ports.locations import locate_ports
 from landfall.plans.traffic.admissions import run_approx_distinct_admissions
 from landfall.plans.traffic.samples import sample_arrivals_by_port
 from landfall.sources.inputs import Inputs
+from tests import awkward
 from tests.comparison import defined_rows, rows_of
-from tests.tables import frame, port_line, reading
+from tests.tables import day_number, frame, port_line, reading
 
 IN_TRAINING = "arrival_date < DATE '2016-10-01'"
 
+# The awkward records' row numbers all lie below this one.
+FIRST_REGULAR = 10_000
+
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir) -> Inputs:
@@ -38,25 +42,48 @@ def large(spark, sample_dir) -> Inputs:
     return Inputs(spark, sample_dir("sf0.1"))
 
 
+@pytest.fixture(scope="module", params=["sf0.1", "awkward"])
+def either(request, spark, sample_dir, awkward_dir) -> Inputs:
+    return Inputs(spark, awkward_dir if request.param == "awkward" else sample_dir(request.param))
+
+
+@pytest.fixture(scope="module")
+def regulars(spark):
+    """A made-up year of clockwork traffic at port REG, followed by the awkward records.
+
+    Every day brings a holidaymaker and a student, and every Monday three business travellers.
+    """
+    kinds = {"1": ("RB", "45", 3), "2": ("RP", "70", 14), "3": ("RS", "20", 120)}
+    rows = []
+    for day in (date(2016, 1, 1) + timedelta(number) for number in range(366)):
+        for purpose in "23111" if day.weekday() == 0 else "23":
+            visa, age, stay = kinds[purpose]
+            trip = {"arrdate": day_number(day), "depdate": day_number(day + timedelta(stay))}
+            person = {"i94visa": purpose, "visatype": visa, "i94bir": age, "i94res": "500"}
+            rows += [trip | person | {"i94port": "REG", "i94mode": "1"}] * 10
+    numbered = [row | {"row_no": FIRST_REGULAR + i} for i, row in enumerate(rows)]
+    return frame(spark, "arrival_records", numbered + awkward.tables()["arrival_records"])
+
+
 def without(records, *columns):
     """The records in another order, with these fields blanked."""
     blanks = dict.fromkeys(columns, F.lit(None).cast("string"))
     return records.withColumns(blanks).repartition(3)
 
 
-def test_distinct_admissions_are_within_three_percent(spark, sample):
-    exact = {row[:4]: row[4] for row in defined_rows("exact_distinct_admissions", sample.folder)}
-    estimates = run_approx_distinct_admissions(spark, sample.folder)
+def test_distinct_admissions_are_within_three_percent(spark, either):
+    exact = {row[:4]: row[4] for row in defined_rows("exact_distinct_admissions", either.folder)}
+    estimates = run_approx_distinct_admissions(spark, either.folder)
     found = {row[:4]: row[4] for row in rows_of(estimates)}
     assert found.keys() == exact.keys()
     assert all(abs(found[group] - true) <= max(2, 0.03 * true) for group, true in exact.items())
 
 
-def test_temperature_quantiles_are_within_one_percent_in_rank(large):
+def test_temperature_quantiles_are_within_one_percent_in_rank(either):
     query = """SELECT country, month(reading_month), list(degrees) FROM defined
                WHERE COLUMNS(['country', 'reading_month', 'degrees']) IS NOT NULL GROUP BY ALL"""
-    groups = {(c, m): np.array(v) for c, m, v in defined_rows("history_rows", large.folder, query)}
-    found = approx_temperature_quantiles(large.temperature_readings).collect()
+    groups = {(c, m): np.array(v) for c, m, v in defined_rows("history_rows", either.folder, query)}
+    found = approx_temperature_quantiles(either.temperature_readings).collect()
     assert len(found) == len(groups)
     for row in found:
         values = groups[row.country, row.month_no]
@@ -66,12 +93,12 @@ def test_temperature_quantiles_are_within_one_percent_in_rank(large):
             assert (values <= row[name]).sum() >= (q - 0.01) * len(values) - 1
 
 
-def test_the_sample_covers_every_port_evenly(large):
+def test_the_sample_covers_every_port_evenly(either):
     query = "SELECT port, count(*), median(row_no) FROM defined WHERE by_air GROUP BY port"
     drawn = defaultdict(list)
-    for row in sample_arrivals_by_port(large.arrival_records).collect():
+    for row in sample_arrivals_by_port(either.arrival_records).collect():
         drawn[row.i94port].append(row)
-    for port, size, middle in defined_rows("extract_rows", large.folder, query):
+    for port, size, middle in defined_rows("extract_rows", either.folder, query):
         rows = drawn.pop(port)
         assert len({row.row_no for row in rows}) == len(rows) == math.ceil(size / 100)
         assert sum(row.weight for row in rows) == pytest.approx(size)
@@ -80,6 +107,27 @@ def test_the_sample_covers_every_port_evenly(large):
     assert not drawn
 
 
+def test_clockwork_purposes_are_learnt_despite_odd_records(regulars):
+    found = predict_travel_purpose(regulars).where(F.col("row_no") >= FIRST_REGULAR)
+    assert rows_of(found.select("actual", "predicted").distinct()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_clockwork_stays_are_learnt_despite_odd_records(regulars):
+    found = predict_stay_length(regulars).collect()
+    assert len(found) == regulars.where(arrival_date() >= date(2016, 10, 1)).count()
+    assert all(0 <= row.predicted_days < math.inf for row in found)
+    learnt = {row.actual_days: row.predicted_days for row in found if row.row_no >= FIRST_REGULAR}
+    assert learnt == pytest.approx({3: 3, 14: 14, 120: 120}, rel=0.05)
+
+
+def test_a_clockwork_week_is_forecast_despite_odd_records(regulars):
+    found = forecast_port_arrivals(regulars).collect()
+    assert all(0 <= row.forecast < math.inf for row in found)
+    regular = [row for row in found if row.i94port == "REG"]
+    assert len(regular) == 28
+    assert [row.forecast for row in regular] == pytest.approx([r.actual for r in regular], rel=0.2)
+
+
 def test_purposes_beat_the_label_shares_without_visa_fields(sample):
     query = f"""SELECT count(*) / sum(count(*)) OVER () FROM defined
                 WHERE i94visa_int IN (1, 2, 3) AND {IN_TRAINING}

@@ -19,7 +19,7 @@ from tests.tables import frame, reading
 
 JOBS = {
     "stream_clean_arrivals": lambda inputs, folder: CleanArrivals(inputs.spark, folder),
-    "stream_current_arrivals": lambda inputs, folder: CurrentArrivals(inputs.spark, folder, 2),
+    "stream_current_arrivals": lambda inputs, folder: CurrentArrivals(inputs.spark, folder),
     "stream_feed_quality": lambda inputs, folder: FeedQuality(inputs.spark, folder),
     "stream_match_departures": lambda inputs, folder: MatchDepartures(inputs.spark, folder),
     "stream_fact_append": lambda inputs, folder: FactAppend(
@@ -69,17 +69,16 @@ def test_the_table_is_current_after_each_batch_of_a_running_job(spark, tmp_path)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_running_table_folds_its_additions_and_ignores_replays(spark, tmp_path):
+def test_a_large_running_table_folds_its_additions_and_ignores_replays(strained, tmp_path):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = RunningTable(spark, str(tmp_path), "id bigint", total, fold_every=2)
+    table = RunningTable(strained, str(tmp_path), "id bigint", total)
     assert table.read().isEmpty() and table.superseded() == []
     for batch_id, expected in [(0, 1), (0, 1), (1, 2), (1, 2), (2, 3), (3, 4)]:
-        table.add(spark.range(2), batch_id)
+        table.add(strained.range(2), batch_id)
         assert rows_of(table.read()) == [(expected,)]
     assert {str(Path(path).relative_to(tmp_path)) for path in table.superseded()} == {
-        "snapshots/batch=1",
-        "additions/batch=0",
-        "additions/batch=2",
+        "snapshots/batch=0",
+        "additions/batch=1",
     }
