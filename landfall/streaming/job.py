@@ -47,16 +47,19 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself, and take them back afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -82,8 +85,15 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval like ``"1 minute"``, or until caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Go on from the checkpoint: at an interval like ``"1 minute"``, or until caught up.
+
+        The first start fixes the number of state ``partitions`` for good; it defaults to the
+        session's shuffle partitions.
+        """
+        spark = stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -92,6 +102,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        # A query copies the session's settings when it starts.
-        with _starting, _defaults(stream.sparkSession, _STATE_STORE_DEFAULTS):
-            return writer.start()
+        # A query copies the session's settings when it starts, and takes these in no other way.
+        with _starting:
+            chosen = {key: spark.conf.get(key, ours) for key, ours in _STATE_STORE_DEFAULTS.items()}
+            if partitions:
+                chosen["spark.sql.shuffle.partitions"] = str(partitions)
+            with _configured(spark, chosen):
+                return writer.start()

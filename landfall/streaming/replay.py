@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall import settings
 from landfall.sources.folders import Folder
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import scratch_folder
@@ -11,6 +12,15 @@ from landfall.streaming.job import StreamJob, read_inbox
 # The deliveries that land before each start of the job.
 _RUNS = ((0, 1), (2,))
 
+_BYTES_PER_PARTITION = 16 * 2**20
+
+
+def _state_partitions(deliveries: Folder) -> int:
+    """Every partition commits a store in every batch, so use no more than cores or data need."""
+    spark = deliveries.spark
+    needed = max(spark.sparkContext.defaultParallelism, deliveries.size() // _BYTES_PER_PARTITION)
+    return min(needed, settings.shuffle_partitions(spark))
+
 
 def replay(job: StreamJob, inputs: Inputs) -> DataFrame:
     """Land the job's source table in three deliveries, and return the job's result.
@@ -23,6 +33,7 @@ def replay(job: StreamJob, inputs: Inputs) -> DataFrame:
     outbox, inbox = work / "outbox", (work / "inbox").create()
     turn = F.pmod(F.monotonically_increasing_id(), sum(map(len, _RUNS)))
     rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(outbox.path)
+    partitions = _state_partitions(outbox)
 
     for deliveries in _RUNS:
         files_per_batch = 1
@@ -32,5 +43,5 @@ def replay(job: StreamJob, inputs: Inputs) -> DataFrame:
                 files_per_batch = max(files_per_batch, len(files))
                 delivery.move_to(inbox / f"delivery-{number}")
         stream = read_inbox(job.spark, inbox.path, rows.schema, files_per_batch)
-        job.start(stream).awaitTermination()
+        job.start(stream, partitions=partitions).awaitTermination()
     return job.read()
