@@ -2,11 +2,14 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from landfall.operators import kernels
 from landfall.operators.keys import surrogate_key
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.staging.temperatures import city_climate
@@ -15,7 +18,7 @@ from landfall.plans.traffic.daily import daily_port_traffic
 from landfall.plans.traffic.routes import frequent_flights
 from landfall.plans.traffic.weather import run_arrival_weather
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import passing_folder
+from landfall.sources.workspace import passing_folder, shared_folder
 from tests.comparison import rows_of
 
 
@@ -76,3 +79,19 @@ def test_a_passing_folder_is_gone_after_its_block(spark):
         local = Path(folder.removeprefix("file:"))
         assert local.exists()
     assert not local.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_task_contracts_its_links_a_chunk_at_a_time(monkeypatch):
+    monkeypatch.setattr(kernels, "_LINKS_PER_CHUNK", 2)
+    chain = (pa.record_batch({"node": [i + 1], "parent": [i]}) for i in range(5))
+    assert [batch.to_pydict() for batch in kernels.contract_links(chain)] == [
+        {"node": [1, 2], "parent": [0, 0]},
+        {"node": [3, 4], "parent": [2, 2]},
+        {"node": [5], "parent": [4]},
+    ]
