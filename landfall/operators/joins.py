@@ -1,4 +1,4 @@
-"""Equi-joins of a large, possibly skewed table with a table that has few rows per key."""
+"""Equi-joins of large tables whose keys may be skewed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -17,23 +17,41 @@ _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
 
+def _add_salt(
+    rows: DataFrame, other: DataFrame, on: list[str], salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut the hot keys of ``rows`` into pieces, and copy their rows of ``other`` for each piece.
+
+    Returns both frames and the keys to join them on. The salt is not random: a task that is run
+    again must send its rows to the same places.
+    """
+    pieces = pieces_per_key(rows, on)
+    if pieces is None:
+        return rows, other, on
+    # The task's number parts even rows that are equal in every column.
+    spread = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread, copied, [*on, salt]
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-    Only the lookup rows of hot keys are copied. The salt is not random: a task that is run again
-    must send its rows to the same places.
+    ``lookup`` should have few rows per key. Only those of hot keys are copied.
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"cannot salt a {how} join")
-    pieces = pieces_per_key(rows, on)
-    if pieces is None:
-        return rows.join(lookup, list(on), how)
-    # The task's number parts even rows that are equal in every column.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    rows, lookup, keys = _add_salt(rows, lookup, list(on), "_salt")
+    return rows.join(lookup, keys, how).drop("_salt")
+
+
+def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for when a key may be hot on either side, or on both."""
+    left, right, keys = _add_salt(left, right, list(on), "_left_salt")
+    right, left, keys = _add_salt(right, left, keys, "_right_salt")
+    return left.join(right, keys).drop("_left_salt", "_right_salt")
 
 
 @dataclass(frozen=True)

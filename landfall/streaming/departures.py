@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall import settings
 from landfall.functions import records as fields
-from landfall.operators.joins import salted_join
+from landfall.operators.joins import doubly_salted_join
 from landfall.operators.rows import select_once, union_all
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import scratch_folder
@@ -37,7 +37,7 @@ def _new_pairs(events: DataFrame) -> DataFrame:
     )
     deadline = f"arrival.sent_at + INTERVAL {24 * REPORT_DAYS} HOURS"
     return (
-        salted_join(reports, arrivals, ["cicid", "period"])
+        doubly_salted_join(reports, arrivals, ["cicid", "period"])
         .where(f"(is_new OR arrival.is_new) AND sent_at BETWEEN arrival.sent_at AND {deadline}")
         .selectExpr(
             "arrival.delivery_id AS arrival_id",

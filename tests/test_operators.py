@@ -11,7 +11,7 @@ from landfall.operators.aggregates import count_by, histogram_percentiles
 from landfall.operators.asof import monthly_timelines, value_as_of
 from landfall.operators.cubes import cube_counts
 from landfall.operators.graphs import connected_components, follow_links
-from landfall.operators.joins import Lookup, salted_join
+from landfall.operators.joins import Lookup, doubly_salted_join, salted_join
 from landfall.operators.keys import surrogate_key
 from landfall.operators.rows import select_once
 from landfall.operators.sampling import stratified_sample
@@ -56,6 +56,15 @@ def test_salted_join_spreads_the_hot_key(strained, skewed):
     assert sum(per_task.values()) == 400 and max(per_task.values()) < 250
 
 
+@pytest.mark.parametrize("left_keys", [[0, 5], [0] * 30 + [5] * 30])
+def test_doubly_salted_join_spreads_a_key_that_is_hot_on_the_right(strained, skewed, left_keys):
+    left = frame(strained, "n int, key bigint", list(enumerate(left_keys)))
+    joined = doubly_salted_join(left, skewed, ["key"])
+    assert rows_of(joined) == rows_of(left.join(skewed, "key"))
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 0.6 * per_task.total()
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, strained):
     unaided = spark.newSession()
     unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
