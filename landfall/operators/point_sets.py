@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import (
     AXES,
+    EARTH_RADIUS_M,
     arc_to_chord,
     chord,
     chord_to_arc,
@@ -77,11 +78,21 @@ def contiguous_regions(places: DataFrame, link_metres: int) -> DataFrame:
 
 
 def _widest_chord() -> Column:
-    """No point of box ``l`` is farther than this from a point of box ``r``."""
-    return vector_length(
+    """No point of box ``l`` is farther than this from a point of box ``r``.
+
+    The far corners bound it poorly across the globe, where they stick out of the sphere. There it
+    is bounded by how near ``l`` comes to the antipodes of ``r``.
+    """
+    corners = vector_length(
         F.expr(f"greatest(l.max_{axis} - r.min_{axis}, r.max_{axis} - l.min_{axis})")
         for axis in AXES
     )
+    to_antipodes = vector_length(
+        F.expr(f"greatest(l.min_{axis} + r.min_{axis}, -l.max_{axis} - r.max_{axis}, 0D)")
+        for axis in AXES
+    )
+    # The extra square metre covers the rounding of the points.
+    return F.least(corners, F.sqrt((2 * EARTH_RADIUS_M) ** 2 + 1 - F.pow(to_antipodes, 2)))
 
 
 def _narrowest_chord() -> Column:

@@ -64,6 +64,11 @@ def test_spans(places, world):
     assert dict(set_spans(places, "crowd").collect()) == pytest.approx(expected, abs=1e-5)
 
 
+def test_the_span_of_the_whole_globe(places, world):
+    [(_, span)] = set_spans(places.selectExpr("0 AS globe", "point"), "globe").collect()
+    assert span == pytest.approx(world[1].max(), abs=1e-5)
+
+
 def test_regions(places, world):
     linked = np.floor(world[1] + 0.5) <= 100_000
     smallest = np.arange(len(linked))
