@@ -57,24 +57,25 @@ def count_facts(
     return air_arrivals_by_code(records, *keys).join(ports.join(climate, "city"), "code")
 
 
-def number_facts(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Make one load of ``facts``, with keys and a load number that follow the ``stored`` ones."""
-    last_id = last_load = 0
-    if stored is not None:
-        highest = (F.zeroifnull(F.max(name)) for name in ("factid", "load_no"))
-        last_id, last_load = stored.agg(*highest).first()
+def number_facts(facts: DataFrame, stored: DataFrame, load_no: int | None = None) -> DataFrame:
+    """Make one load of ``facts``, with keys that follow the ``stored`` ones.
+
+    Its number defaults to the one after the last load that left any rows.
+    """
+    highest = (F.zeroifnull(F.max(name)) for name in ("factid", "load_no"))
+    last_id, last_load = stored.agg(*highest).first()
     numbered = surrogate_key(facts.select(FACT_GRAIN), "factid", start=last_id + 1)
-    return numbered.withColumn("load_no", F.lit(last_load + 1))
+    return numbered.withColumn("load_no", F.lit(load_no or last_load + 1))
 
 
-def append_facts(warehouse: Warehouse, facts: DataFrame | str) -> None:
+def append_facts(warehouse: Warehouse, facts: DataFrame | str, load_no: int | None = None) -> None:
     """Add a load to the fact table: any DataFrame or SQL query with ``cicid``, ``city``, ``code``.
 
     Nothing is deduplicated, so appending twice doubles the facts; ``check_warehouse`` finds that.
     """
     if isinstance(facts, str):
         facts = warehouse.spark.sql(facts)
-    warehouse.append(FACT, number_facts(facts, warehouse.read(FACT)))
+    warehouse.append(FACT, number_facts(facts, warehouse.read(FACT), load_no))
 
 
 def announced_arrivals(feed: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def run_append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract's facts, then append those of the feed's new records."""
     inputs = Inputs(spark, data_dir)
     cities = port_cities(*ports_and_climate(inputs))
+    loads = (clean_arrivals(inputs.arrival_records), announced_arrivals(inputs.arrival_feed))
     with scratch_warehouse(spark) as warehouse:
-        append_facts(warehouse, match_arrivals(clean_arrivals(inputs.arrival_records), cities))
-        append_facts(warehouse, match_arrivals(announced_arrivals(inputs.arrival_feed), cities))
+        for load_no, arrivals in enumerate(loads, 1):
+            append_facts(warehouse, match_arrivals(arrivals, cities), load_no)
         return warehouse.read(FACT)

@@ -10,12 +10,13 @@ from landfall.plans.changes.readings import refresh_city_climate
 from landfall.plans.quality.quarantine import quarantine_arrivals
 from landfall.plans.staging.delivered_files import read_arrival_files
 from landfall.plans.staging.temperatures import city_climate
-from landfall.plans.star.facts import append_facts
+from landfall.plans.star.facts import append_facts, run_append_fact
 from landfall.plans.star.schema import FACT
 from landfall.sources.inputs import ARRIVAL_FIELDS, Inputs
 from landfall.sources.versions import VersionedDataset
+from tests import awkward
 from tests.comparison import assert_matches_definition, rows_of
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,13 @@ def test_the_feed_may_be_merged_in_parts_newest_first_and_twice(spark, inputs, t
     assert_matches_definition("upsert_immigration", merged, inputs.folder)
 
 
+def test_an_append_after_an_empty_load_is_still_the_second_load(spark, tmp_path):
+    folder = write_tables(tmp_path, **awkward.tables() | {"arrival_records": []})
+    facts = run_append_fact(spark, folder)
+    assert rows_of(facts.select("load_no").distinct()) == [(2,)]
+    assert_matches_definition("append_fact", facts, folder)
+
+
 def test_unchanged_facts_keep_their_keys(spark, warehouse):
     def facts(*rows):
         return frame(spark, "cicid bigint, city string, code string", rows)
