@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import settings
-from landfall.operators.skew import pieces_per_key
+from landfall.operators.skew import piece_of, pieces_per_key
 from landfall.sources.workspace import checkpointed
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -22,14 +22,12 @@ def _add_salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Cut the hot keys of ``rows`` into pieces, and copy their rows of ``other`` for each piece.
 
-    Returns both frames and the keys to join them on. The salt is not random: a task that is run
-    again must send its rows to the same places.
+    Returns both frames and the keys to join them on.
     """
     pieces = pieces_per_key(rows, on)
     if pieces is None:
         return rows, other, on
-    # The task's number parts even rows that are equal in every column.
-    spread = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    spread = rows.withColumn(salt, piece_of(rows, pieces))
     copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread, copied, [*on, salt]
 

@@ -50,6 +50,15 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*by_tier, F.lit(1))
 
 
+def piece_of(rows: DataFrame, pieces: Column) -> Column:
+    """The salt: which of its key's ``pieces`` a row belongs to, counted from 0.
+
+    It is not random, because a task that is run again must send its rows to the same places. The
+    task's number parts even rows that are equal in every column.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the rows of keys that need several pieces; ``None`` if there are none."""
     pieces = pieces_per_key(rows, keys)

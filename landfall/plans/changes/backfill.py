@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import records as fields
 from landfall.operators.aggregates import top_per_key
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import Lookup
 from landfall.operators.rows import select_once
 from landfall.sources.files import append_parquet, write_parquet
 from landfall.sources.inputs import Inputs
@@ -33,12 +33,11 @@ def add_batch(arrivals: DataFrame, path: str, batch: str) -> None:
     Files are only ever added, and only to the months concerned. Replaying a batch adds nothing.
     """
     stored = arrivals.sparkSession.read.schema(_SCHEMA).parquet(path)
-    # Asking the stored keys about the batch's, not the other way about, leaves them unshuffled.
-    offered = arrivals.select("cicid").distinct()
-    known = lookup_join(stored.select("cicid"), offered, ["cicid"], "left_semi").distinct()
-    firsts = top_per_key(arrivals, ["cicid"], ["sent_at", "delivery_id"], 1, "rank")
-    added = firsts.join(known, "cicid", "left_anti").withColumn("batch", F.lit(batch))
-    append_parquet(added.select(*stored.columns), path, partition_by="arrival_month")
+    offered = Lookup.of(top_per_key(arrivals, ["cicid"], ["sent_at", "delivery_id"], 1, "rank"))
+    # Looking the stored keys up in the batch, not the other way about, leaves them unshuffled.
+    known = offered.attach(stored.select("cicid"), ["cicid"], "left_semi").distinct()
+    added = offered.rows.join(known, "cicid", "left_anti").withColumn("batch", F.lit(batch))
+    append_parquet(added.select(stored.columns), path, partition_by="arrival_month")
 
 
 def backfill_arrival_months(feed: DataFrame, path: str) -> DataFrame:

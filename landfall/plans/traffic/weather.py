@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.records import arrival_date, is_air, port
 from landfall.functions.temperatures import to_degrees
 from landfall.operators.asof import monthly_timelines, value_as_of
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import Lookup, lookup_join
 from landfall.plans.changes.readings import merge_readings
 from landfall.plans.climate.series import monthly_means
 from landfall.plans.staging.labels import parse_port_codes
@@ -19,10 +19,11 @@ def arrival_weather(records: DataFrame, ports: DataFrame, readings: DataFrame) -
 
     Each port gets its city's whole series as one row, so the arrivals need a single lookup.
     """
-    places = ports.where("city IS NOT NULL").select("code", "city").distinct()
-    of_port_cities = readings.where(is_in_country()).join(places, "city", "left_semi")
+    places = Lookup.of(ports.where("city IS NOT NULL").select("code", "city").distinct())
+    of_port_cities = places.attach(readings.where(is_in_country()), ["city"], "left_semi")
     temperatures = monthly_means(of_port_cities, ["city"]).drop("variants")
-    series = places.join(monthly_timelines(temperatures, "city", "reading_month"), "city", "left")
+    timelines = monthly_timelines(temperatures, "city", "reading_month")
+    series = places.rows.join(timelines, "city", "left")
 
     arrivals = records.where(is_air()).select("row_no", port().alias("code"), arrival_date())
     return (

@@ -1,8 +1,11 @@
 """CSV, text and Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.operators.skew import piece_of, pieces_per_key
+
 # Quotes inside a field are doubled, and padding is data.
 _CSV_DIALECT = {
     "header": True,
@@ -45,19 +48,21 @@ def scan_text(
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet dataset at ``path`` and return its rows as stored."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
+    """Replace the Parquet dataset at ``path`` and return its rows as stored.
+
+    With ``partition_by``, a rare value gets a single file and a dominant one many tasks.
+    """
+    writer = rows.write
+    if partition_by:
+        pieces = pieces_per_key(rows, [partition_by])
+        salted = rows.withColumn("_salt", F.lit(0) if pieces is None else piece_of(rows, pieces))
+        balanced = salted.hint("rebalance", partition_by, "_salt").drop("_salt")
+        writer = balanced.write.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Add files to the Parquet dataset at ``path``, leaving the present ones untouched."""
-    _writer(rows, partition_by).parquet(path, mode="append")
-
-
-def _writer(rows: DataFrame, partition_by: str | None):
-    if partition_by is None:
-        return rows.write
-    # Rebalancing gives a rare value one file and splits a dominant one over many tasks.
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+def append_parquet(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Add a batch to a partitioned dataset in few, evenly sized files; no present file changes."""
+    balanced = rows.hint("rebalance", partition_by)
+    balanced.write.partitionBy(partition_by).parquet(path, mode="append")
