@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def hadoop(self):
         """Hadoop's ``FileSystem`` and ``Path`` objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

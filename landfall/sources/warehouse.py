@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -72,11 +73,18 @@ class Warehouse:
         return self.spark.table(self.name_of(table))
 
     def create(self, *tables: TableSpec) -> None:
-        """Register each table that the catalog lacks, with whatever is stored for it already."""
+        """Make the catalog show each table with what is stored for it now, or else empty.
+
+        The catalog may lag behind after a crash, or after a load by another application.
+        """
         for table in tables:
-            if not self.spark.catalog.tableExists(self.name_of(table)):
-                versions = self.versions(table)
-                self._register(table, versions.current() or versions.publish())
+            name, current = self.name_of(table), self.versions(table).current()
+            if not self.spark.catalog.tableExists(name):
+                self._register(table, current or self.versions(table).publish())
+            elif current and current.name != self._shown_version(table):
+                self._point_at(table, current)
+            else:
+                self.spark.catalog.refreshTable(name)
 
     def reset(self, *tables: TableSpec) -> None:
         """Drop each table, if it is there, and create it again: empty, with the declared types."""
@@ -87,14 +95,20 @@ class Warehouse:
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
         """Swap the table's content for ``rows``. If writing them fails, the old content stays."""
         self.create(table)
-        version = self.versions(table).publish(table.conform(rows))
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_literal(version.uri())}")
+        self._point_at(table, self.versions(table).publish(table.conform(rows)))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add ``rows`` to those that the table has."""
         self.create(table)
         table.conform(rows).write.insertInto(self.name_of(table))
 
+    def _shown_version(self, table: TableSpec) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)} AS JSON").first()
+        return Folder(self.spark, json.loads(details[0])["location"]).name
+
+    def _point_at(self, table: TableSpec, version: Folder) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_literal(version.uri())}")
+
     def _register(self, table: TableSpec, version: Folder) -> None:
         self.spark.sql(
             f"CREATE TABLE {self.name_of(table)} ({table.ddl}) "

@@ -99,6 +99,16 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     assert Warehouse(spark, "forgetful", str(tmp_path)).read(AIRPORTCODE).count() == 1
 
 
+def test_the_catalog_catches_up_with_writes_that_it_did_not_see(spark, warehouse):
+    warehouse.replace(AIRPORTCODE, ports(spark, "OLD"))
+    assert warehouse.read(AIRPORTCODE).count() == 1
+    version = warehouse.versions(AIRPORTCODE).publish(ports(spark, "AAA"))
+    warehouse.append(AIRPORTCODE, ports(spark, "BBB"))
+    assert warehouse.read(AIRPORTCODE).count() == 2
+    ports(spark, "CCC").write.parquet(version.path, mode="append")
+    assert rows_of(warehouse.read(AIRPORTCODE).select("code")) == [("AAA",), ("BBB",), ("CCC",)]
+
+
 def test_a_database_name_is_not_sql(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "x; DROP TABLE y")

@@ -12,6 +12,7 @@ from landfall.streaming.arrivals import CleanArrivals, CurrentArrivals
 from landfall.streaming.departures import MatchDepartures
 from landfall.streaming.job import read_inbox
 from landfall.streaming.quality import FeedQuality
+from landfall.streaming.replay import replay
 from landfall.streaming.sinks import RunningTable
 from landfall.streaming.star import CityClimate, FactAppend
 from tests.comparison import assert_matches_definition, rows_of
@@ -50,6 +51,13 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_di
     assert_matches_definition(name, restarted.read(), awkward_dir)
 
 
+def test_a_replay_takes_three_batches(spark, awkward_dir, tmp_path):
+    job = CleanArrivals(spark, str(tmp_path))
+    replay(job, Inputs(spark, awkward_dir))
+    assert job.messages.batches() == [0, 1, 2]
+    assert not any(job.messages.read([batch_id]).isEmpty() for batch_id in range(3))
+
+
 def test_the_table_is_current_after_each_batch_of_a_running_job(spark, tmp_path):
     job, inbox = CityClimate(spark, f"{tmp_path}/job"), tmp_path / "inbox"
     inbox.mkdir()
