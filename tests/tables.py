@@ -30,7 +30,7 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """:func:`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables) -> str:

@@ -260,6 +260,7 @@ def test_ports_get_the_site_in_their_own_region(spark):
         ("-7", "Bangor", "44.8N", "68.8W"),
         ("1", "Salem", "42.5N", "70.9W"),
         ("20", "Portland", "38.3S", "141.6E", "Australia"),
+        ("-9", "Ottawa", "45.4N", "75.7W", "Canada"),
     ]
     expected = {
         "PORTLAND, OR": ("name", 4.0),
@@ -271,9 +272,10 @@ def test_ports_get_the_site_in_their_own_region(spark):
         "CALAIS, ME": ("region", -7.0),
         "PORTLAND, AUSTRALIA": ("name", 20.0),
         "SYDNEY, AUSTRALIA": ("region", 20.0),
+        "BANGOR, CANADA": ("country", -9.0),
         "OPEN SEA": ("unlocated", None),
     }
-    labels = [(port_line(str(i), label),) for i, label in enumerate(expected)]
+    labels = [(port_line(f"{i:03d}", label),) for i, label in enumerate(expected)]
     readings = frame(spark, "temperature_readings", [reading("2000-02-01", *s) for s in sites])
     found = locate_ports(frame(spark, "port_labels", labels), readings).orderBy("code").collect()
     assert [(row.method, row.avg_temp) for row in found] == list(expected.values())
