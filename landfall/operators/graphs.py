@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from landfall.operators.aggregates import count_by
 from landfall.operators.joins import salted_join
 from landfall.operators.kernels import contract_links
-from landfall.sources.workspace import materialized
+from landfall.sources.workspace import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,19 +24,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one task.
     """
     links = edges.toDF("node", "parent").where("node <> parent").distinct()
-    set_aside = []
-    while True:
-        marked = materialized(_mark_leaves(materialized(_contract(links))))
-        set_aside.append(marked.where("is_leaf").drop("is_leaf"))
-        core = marked.where("NOT is_leaf").drop("is_leaf")
-        if core.isEmpty():
-            break
-        links = _small_star(_lift(core, _lowest_parents(core)))
-
-    labels = set_aside.pop()
-    for leaves in reversed(set_aside):
-        labels = materialized(labels.unionByName(_lift(leaves, labels)))
-    return labels.toDF("node", "component")
+    with Workspace(edges.sparkSession) as work:
+        passes = []
+        while True:
+            contracted = work.store(_contract(links))
+            passes.append(work.store(_mark_leaves(contracted)))
+            work.discard(contracted)
+            core = passes[-1].where("NOT is_leaf").drop("is_leaf")
+            if core.isEmpty():
+                break
+            links = _small_star(_lift(core, _lowest_parents(core)))
+
+        labels = passes.pop().drop("is_leaf")
+        for marked in reversed(passes):
+            inner, leaves = labels, marked.where("is_leaf").drop("is_leaf")
+            labels = work.store(inner.unionByName(_lift(leaves, inner)))
+            work.discard(inner, marked)
+        return work.result(labels.toDF("node", "component"))
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -80,20 +84,19 @@ def follow_links(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "final")
     linked = links.select(F.col("node").alias("final"), F.lit(True).alias("is_open"))
     walks = links.join(linked, "final", "left").withColumn("hops", F.lit(1).cast("bigint"))
-    walks = materialized(walks.fillna({"is_open": False}))
-
-    open_before, open_now = None, walks.where("is_open").count()
-    while open_now not in (0, open_before):
-        joined = walks.alias("a").join(walks.alias("b"), F.expr("a.final = b.node"), "left")
-        walks = materialized(
-            joined.selectExpr(
+    with Workspace(links.sparkSession) as work:
+        walks = work.store(walks.fillna({"is_open": False}))
+        open_before, open_now = None, walks.where("is_open").count()
+        while open_now not in (0, open_before):
+            joined = walks.alias("a").join(walks.alias("b"), F.expr("a.final = b.node"), "left")
+            doubled = joined.selectExpr(
                 "a.node",
                 "coalesce(b.final, a.final) AS final",
                 "a.hops + coalesce(b.hops, 0) AS hops",
                 "coalesce(b.is_open, false) AS is_open",
             )
-        )
-        open_before, open_now = open_now, walks.where("is_open").count()
-    return walks.selectExpr(
-        "node", "if(is_open, NULL, final) AS final", "if(is_open, NULL, hops) AS hops"
-    )
+            shorter, walks = walks, work.store(doubled)
+            work.discard(shorter)
+            open_before, open_now = open_now, walks.where("is_open").count()
+        ends = "if(is_open, NULL, final) AS final", "if(is_open, NULL, hops) AS hops"
+        return work.result(walks.selectExpr("node", *ends))

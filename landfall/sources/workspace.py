@@ -1,7 +1,9 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them along."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +13,10 @@ from landfall.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_freeing_lock = threading.Lock()
+_freeing_writers: Counter[SparkSession] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,6 +40,11 @@ def _new_folder(spark: SparkSession) -> Folder:
     return (Folder(spark, shared_folder(spark)) / f"landfall-{uuid.uuid4().hex}").create()
 
 
+def _remove(folder: Folder) -> None:
+    file_system, path = folder.hadoop()
+    file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as this application."""
     folder = _new_folder(spark)
@@ -49,8 +60,7 @@ def passing_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder.path
     finally:
-        file_system, path = folder.hadoop()
-        file_system.delete(path, True)
+        _remove(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -69,3 +79,63 @@ def materialized(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     path = f"{scratch or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
+
+    The last writer to leave takes the setting back. A session that sets it itself is left alone.
+    """
+    with _freeing_lock:
+        is_ours = spark in _freeing_writers or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _freeing_writers[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            _freeing_writers[spark] -= is_ours
+            if not _freeing_writers[spark]:
+                del _freeing_writers[spark]
+                if is_ours:
+                    spark.conf.unset(_FREE_SHUFFLES)
+
+
+class Workspace:
+    """The intermediate tables of a job of several steps, which last as long as a ``with`` block.
+
+    A step's shuffle files go as soon as its table is stored, so the job needs disk for its
+    largest step and not for the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> "Workspace":
+        self._folder = _new_folder(self.spark)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _remove(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, for use within the block."""
+        folder = self._folder / uuid.uuid4().hex
+        with _freeing_shuffles(self.spark):
+            stored = materialized(rows, folder.path)
+        self._tables.append((stored, folder))
+        return stored
+
+    def discard(self, *stored: DataFrame) -> None:
+        """Remove tables of this workspace early. Frames that it did not store are ignored."""
+        for table, folder in self._tables:
+            if any(table is frame for frame in stored):
+                _remove(folder)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, for use after the block."""
+        with _freeing_shuffles(self.spark):
+            return materialized(rows)
