@@ -1,4 +1,4 @@
-"""The two small array routines that run inside Python tasks.
+"""The small array routines that run inside Python tasks.
 
 They travel with the tasks that call them, so executors do not need this package installed.
 """
@@ -29,16 +29,20 @@ def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _contract(pa.Table.from_batches(chunk))
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of each ``a`` and ``b``. ``root`` names the smallest member of every set."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := root[root], root):
+            root[:] = jumped
+
+
 def _contract(links: pa.Table) -> pa.RecordBatch:
     nodes = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
     a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("node", "parent"))
     root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(jumped := root[root], root):
-            root = jumped
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+    merge_roots(root, a, b)
     members = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch([nodes.take(members), nodes.take(root[members])], ["node", "parent"])
 
