@@ -8,8 +8,6 @@
 =============  =========================================================
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,3 @@ def texts_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     doc_id, text = F.col(id_column).cast("bigint"), F.col(text_column).cast("string")
     return docs.select(doc_id.alias("doc_id"), text.alias("text"))
-
-
-def unused_name(taken: Sequence[str], name: str) -> str:
-    """``name``, with as many underscores before it as it takes to differ from all ``taken``."""
-    while name.lower() in map(str.lower, taken):
-        name = f"_{name}"
-    return name
