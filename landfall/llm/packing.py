@@ -51,7 +51,7 @@ def read_byte_level_ranks(path: str) -> dict[bytes, int]:
 class _ChunkEncoder:
     """Encodes many chunks in one call, parted by a marker that no chunk can hold."""
 
-    _MARKER = " <> <"
+    _MARKER = " < >"
 
     def __init__(self, ranks: dict[bytes, int]):
         self._marker_id = max(ranks.values()) + 1
