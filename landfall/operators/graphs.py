@@ -1,9 +1,12 @@
 """Graph algorithms as repeated joins. They run until they are done; no pass limit cuts them off."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from landfall import settings
 from landfall.operators.aggregates import count_by
 from landfall.operators.joins import salted_join
 from landfall.operators.kernels import contract_links
@@ -20,35 +23,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     they hold. A node that is left with a single link is set aside, since it will share its
     parent's label. The rest go through large-star and small-star (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014), so the graph shrinks to nothing in about
-    logarithmically many passes. Parents are joined with salt: a giant component never meets in
-    one task.
+    logarithmically many passes, of which the last takes what is left in a single chunk. Parents are
+    joined with salt: a giant component never meets in one task.
     """
-    links = edges.toDF("node", "parent").where("node <> parent").distinct()
+    chunk_size = settings.task_links(edges.sparkSession)
     with Workspace(edges.sparkSession) as work:
-        passes = []
-        while True:
-            contracted = work.store(_contract(links))
+        links, passes = work.store(edges.toDF("node", "parent").where("node <> parent")), []
+        while links.count() > chunk_size:
+            contracted = work.store(_contract(links, chunk_size).distinct())
             passes.append(work.store(_mark_leaves(contracted)))
-            work.discard(contracted)
+            work.discard(links, contracted)
             core = passes[-1].where("NOT is_leaf").drop("is_leaf")
-            if core.isEmpty():
-                break
-            links = _small_star(_lift(core, _lowest_parents(core)))
+            links = work.store(_small_star(_lift(core, _lowest_parents(core))))
 
-        labels = passes.pop().drop("is_leaf")
+        labels = _contract(links.coalesce(1), chunk_size)
         for marked in reversed(passes):
-            inner, leaves = labels, marked.where("is_leaf").drop("is_leaf")
-            labels = work.store(inner.unionByName(_lift(leaves, inner)))
-            work.discard(inner, marked)
+            inner, leaves = work.store(labels), marked.where("is_leaf").drop("is_leaf")
+            labels = inner.unionByName(_lift(leaves, inner))
         return work.result(labels.toDF("node", "component"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, chunk_size: int) -> DataFrame:
     """Merge what each task can see. Afterwards a node has at most one parent per chunk."""
     schema = StructType([StructField(field.name, field.dataType) for field in links.schema])
     # Sorted, so that a task that is run again cuts the same chunks and gives the same links.
     in_order = links.sortWithinPartitions("parent", "node")
-    return in_order.mapInArrow(contract_links, schema).distinct()
+    return in_order.mapInArrow(partial(contract_links, chunk_size=chunk_size), schema)
 
 
 def _mark_leaves(links: DataFrame) -> DataFrame:

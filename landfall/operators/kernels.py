@@ -13,16 +13,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most links that a task holds in memory at once.
-_LINKS_PER_CHUNK = 1_000_000
 
-
-def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract_links(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """Replace ``(node, parent)`` links by links to the smallest node reachable within a chunk."""
     chunk: list[pa.RecordBatch] = []
     for batch in batches:
         chunk.append(batch)
-        if sum(map(len, chunk)) >= _LINKS_PER_CHUNK:
+        if sum(map(len, chunk)) >= chunk_size:
             yield _contract(pa.Table.from_batches(chunk))
             chunk = []
     if chunk:
@@ -49,21 +46,23 @@ def _contract(links: pa.Table) -> pa.RecordBatch:
 
 def find_steps(
     batches: Iterator[pa.RecordBatch],
+    common: dict[int, float],
     min_witnesses: int,
     min_length: int,
     min_score: float,
     min_height: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Find the ``steps`` by which each row's ``series`` parts from the median of its ``witnesses``.
+    """Find the ``steps`` by which each row's ``series`` parts from its ``witnesses``.
 
     A series is an ordered list of ``(at, value)`` with integer times, and a step is ``(at,
-    height)``. The steps are null if too few values have ``min_witnesses`` to compare with.
+    height)``. ``common`` is the value that all series share, by time. The steps are null if that is
+    known for too few of a series' times.
     """
     step_list = pa.list_(pa.struct([("at", pa.int32()), ("height", pa.float64())]))
     for batch in batches:
         steps = []
         for series, witnesses in zip(batch["series"], batch["witnesses"]):
-            at, differences = _differences(series, witnesses, min_witnesses)
+            at, differences = _differences(series, witnesses, common, min_witnesses)
             if len(at) < 2 * min_length:
                 steps.append(None)
                 continue
@@ -74,20 +73,28 @@ def find_steps(
 
 
 def _differences(
-    series: pa.ListScalar, witnesses: pa.ListScalar, min_witnesses: int
+    series: pa.ListScalar, witnesses: pa.ListScalar, common: dict[int, float], min_witnesses: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The times at which enough witnesses have a value, and the series minus their median there."""
+    """The times that have a common value, and what that and the witnesses leave unexplained there.
+
+    The witnesses' median counts as far as it follows the series from one time to the next, which a
+    step hardly affects. So near witnesses count in full, and unrelated ones not at all.
+    """
     at, values = (column.to_numpy() for column in series.values.flatten())
+    shared = np.array([common.get(time, np.nan) for time in at.tolist()])
+    at, values, shared = (column[~np.isnan(shared)] for column in (at, values - shared, shared))
     aligned = np.full((len(at), len(witnesses)), np.inf)
     for column, witness in zip(aligned.T, witnesses):
         their_at, theirs = (field.to_numpy() for field in witness.values.flatten())
         _, here, there = np.intersect1d(at, their_at, assume_unique=True, return_indices=True)
-        column[here] = theirs[there]
+        column[here] = theirs[there] - shared[here]
     aligned.sort()
-    counts = np.isfinite(aligned).sum(axis=1)
+    counts, regional = np.isfinite(aligned).sum(axis=1), np.zeros(len(at))
     rows = np.flatnonzero(counts >= min_witnesses)
-    medians = (aligned[rows, (counts[rows] - 1) // 2] + aligned[rows, counts[rows] // 2]) / 2
-    return at[rows], values[rows] - medians
+    regional[rows] = (aligned[rows, (counts[rows] - 1) // 2] + aligned[rows, counts[rows] // 2]) / 2
+
+    left = values - np.linspace(0, 1, 11)[:, None] * regional
+    return at, left[np.abs(np.diff(left)).sum(axis=1).argmin()]
 
 
 def _steps(

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.landfall.broadcastBytes"
 HOT_KEY_ROWS = "spark.landfall.hotKeyRows"
-REWRITE_BYTES = "spark.landfall.rewriteBytes"
+TASK_LINKS = "spark.landfall.taskLinks"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -20,9 +20,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "5000"))
 
 
-def rewrite_bytes(spark: SparkSession) -> int:
-    """The largest size at which a stream writes its whole table anew after every batch."""
-    return int(spark.conf.get(REWRITE_BYTES, str(2**30)))
+def task_links(spark: SparkSession) -> int:
+    """The most links of a graph that a task holds in memory at once."""
+    return int(spark.conf.get(TASK_LINKS, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -43,7 +43,7 @@ def strained(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set(settings.HOT_KEY_ROWS, "10")
-    session.conf.set(settings.REWRITE_BYTES, "0")
+    session.conf.set(settings.TASK_LINKS, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.ansi.enabled", "false")
