@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.functions.text import ColumnOrName, contains_any
@@ -41,6 +43,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them starts no job."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def settled(report: DataFrame) -> DataFrame:
+    """Compute a report of a few rows now, and keep them as :func:`literal_rows`."""
+    return literal_rows(report.sparkSession, report.collect(), report.schema)
+
+
 def cast_integers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the named text columns into integers in place; unreadable text becomes null."""
     return rows.withColumns({name: read_integer(name) for name in columns})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.operators.skew import piece_of, pieces_per_key
+from landfall.sources.workspace import replacing
 
 # Quotes inside a field are doubled, and padding is data.
 _CSV_DIALECT = {
@@ -50,6 +51,7 @@ def scan_text(
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return its rows as stored.
 
+    If writing fails, the earlier dataset stays as it was; see :func:`replacing`.
     With ``partition_by``, a rare value gets a single file and a dominant one many tasks.
     """
     writer = rows.write
@@ -57,8 +59,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         pieces = pieces_per_key(rows, [partition_by])
         salted = rows.withColumn("_salt", F.lit(0) if pieces is None else piece_of(rows, pieces))
         balanced = salted.hint("rebalance", partition_by, "_salt").drop("_salt")
-        writer = balanced.write.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+        writer = balanced.write.partitionBy(partition_by)
+    with replacing(rows.sparkSession, path) as draft:
+        writer.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that this one lies in."""
+        return Folder(self.spark, self.uri().rpartition("/")[0])
+
     def hadoop(self):
         """Hadoop's ``FileSystem`` and ``Path`` objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -54,6 +60,20 @@ class Folder:
         file_system, path = (self / name).hadoop()
         file_system.create(path, True).close()
 
+    def write_note(self, name: str, text: str) -> None:
+        """Leave a small new text file here, which appears whole or not at all."""
+        draft = self / f"{name}.draft"
+        file_system, path = draft.hadoop()
+        with closing(file_system.create(path, True)) as file:
+            file.write(text.encode())
+        draft.move_to(self / name)
+
+    def read_note(self, name: str) -> str:
+        """The text that :meth:`write_note` left."""
+        file_system, path = (self / name).hadoop()
+        with closing(file_system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def create(self) -> Folder:
         """Make the folder and its parents, if they are absent."""
         file_system, path = self.hadoop()

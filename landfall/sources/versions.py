@@ -1,14 +1,37 @@
-"""A Parquet dataset that can be replaced without ever being unreadable."""
+"""Parquet datasets that can be replaced, whole or in parts, without ever being unreadable."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from landfall.operators.rows import no_rows
 from landfall.sources.folders import Folder
 
 COMPLETE = "_COMPLETE"
 
 
+def _numbers(root: Folder) -> list[int]:
+    return sorted(int(name[1:]) for name in root.names() if name[0] == "v" and name[1:].isdigit())
+
+
+def _version(root: Folder, number: int) -> Folder:
+    return root / f"v{number:06d}"
+
+
+def _next_version(root: Folder) -> Folder:
+    return _version(root, max(_numbers(root), default=0) + 1)
+
+
+def _newest_complete(root: Folder) -> Folder | None:
+    newest_first = (_version(root, number) for number in reversed(_numbers(root)))
+    return next((folder for folder in newest_first if (folder / COMPLETE).exists()), None)
+
+
 class VersionedDataset:
     """Numbered folders under one path, of which the newest complete one is the content.
 
@@ -21,17 +44,9 @@ class VersionedDataset:
         self.spark = spark
         self._root = Folder(spark, path)
 
-    def _numbers(self) -> list[int]:
-        names = self._root.names()
-        return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
-
-    def _version(self, number: int) -> Folder:
-        return self._root / f"v{number:06d}"
-
     def current(self) -> Folder | None:
         """The folder that holds the content, or ``None`` before the first complete write."""
-        newest_first = map(self._version, reversed(self._numbers()))
-        return next((folder for folder in newest_first if (folder / COMPLETE).exists()), None)
+        return _newest_complete(self._root)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -40,12 +55,13 @@ class VersionedDataset:
             raise FileNotFoundError(f"{self._root.path} has no complete version")
         return self.spark.read.parquet(current.path)
 
-    def publish(self, rows: DataFrame | None = None) -> Folder:
-        """Make ``rows``, or else an empty folder, the content."""
-        version = self._version(max(self._numbers(), default=0) + 1)
+    def publish(self, rows: DataFrame | None = None, marks: Iterable[str] = ()) -> Folder:
+        """Make ``rows``, or else an empty folder, the content, together with some marker files."""
+        version = _next_version(self._root)
         if rows is not None:
             rows.write.parquet(version.path)
-        version.mark(COMPLETE)
+        for mark in (*marks, COMPLETE):
+            version.mark(mark)
         return version
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -55,5 +71,66 @@ class VersionedDataset:
     def superseded(self) -> list[str]:
         """The paths of earlier versions, which can go once their last readers have finished."""
         current = self.current()
-        paths = [self._version(number).path for number in self._numbers()]
+        paths = [_version(self._root, number).path for number in _numbers(self._root)]
         return paths[: paths.index(current.path)] if current else []
+
+
+class PartedDataset:
+    """A dataset cut into parts, of which a change rewrites only those that it concerns.
+
+    ``part`` is a SQL expression that gives a row's part as an integer, out of some thousands at
+    most. A change writes its parts into a new numbered folder and publishes them together, by a
+    file that lists the current folder of every part. There must be only one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
+        self.spark = spark
+        self._root = Folder(spark, path)
+        self._schema = StructType.fromDDL(schema)
+        self._part = F.expr(part)
+        self._written_here: set[str] = set()
+
+    def _listing(self) -> dict:
+        current = _newest_complete(self._root)
+        return json.loads(current.read_note(COMPLETE)) if current else {"stamp": None, "parts": {}}
+
+    def stamp(self) -> int | None:
+        """The stamp that the last change was given."""
+        return self._listing()["stamp"]
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that these rows belong in."""
+        return set(rows.agg(F.collect_set(self._part)).first()[0])
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of the given parts, or of all."""
+        folders = self._listing()["parts"]
+        wanted = folders.keys() if parts is None else folders.keys() & map(str, parts)
+        if not wanted:
+            return no_rows(self.spark, self._schema)
+        paths = ((self._root / folders[part]).path for part in wanted)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def replace_parts(self, rows: DataFrame, stamp: int | None = None) -> None:
+        """Make ``rows`` the content of the parts that they belong in. Others keep their files."""
+        folders, version = self._listing()["parts"], _next_version(self._root)
+        parted = rows.select(*self._schema.names, self._part.alias("part"))
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(version.path)
+        names = (name for name in version.names() if name.startswith("part="))
+        new = {name.removeprefix("part="): f"{version.name}/{name}" for name in names}
+        version.write_note(COMPLETE, json.dumps({"stamp": stamp, "parts": folders | new}))
+        self._written_here.update(new.values())
+
+    def superseded(self) -> list[str]:
+        """The paths of the parts that have been replaced, which no new reader will open."""
+        versions = (_version(self._root, number) for number in _numbers(self._root))
+        stored = {f"{v.name}/{name}" for v in versions for name in v.names() if name[:5] == "part="}
+        replaced = stored - set(self._listing()["parts"].values())
+        return [(self._root / folder).path for folder in sorted(replaced)]
+
+    def remove_superseded(self) -> None:
+        """Delete the replaced parts that this object wrote. Those of earlier runs are left."""
+        for folder in self._written_here - set(self._listing()["parts"].values()):
+            file_system, path = (self._root / folder).hadoop()
+            file_system.delete(path, True)
+            self._written_here.remove(folder)

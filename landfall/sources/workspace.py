@@ -63,6 +63,24 @@ def passing_folder(spark: SparkSession) -> Iterator[str]:
         _remove(folder)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path beside ``path``, which takes its place if the ``with`` block ends well.
+
+    What was there is not deleted: it moves into a folder ``_replaced`` next to it.
+    """
+    target, unique = Folder(spark, path), uuid.uuid4().hex
+    draft = target.parent / f"_{target.name}-{unique}"
+    try:
+        yield draft.path
+    except BaseException:
+        _remove(draft)
+        raise
+    if target.exists():
+        target.move_to((target.parent / "_replaced").create() / f"{target.name}-{unique}")
+    draft.move_to(target)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as a reliable checkpoint. Suits modest results."""
     shared_folder(rows.sparkSession)

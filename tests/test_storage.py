@@ -9,7 +9,7 @@ from landfall.plans.star.schema import AIRPORTCODE
 from landfall.sources.files import scan_csv, write_csv, write_parquet
 from landfall.sources.versions import VersionedDataset
 from landfall.sources.warehouse import Warehouse
-from landfall.sources.workspace import scratch_folder, shared_folder
+from landfall.sources.workspace import Workspace, scratch_folder, shared_folder
 from tests.comparison import rows_of
 from tests.tables import frame
 
@@ -51,6 +51,27 @@ def test_replacing_a_partitioned_dataset_leaves_no_old_folder(spark, tmp_path):
     assert len(list(tmp_path.glob("by_month/month=*"))) == 2
 
 
+def test_a_failed_write_leaves_the_earlier_dataset_and_no_draft(spark, tmp_path):
+    stored = write_parquet(spark.range(2), f"{tmp_path}/rows")
+    with pytest.raises(Exception, match="disk on fire"):
+        write_parquet(failing(spark.range(9)), f"{tmp_path}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["rows"]
+    assert rows_of(write_parquet(stored.selectExpr("id + 5"), f"{tmp_path}/rows")) == [(5,), (6,)]
+
+
+def test_a_workspace_leaves_only_its_result(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with Workspace(spark) as work:
+        early, late = work.store(spark.range(1)), work.store(spark.range(2).repartition(2))
+        work.discard(early)
+        result = work.result(late)
+        assert (exists(early), exists(late)) == (False, True)
+    assert not exists(late) and rows_of(result) == [(0,), (1,)]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
     assert scratch_folder(spark) != scratch_folder(spark)
