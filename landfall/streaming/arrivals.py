@@ -11,6 +11,9 @@ from landfall.streaming.job import StreamJob, first_sightings
 from landfall.streaming.replay import replay
 from landfall.streaming.sinks import BatchFolders, RunningTable
 
+# Keys are issued in rising order, so a batch concerns few ranges. Distant ranges share a part.
+_KEYS_PER_RANGE, _PARTS = 2**24, 4093
+
 
 class CleanArrivals(StreamJob):
     """Appends each message about an air arrival exactly once, however late its copies come."""
@@ -57,6 +60,7 @@ class CurrentArrivals(StreamJob):
             f"{folder}/records",
             "cicid bigint, sent_at timestamp_ntz, delivery_id bigint, withdrawn boolean,"
             " i94port string, visatype string, departure_date date, messages bigint",
+            f"pmod(cicid div {_KEYS_PER_RANGE}, {_PARTS})",
             self._latest,
         )
 

@@ -1,16 +1,16 @@
 """Pair arrivals with the messages that report their departure."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall import settings
 from landfall.functions import records as fields
 from landfall.operators.joins import doubly_salted_join
-from landfall.operators.rows import select_once, union_all
+from landfall.operators.rows import no_rows, select_once
+from landfall.sources.folders import Folder
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import scratch_folder
+from landfall.sources.workspace import Workspace, scratch_folder
 from landfall.streaming.job import StreamJob, first_sightings
 from landfall.streaming.replay import replay
 from landfall.streaming.sinks import BatchFolders
@@ -21,30 +21,30 @@ REPORT_DAYS = 30
 # What one integer key takes in a broadcast hash table, at most.
 _BYTES_PER_KEY = 64
 
+_EVENTS = (
+    "delivery_id bigint, sent_at timestamp_ntz, cicid bigint, departure_date date,"
+    " period int, batch bigint"
+)
+
 
-def _new_pairs(events: DataFrame) -> DataFrame:
-    """The matches among ``events`` in which the arrival or the report ``is_new``.
+def _pairs(arriving: DataFrame, reporting: DataFrame) -> DataFrame:
+    """The matches of the arrivals among the first events with the reports among the second.
 
     Events meet by key and by period of sending, an arrival in its own period and the next, so a
     key with a long history is not paired with all of it.
     """
-    period = f"floor(unix_date(date(sent_at)) / {REPORT_DAYS})"
-    reports = events.where("departure_date IS NOT NULL").selectExpr("*", f"{period} AS period")
-    arrivals = events.where("departure_date IS NULL").selectExpr(
+    reports = reporting.where("departure_date IS NOT NULL")
+    arrivals = arriving.where("departure_date IS NULL").selectExpr(
         "cicid",
-        f"explode(array({period}, {period} + 1)) AS period",
-        "struct(delivery_id, sent_at, is_new) AS arrival",
+        "explode(array(period, period + 1)) AS period",
+        "delivery_id AS arrival_id",
+        "sent_at AS announced_at",
     )
-    deadline = f"arrival.sent_at + INTERVAL {24 * REPORT_DAYS} HOURS"
+    deadline = f"announced_at + INTERVAL {24 * REPORT_DAYS} HOURS"
     return (
         doubly_salted_join(reports, arrivals, ["cicid", "period"])
-        .where(f"(is_new OR arrival.is_new) AND sent_at BETWEEN arrival.sent_at AND {deadline}")
-        .selectExpr(
-            "arrival.delivery_id AS arrival_id",
-            "delivery_id AS report_id",
-            "cicid",
-            "departure_date",
-        )
+        .where(f"sent_at BETWEEN announced_at AND {deadline}")
+        .selectExpr("arrival_id", "delivery_id AS report_id", "cicid", "departure_date")
     )
 
 
@@ -52,7 +52,8 @@ class MatchDepartures(StreamJob):
     """Pairs each new arrival with every timely report of its departure, whichever comes first.
 
     Events are logged as Parquet instead of being held in a join's state, which could never be
-    trimmed. A batch reads back only the part of the log that is near enough in time to match it.
+    trimmed. The log has a folder per period of sending, and a batch opens only the periods next to
+    its own. Earlier events are compared with new ones only, never with each other again.
     """
 
     source = "arrival_feed"
@@ -60,11 +61,7 @@ class MatchDepartures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = BatchFolders(
-            spark,
-            f"{folder}/events",
-            "delivery_id bigint, sent_at timestamp_ntz, cicid bigint, departure_date date",
-        )
+        self._log = Folder(spark, f"{folder}/events")
         self.pairs = BatchFolders(
             spark,
             f"{folder}/pairs",
@@ -84,28 +81,36 @@ class MatchDepartures(StreamJob):
         wanted = events.where("cicid IS NOT NULL AND (is_arrival OR departure_date IS NOT NULL)")
         return first_sightings(wanted.drop("is_arrival"))
 
+    def logged(self, periods: set[int] | None = None) -> DataFrame:
+        """The logged events of some periods, or of all."""
+        names = {name for name in self._log.names() if name.startswith("period=")}
+        if periods is not None:
+            names &= {f"period={period}" for period in periods}
+        if not names:
+            return no_rows(self.spark, StructType.fromDDL(_EVENTS))
+        reader = self.spark.read.schema(_EVENTS).option("basePath", self._log.path)
+        return reader.parquet(*((self._log / name).path for name in names))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(batch, batch_id)
-        new = self.events.read([batch_id])
-        extent = new.selectExpr("count(*)", "date(min(sent_at))", "date(max(sent_at))")
-        size, first_day, last_day = extent.first()
-        if size == 0:
-            return
-        reach = timedelta(days=REPORT_DAYS + 1)
-        start = F.lit(first_day).cast("timestamp_ntz") - reach
-        end = F.lit(last_day).cast("timestamp_ntz") + reach
-        earlier = self.events.read(i for i in self.events.batches() if i < batch_id)
-        near = earlier.where(F.col("sent_at").between(start, end))
-        if size * _BYTES_PER_KEY <= settings.broadcast_bytes(self.spark):
-            # A small batch spares the log its shuffle by naming the keys that it can match.
-            near = near.join(F.broadcast(new.select("cicid")), "cicid", "left_semi")
-        events = union_all([new.withColumn("is_new", F.lit(True)), near])
-        self.pairs.write(_new_pairs(events), batch_id)
+        period = F.expr(f"int(floor(unix_date(date(sent_at)) / {REPORT_DAYS}))")
+        with Workspace(self.spark) as work:
+            new = work.store(batch.withColumns({"period": period, "batch": F.lit(batch_id)}))
+            size, periods = new.agg(F.count("*"), F.collect_set("period")).first()
+            # A replayed batch overwrites its own folders, and no others.
+            writer = new.drop("copies").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._log.path, mode="overwrite", partitionBy=["period", "batch"])
+
+            near = self.logged({period + step for period in periods for step in (-1, 0, 1)})
+            if size * _BYTES_PER_KEY <= settings.broadcast_bytes(self.spark):
+                # A small batch spares the log its shuffle by naming the keys that it can match.
+                near = near.join(F.broadcast(new.select("cicid")), "cicid", "left_semi")
+            earlier = near.where(F.col("batch") < batch_id)
+            self.pairs.write(_pairs(new, near).union(_pairs(earlier, new)), batch_id)
 
     def read(self) -> DataFrame:
         """The pairs, and a row without a report for each arrival that has none so far."""
-        pairs = self.pairs.read()
-        arrivals = self.events.read().where("departure_date IS NULL")
+        pairs, last = self.pairs.read(), max(self.pairs.batches(), default=-1)
+        arrivals = self.logged().where(f"departure_date IS NULL AND batch <= {last}")
         waiting = arrivals.selectExpr("delivery_id AS arrival_id", "cicid").join(
             pairs.select("arrival_id").distinct(), "arrival_id", "left_anti"
         )

@@ -31,6 +31,7 @@ class PortDailyCounts(StreamJob):
             f"{folder}/counts",
             "i94port string, arrival_date date, arrivals bigint, late_arrivals bigint,"
             " last_sent_at timestamp_ntz",
+            "unix_date(arrival_date) div 30",
             self._per_port_and_day,
         )
 
@@ -103,6 +104,7 @@ class PortSessions(StreamJob):
             f"{folder}/sessions",
             "i94port string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz,"
             " messages bigint",
+            "pmod(hash(i94port), 16)",
             merge_sessions,
         )
 

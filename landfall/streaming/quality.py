@@ -23,7 +23,11 @@ class FeedQuality(StreamJob):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.report = RunningTable(
-            spark, f"{folder}/report", f"sent_date date, {counts}, passed boolean", self._per_day
+            spark,
+            f"{folder}/report",
+            f"sent_date date, {counts}, passed boolean",
+            "year(sent_date)",
+            self._per_day,
         )
 
     @staticmethod

@@ -5,14 +5,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall import settings
 from landfall.operators.rows import no_rows
 from landfall.sources.folders import Folder
-
-# A snapshot is rewritten once it is no more than this many times the size of its additions, or
-# once readers have this many of them to open.
-_REWRITE_FACTOR = 4
-_MOST_ADDITIONS = 100
+from landfall.sources.versions import PartedDataset
+from landfall.sources.workspace import Workspace
 
 
 def drain(rows: DataFrame) -> None:
@@ -52,20 +48,13 @@ class BatchFolders:
         """Where a batch lies."""
         return (self._root / f"batch={batch_id}").path
 
-    def size(self, batch_ids: Iterable[int]) -> int:
-        """The bytes that these batches take."""
-        return sum(Folder(self._spark, self.path_of(i)).size() for i in batch_ids)
-
-
-class RunningTable:
-    """A stored summary that every batch adds to.
 
-    ``combine`` reduces rows to fewer of the same columns, and must give the same result however
-    its input was split and combined before, as sums and maxima do.
+class RunningTable(PartedDataset):
+    """A stored summary that is current after every batch, at the cost of the parts it touches.
 
-    While the table is small, each batch writes all of it anew as a snapshot. A large table
-    would pay its full size for every small batch. So there a batch stores only its own combined
-    rows, which readers add to the snapshot until there are enough to be worth folding in.
+    ``combine`` reduces rows to fewer of the same columns. It must never merge rows of different
+    parts, and must give the same result however its input was split and combined before, as sums
+    and maxima do.
     """
 
     def __init__(
@@ -73,42 +62,22 @@ class RunningTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        part: str,
         combine: Callable[[DataFrame], DataFrame],
     ):
-        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
-        self._additions = BatchFolders(spark, f"{path}/additions", schema)
+        super().__init__(spark, path, schema, part)
         self._combine = combine
-        self._rewrite_bytes = settings.rewrite_bytes(spark)
-
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """The id of the newest snapshot, if there is one, and those of the additions since."""
-        newest = self._snapshots.batches()[-1:]
-        return newest, [i for i in self._additions.batches() if i > max(newest, default=-1)]
-
-    def _rows(self, snapshot: list[int], additions: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._additions.read(additions))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch's rows, unless that batch is in already."""
-        snapshot, additions = self._parts()
-        if batch_id <= max(snapshot + additions, default=-1):
+        """Take in a batch's rows, unless that batch is in already.
+
+        The parts that the batch before replaced are removed, so readers get one batch of grace.
+        """
+        if (last := self.stamp()) is not None and batch_id <= last:
             drain(rows)
             return
-        affordable = max(self._rewrite_bytes, _REWRITE_FACTOR * self._additions.size(additions))
-        if self._snapshots.size(snapshot) <= affordable or len(additions) >= _MOST_ADDITIONS:
-            whole = self._combine(self._rows(snapshot, additions).unionByName(rows))
-            self._snapshots.write(whole, batch_id)
-        else:
-            self._additions.write(self._combine(rows), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        snapshot, additions = self._parts()
-        stored = self._rows(snapshot, additions)
-        return self._combine(stored) if additions else stored
-
-    def superseded(self) -> list[str]:
-        """The paths that the newest snapshot has made needless, for a retention job to remove."""
-        *older, newest = self._snapshots.batches() or [-1]
-        folded = (i for i in self._additions.batches() if i < newest)
-        return [*map(self._snapshots.path_of, older), *map(self._additions.path_of, folded)]
+        self.remove_superseded()
+        with Workspace(rows.sparkSession) as work:
+            new = work.store(rows)
+            concerned = self.read(self.parts_of(new))
+            self.replace_parts(self._combine(concerned.unionByName(new)), stamp=batch_id)

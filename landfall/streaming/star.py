@@ -65,6 +65,7 @@ class CityClimate(StreamJob):
             f"{folder}/temperature",
             "city string, readings bigint, min_temp double, avg_temp double, max_temp double,"
             " total_hundredths bigint",
+            "pmod(hash(city), 8)",
             self._per_city,
         )
 

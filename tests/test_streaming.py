@@ -1,6 +1,6 @@
 """Streaming jobs survive crashes, and are right after every batch."""
 
-from pathlib import Path
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,16 +77,45 @@ def test_the_table_is_current_after_each_batch_of_a_running_job(spark, tmp_path)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_large_running_table_folds_its_additions_and_ignores_replays(strained, tmp_path):
-    def total(rows):
-        return rows.agg(F.sum("id").alias("id"))
+def test_a_running_table_rewrites_only_the_parts_that_a_batch_touches(spark, tmp_path):
+    def open_table():
+        def total(rows):
+            return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = RunningTable(strained, str(tmp_path), "id bigint", total)
+        return RunningTable(spark, str(tmp_path), "key int, n bigint", "key div 10", total)
+
+    def add(batch_id, *keys):
+        table.add(frame(spark, "key int, n bigint", [(key, 1) for key in keys]), batch_id)
+        return rows_of(spark.read.parquet(*table.read().inputFiles()))
+
+    def stored_parts():
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/part=*"))
+
+    table = open_table()
     assert table.read().isEmpty() and table.superseded() == []
-    for batch_id, expected in [(0, 1), (0, 1), (1, 2), (1, 2), (2, 3), (3, 4)]:
-        table.add(strained.range(2), batch_id)
-        assert rows_of(table.read()) == [(expected,)]
-    assert {str(Path(path).relative_to(tmp_path)) for path in table.superseded()} == {
-        "snapshots/batch=0",
-        "additions/batch=1",
-    }
+    assert add(0, 1, 1, 11) == add(0, 1, 1, 11) == [(1, 2), (11, 1)]
+    untouched = table.read([1]).inputFiles()
+    assert add(1, 1, 2) == add(2) == [(1, 3), (2, 1), (11, 1)]
+    assert table.read([1]).inputFiles() == untouched
+    assert stored_parts() == ["v000001/part=1", "v000002/part=0"]
+
+    # After a restart, the parts of the earlier run are listed but left alone.
+    table = open_table()
+    assert add(3, 11) == [(1, 3), (2, 1), (11, 2)]
+    table.remove_superseded()
+    assert table.superseded() == [f"{tmp_path}/v000001/part=1"]
+
+
+def test_a_batch_opens_only_the_periods_of_the_log_that_it_can_match(spark, tmp_path):
+    job, left_on = MatchDepartures(spark, str(tmp_path)), date(2016, 6, 9)
+    schema = "delivery_id bigint, sent_at timestamp_ntz, cicid bigint, departure_date date"
+
+    def store(batch_id, *events):
+        rows = [(id_, datetime(2016, *sent), 7, departure) for id_, sent, departure in events]
+        job.store(frame(spark, schema, rows), batch_id)
+        return rows_of(job.pairs.read([batch_id]).select("arrival_id", "report_id"))
+
+    assert store(0, (1, (1, 1), None), (2, (6, 1), None), (3, (6, 2), left_on)) == [(2, 3)]
+    # Deliberately corrupted, so that reading January again would fail.
+    min(tmp_path.glob("events/period=*/batch=0/*.parquet")).write_bytes(b"unreadable")
+    assert store(1, (4, (5, 3), None), (5, (7, 1), left_on)) == [(2, 5), (4, 3)]
