@@ -16,6 +16,9 @@ _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
+# As a broadcast hash table, so many words take some 50 MB.
+_FILTER_WORDS = 2**20
+
 
 def _add_salt(
     rows: DataFrame, other: DataFrame, on: list[str], salt: str
@@ -54,7 +57,7 @@ def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to join against that has been computed once and measured."""
+    """A code list or summary to join against, which has been computed once and measured."""
 
     rows: DataFrame
     fits_broadcast: bool
@@ -78,6 +81,39 @@ class Lookup:
         return salted_join(rows, self.rows, on, how)
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of keys, for sparing a shuffle to the many rows that have none of them.
+
+    It has at most ``_FILTER_WORDS`` rows however many keys it holds, so it can always be broadcast.
+    Beyond some ten million keys it lets more and more rows through, which costs only time.
+    """
+
+    words: DataFrame
+    on: Sequence[str]
+
+    @classmethod
+    def of(cls, keys: DataFrame, on: Sequence[str]) -> "KeyFilter":
+        """The filter of the ``on`` columns of ``keys``. Rows to test need the same types there."""
+        word, bits = _filter_bits(on)
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return cls(checkpointed(words), on)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely do not."""
+        word, bits = _filter_bits(self.on)
+        tested = rows.join(F.broadcast(self.words), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
+def _filter_bits(on: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word of the filter, and its three bits there."""
+    digest = f"xxhash64({', '.join(on)})"
+    bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (40, 46, 52))
+    return F.expr(f"pmod({digest}, {_FILTER_WORDS})"), F.expr(bits)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.records import is_air, is_withdrawal, port, record_key, visa_type
 from landfall.operators.aggregates import latest_per_key
-from landfall.operators.joins import Lookup
+from landfall.operators.joins import KeyFilter
 from landfall.operators.rows import select_once
 from landfall.sources.inputs import Inputs
 from landfall.sources.versions import VersionedDataset
@@ -31,18 +31,15 @@ def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The table after the feed: per key the version sent last, in whatever order they came.
 
     A key that is withdrawn, or corrected to another mode of travel, keeps a row that is not
-    ``is_live``. Without it, an older message in a later feed would bring the record back. After a
-    small feed, the stored rows that it does not mention pass through without a shuffle.
+    ``is_live``. Without it, an older message in a later feed would bring the record back. The
+    stored rows that the feed does not mention pass through without a shuffle.
     """
     is_live = (is_air() & ~is_withdrawal()).alias("is_live")
     messages = select_once(feed, record_key(), port(), visa_type(), is_live, *_SENDING_ORDER)
     messages = messages.where("cicid IS NOT NULL")
-    mentioned = Lookup.of(messages.select("cicid").distinct())
-    if not mentioned.fits_broadcast:
-        return latest_per_key(stored.unionByName(messages), ["cicid"], _SENDING_ORDER)
-    rivals = mentioned.attach(stored, ["cicid"], "left_semi").unionByName(messages)
-    untouched = mentioned.attach(stored, ["cicid"], "left_anti")
-    return untouched.unionByName(latest_per_key(rivals, ["cicid"], _SENDING_ORDER))
+    rivals, untouched = KeyFilter.of(messages, ["cicid"]).split(stored)
+    latest = latest_per_key(rivals.unionByName(messages), ["cicid"], _SENDING_ORDER)
+    return untouched.unionByName(latest)
 
 
 def live_arrivals(stored: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import together
 from landfall.operators.aggregates import latest_per_key
-from landfall.operators.joins import Lookup
+from landfall.operators.joins import KeyFilter, Lookup
+from landfall.operators.rows import union_all
 from landfall.plans.staging.temperatures import (
     CLIMATE_STATISTICS,
     city_climate,
     city_readings,
     climate_of,
 )
-from landfall.sources.inputs import READING_FIELDS, Inputs
-from landfall.sources.versions import VersionedDataset
+from landfall.sources.inputs import READING_FIELDS, SCHEMAS, Inputs
+from landfall.sources.versions import PartedDataset, VersionedDataset
 from landfall.sources.workspace import scratch_folder
 
 # The fields that say which reading a message is about.
@@ -28,21 +29,28 @@ def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
 def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:
     """The readings after the feed: a slot's last message replaces all its rows, even by a null."""
     revised = latest_per_key(feed, SLOT, ["sent_at", "delivery_id"])
-    revisions = Lookup.of(_keyed(revised.select(READING_FIELDS), *SLOT))
-    kept = revisions.attach(_keyed(readings, *SLOT), ["key"], "left_anti")
-    return kept.unionByName(revisions.rows).select(READING_FIELDS)
+    suspects, untouched = KeyFilter.of(feed, SLOT).split(readings)
+    kept = _keyed(suspects, *SLOT).join(_keyed(revised, *SLOT), "key", "left_anti")
+    return union_all(rows.select(READING_FIELDS) for rows in (untouched, kept, revised))
+
+
+def readings_by_year(spark: SparkSession, path: str) -> PartedDataset:
+    """The stored readings, parted by the first four digits in a row that their date has."""
+    year = "coalesce(try_cast(regexp_extract(dt, '[0-9]{4}', 0) AS int), 0)"
+    return PartedDataset(spark, path, SCHEMAS["temperature_readings"], year)
 
 
 def refresh_city_climate(
-    readings: VersionedDataset, climate: VersionedDataset, feed: DataFrame
+    readings: PartedDataset, climate: VersionedDataset, feed: DataFrame
 ) -> DataFrame:
     """Merge the feed into the stored readings and work out anew the cities that it concerns.
 
-    Returns the stored climate, each city marked ``new``, ``changed`` or ``same``. A run that
-    breaks off between the two tables is mended by running it again.
+    Only the years that the feed mentions are rewritten. Returns the stored climate, each city
+    marked ``new``, ``changed`` or ``same``. A run that breaks off is mended by running it again.
     """
     before = _keyed(climate.read(), "city")
-    merged = readings.replace(merge_readings(readings.read(), feed))
+    readings.replace_parts(merge_readings(readings.read(readings.parts_of(feed)), feed))
+    merged = readings.read()
 
     concerned = Lookup.of(_keyed(city_readings(feed), "city").select("key").distinct())
     their_readings = concerned.attach(_keyed(city_readings(merged), "city"), ["key"], "left_semi")
@@ -67,9 +75,11 @@ def run_refresh_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings and their February climates, then bring both up to date with the feed."""
     inputs, out = Inputs(spark, data_dir), scratch_folder(spark)
     history = inputs.temperature_readings
-    readings = VersionedDataset(spark, f"{out}/readings")
+    readings = readings_by_year(spark, f"{out}/readings")
     climate = VersionedDataset(spark, f"{out}/temperature")
     together(
-        spark, lambda: readings.replace(history), lambda: climate.replace(city_climate(history))
+        spark,
+        lambda: readings.replace_parts(history),
+        lambda: climate.replace(city_climate(history)),
     )
     return refresh_city_climate(readings, climate, inputs.temperature_feed)

@@ -1,20 +1,18 @@
 """Repeated keys, repeated rows, and crossings that were entered twice."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.concurrency import together
 from landfall.functions.records import admission_number, arrival_date, record_key
 from landfall.functions.text import or_blank, tidy_code
-from landfall.operators.aggregates import count_by, duplicate_keys
-from landfall.operators.joins import lookup_join
+from landfall.operators.aggregates import count_by
+from landfall.operators.joins import KeyFilter
 from landfall.operators.rows import one_row_each, select_once, union_all
 from landfall.sources.files import write_parquet
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import scratch_folder
+from landfall.sources.workspace import materialized, scratch_folder
 
 _CHECKED_SOURCES = (
     "arrival_records",
@@ -48,37 +46,20 @@ def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """Each row that occurs more than once, with its number of ``copies``; null equals null.
-
-    Wide rows are costly to shuffle and mostly unique. So their hashes are counted first, and only
-    the rows whose hash repeats are compared column by column.
-    """
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    suspects = duplicate_keys(hashed, ["_hash"]).select("_hash")
-    compared = lookup_join(hashed, suspects, ["_hash"], "left_semi")
-    return count_by(compared, *rows.columns, name="copies").where("copies > 1")
-
-
 def _duplicate_report(name: str, rows: DataFrame) -> DataFrame:
-    repeats = repeated_rows(rows).agg(
-        F.zeroifnull(F.expr("sum(copies - 1)")).alias("surplus_rows"),
-        F.max("copies").alias("most_copies"),
-    )
-    return repeats.withColumn("row_count", rows.agg(F.count("*")).scalar()).select(
-        F.lit(name).alias("table_name"),
-        "row_count",
-        F.expr("row_count - surplus_rows AS distinct_rows"),
-        "surplus_rows",
-        F.expr("coalesce(most_copies, least(row_count, 1)) AS most_copies"),
-        F.expr("surplus_rows = 0 AS passed"),
+    figures = count_by(rows, *rows.columns, name="copies").selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
+        "count(*) AS distinct_rows",
+        "row_count - distinct_rows AS surplus_rows",
+        "coalesce(max(copies), 0) AS most_copies",
+        "surplus_rows = 0 AS passed",
     )
+    return figures.select(F.lit(name).alias("table_name"), "*")
 
 
-def duplicate_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table, exactly how many rows repeat another in every column."""
-    reports = (partial(_duplicate_report, name, rows) for name, rows in tables.items())
-    return union_all(together(spark, *reports))
+def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table, how many rows repeat another in every column, from one scan of it."""
+    return union_all(_duplicate_report(name, rows) for name, rows in tables.items())
 
 
 def drop_double_entries(records: DataFrame) -> DataFrame:
@@ -86,25 +67,24 @@ def drop_double_entries(records: DataFrame) -> DataFrame:
 
     Records are the same crossing if they agree in admission number, day and port, however those
     are spelt; a record that lacks one of them stands alone. Only these three fields are shuffled
-    to find the doubles, and only the doubles are joined back.
+    to find the doubles, and only the records that may be one are shuffled to join them.
     """
     crossing = {
         "_admission": admission_number(),
         "_day": arrival_date(),
         "_port": tidy_code("i94port"),
     }
-    doubles = (
+    doubles = materialized(
         select_once(records, "row_no", *(value.alias(name) for name, value in crossing.items()))
         .where("_admission IS NOT NULL AND _day IS NOT NULL AND _port <> ''")
         .groupBy(*crossing)
         .agg(F.min("row_no").alias("_first"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
-    return (
-        lookup_join(records.withColumns(crossing), doubles, list(crossing), "left")
-        .where("_first IS NULL OR _first = row_no")
-        .select(*records.columns, F.coalesce("entries", F.lit(1)).alias("entries"))
-    )
+    suspects, singles = KeyFilter.of(doubles, list(crossing)).split(records.withColumns(crossing))
+    firsts = suspects.join(doubles, list(crossing), "left").where("nvl(_first, row_no) = row_no")
+    kept = union_all([singles, firsts])
+    return kept.select(*records.columns, F.coalesce("entries", F.lit(1)).alias("entries"))
 
 
 def run_duplicate_arrival_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +97,7 @@ def run_duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each raw source for whole rows that repeat. The extract's line index is ignored."""
     inputs = Inputs(spark, data_dir)
     tables = {name: inputs.table(name).drop("row_no") for name in _CHECKED_SOURCES}
-    return duplicate_row_counts(spark, tables)
+    return duplicate_row_counts(tables)
 
 
 def run_drop_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import together
-from landfall.functions.records import has_overlong_code, is_air, is_new_record, record_key
+from landfall.functions.records import (
+    has_overlong_code,
+    is_air,
+    is_new_record,
+    port,
+    record_key,
+    visa_type,
+)
 from landfall.functions.values import read_integer
 from landfall.operators import checks
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import KeyFilter, salted_join
 from landfall.operators.rows import select_once, union_all
-from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.sources.files import write_parquet
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import materialized, scratch_folder
+from landfall.sources.workspace import Workspace, scratch_folder
 
+_IDENTITY = ["origin_id", "_copy"]
 
-def _candidates(records: DataFrame, feed: DataFrame) -> DataFrame:
+
+def _candidates(records: DataFrame, feed: DataFrame, work: Workspace) -> DataFrame:
     """The extract and the feed's new records, with their ``origin`` and ``origin_id``.
 
-    Copies of a message are equal in every column, so each feed row gets a stored number.
+    Copies of a message are equal in every column, so each feed row gets a stored number, ``_copy``.
     """
-    extract = records.withColumnRenamed("row_no", "origin_id")
+    extract = records.withColumnRenamed("row_no", "origin_id").selectExpr("*", "-1L AS _copy")
     announced = feed.where(is_new_record()).withColumnRenamed("delivery_id", "origin_id")
-    announced = materialized(announced.withColumn("_copy", F.monotonically_increasing_id()))
+    announced = work.store(announced.withColumn("_copy", F.monotonically_increasing_id()))
     return union_all(
         rows.select(F.lit(origin).alias("origin"), "*")
         for origin, rows in (("extract", extract), ("feed", announced))
@@ -38,27 +46,34 @@ def _own_fault() -> Column:
     )
 
 
-def _with_reason(candidates: DataFrame) -> DataFrame:
-    """Add why each candidate is rejected; null if it is accepted.
+def _verdicts(candidates: DataFrame) -> DataFrame:
+    """Each candidate's identity and cleaned fields, and why it is rejected; null if it is not.
 
     Of the faultless holders of a key the first wins: extract before feed, then the lowest id.
     """
-    examined = candidates.withColumn("_key", record_key()).withColumn("reason", _own_fault())
+    examined = select_once(
+        candidates.withColumn("_key", record_key()),
+        *_IDENTITY,
+        "_key",
+        port(),
+        visa_type(),
+        is_air().alias("by_air"),
+        _own_fault().alias("reason"),
+    )
     contested = (
-        select_once(examined, "_key", "reason", "origin_id", "_copy")
-        .where("reason IS NULL")
+        examined.where("reason IS NULL")
         .groupBy("_key")
         .agg(
             F.count("*").alias("_holders"),
-            F.expr("min(origin_id) FILTER (WHERE _copy IS NULL) AS _first_row"),
-            F.expr("min_by(_copy, origin_id) FILTER (WHERE _copy IS NOT NULL) AS _first_copy"),
+            F.expr("min(origin_id) FILTER (WHERE _copy < 0) AS _first_row"),
+            F.expr("min_by(_copy, origin_id) FILTER (WHERE _copy >= 0) AS _first_copy"),
         )
         .where("_holders > 1")
     )
-    wins = "if(_copy IS NULL, origin_id = _first_row, _first_row IS NULL AND _copy = _first_copy)"
+    wins = "if(_copy < 0, origin_id = _first_row, _first_row IS NULL AND _copy = _first_copy)"
     reason = f"coalesce(reason, if(_holders > 1 AND NOT {wins}, 'repeated_key', NULL)) AS reason"
-    assessed = lookup_join(examined, contested, ["_key"], "left")
-    return assessed.selectExpr(*candidates.columns, reason).drop("_copy")
+    assessed = salted_join(examined, contested, ["_key"], "left")
+    return assessed.selectExpr(*_IDENTITY, "_key AS cicid", "i94port", "visatype", "by_air", reason)
 
 
 def quarantine_arrivals(
@@ -66,18 +81,24 @@ def quarantine_arrivals(
 ) -> DataFrame:
     """Write the accepted air arrivals, and the rejected rows whole with their ``reason``.
 
+    Every candidate is judged once, on a few columns, and only the rejected ones are fetched whole.
     Returns the quarantine as stored. Raises ``QualityError`` if a candidate is unaccounted for.
     """
-    candidates = _candidates(records, feed)
-    assessed = _with_reason(candidates)
-    accepted = assessed.where("reason IS NULL")
-    loaded, rejected = together(
-        records.sparkSession,
-        lambda: write_parquet(clean_arrivals(accepted), immigration_path),
-        lambda: write_parquet(assessed.where("reason IS NOT NULL"), quarantine_path),
-    )
-    accounted_for = [loaded, accepted.where(~is_air()), rejected]
-    checks.enforce(checks.check_rows_add_up(candidates, accounted_for, "immigration"))
+    with Workspace(records.sparkSession) as work:
+        candidates = _candidates(records, feed, work)
+        verdicts = work.store(_verdicts(candidates))
+        accepted = verdicts.where("reason IS NULL")
+        arrivals = accepted.where("by_air").select("cicid", "i94port", "visatype")
+        reasons = verdicts.where("reason IS NOT NULL").select(*_IDENTITY, "reason")
+        suspects, _ = KeyFilter.of(reasons, _IDENTITY).split(candidates)
+        whole = suspects.join(reasons, _IDENTITY).select(*candidates.columns, "reason")
+        loaded, rejected = together(
+            records.sparkSession,
+            lambda: write_parquet(arrivals, immigration_path),
+            lambda: write_parquet(whole.drop("_copy"), quarantine_path),
+        )
+        accounted_for = [loaded, accepted.where("NOT by_air"), rejected]
+        checks.enforce(checks.check_rows_add_up(candidates, accounted_for, "immigration"))
     return rejected
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions import records as fields
 from landfall.operators.aggregates import count_by
 from landfall.operators.graphs import connected_components
-from landfall.operators.joins import lookup_join, salted_join
+from landfall.operators.joins import salted_join
 from landfall.operators.rows import select_once
 from landfall.operators.sequences import OrderedWalk
 from landfall.operators.skew import find_hot_keys
@@ -76,19 +76,19 @@ def link_traveller_records(records: DataFrame) -> DataFrame:
         .where("records > 1 OR file IS NOT NULL")
     )
     bridges = handles.where("joins_files").select("handle", "file")
-    shared = lookup_join(entries.where("insnum IS NOT NULL"), bridges, ["handle"])
+    shared = entries.where("insnum IS NOT NULL").join(bridges, "handle")
     chains = connected_components(shared.select("insnum", "file")).toDF("file", "first_file")
 
-    members = lookup_join(handles, chains, ["file"], "left").withColumn(
-        "traveller", F.coalesce("first_file", "file", "handle")
-    )
+    filed = handles.withColumn("file", F.coalesce("file", "handle")).join(chains, "file", "left")
+    traveller = F.coalesce("first_file", "file").alias("traveller")
+    members = materialized(filed.select("handle", traveller, "first_row_no", "records"))
     travellers = members.groupBy("traveller").agg(
         F.min("first_row_no").alias("first_row_no"), F.sum("records").alias("records")
     )
     linked = salted_join(
         members.select("handle", "traveller"), travellers.where("records > 1"), ["traveller"]
     )
-    labelled = lookup_join(entries.drop("insnum"), linked.drop("traveller"), ["handle"], "left")
+    labelled = salted_join(entries.drop("insnum"), linked.drop("traveller"), ["handle"], "left")
     return labelled.selectExpr(
         "row_no",
         "coalesce(first_row_no, row_no) AS first_row_no",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.records import arrival_date, is_air, port
 from landfall.functions.temperatures import to_degrees
 from landfall.operators.asof import monthly_timelines, value_as_of
-from landfall.operators.joins import Lookup, lookup_join
+from landfall.operators.joins import KeyFilter, lookup_join
 from landfall.plans.changes.readings import merge_readings
 from landfall.plans.climate.series import monthly_means
 from landfall.plans.staging.labels import parse_port_codes
@@ -14,16 +14,23 @@ from landfall.plans.staging.temperatures import is_in_country
 from landfall.sources.inputs import Inputs
 
 
-def arrival_weather(records: DataFrame, ports: DataFrame, readings: DataFrame) -> DataFrame:
+def arrival_weather(
+    records: DataFrame, ports: DataFrame, readings: DataFrame, feed: DataFrame | None = None
+) -> DataFrame:
     """Give each air arrival its port city's temperature in that month, or the latest before.
 
-    Each port gets its city's whole series as one row, so the arrivals need a single lookup.
+    The ``feed``'s revisions are merged in after both are cut down to the port cities. Each port
+    gets its city's whole series as one row, so the arrivals need a single lookup.
     """
-    places = Lookup.of(ports.where("city IS NOT NULL").select("code", "city").distinct())
-    of_port_cities = places.attach(readings.where(is_in_country()), ["city"], "left_semi")
+    places = ports.where("city IS NOT NULL").select("code", "city").distinct()
+    cities = KeyFilter.of(places, ["city"])
+    of_port_cities, _ = cities.split(readings.where(is_in_country()))
+    if feed is not None:
+        revisions, _ = cities.split(feed.where(is_in_country()))
+        of_port_cities = merge_readings(of_port_cities, revisions)
     temperatures = monthly_means(of_port_cities, ["city"]).drop("variants")
     timelines = monthly_timelines(temperatures, "city", "reading_month")
-    series = places.rows.join(timelines, "city", "left")
+    series = places.join(timelines, "city", "left")
 
     arrivals = records.where(is_air()).select("row_no", port().alias("code"), arrival_date())
     return (
@@ -42,5 +49,5 @@ def arrival_weather(records: DataFrame, ports: DataFrame, readings: DataFrame) -
 def run_arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join arrivals to the temperature history, with the feed's revisions merged in."""
     inputs = Inputs(spark, data_dir)
-    readings = merge_readings(inputs.temperature_readings, inputs.temperature_feed)
-    return arrival_weather(inputs.arrival_records, parse_port_codes(inputs.port_labels), readings)
+    records, ports = inputs.arrival_records, parse_port_codes(inputs.port_labels)
+    return arrival_weather(records, ports, inputs.temperature_readings, inputs.temperature_feed)

@@ -11,7 +11,7 @@ from landfall.operators.aggregates import count_by, histogram_percentiles
 from landfall.operators.asof import monthly_timelines, value_as_of
 from landfall.operators.cubes import cube_counts
 from landfall.operators.graphs import connected_components, follow_links
-from landfall.operators.joins import Lookup, doubly_salted_join, salted_join
+from landfall.operators.joins import KeyFilter, Lookup, doubly_salted_join, salted_join
 from landfall.operators.keys import surrogate_key
 from landfall.operators.rows import select_once
 from landfall.operators.sampling import stratified_sample
@@ -19,6 +19,7 @@ from landfall.operators.sequences import OrderedWalk
 from landfall.operators.similar_names import similar_names
 from landfall.operators.skew import find_hot_keys
 from tests.comparison import rows_of
+from tests.plans import plan_of
 from tests.tables import frame
 
 
@@ -32,10 +33,6 @@ def skewed(strained):
     return frame(strained, "id bigint, key bigint, value bigint", rows)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_hot_keys_are_found_and_even_data_has_none(skewed):
     hot_rows = skewed.where(find_hot_keys(skewed, ["key"]))
     assert {row.key for row in hot_rows.collect()} == {0, None}
@@ -73,6 +70,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, strained):
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_a_key_filter_passes_every_row_with_a_key_and_few_others(strained, skewed):
+    keys = frame(strained, "key bigint", [(0,), (None,), (7,), (7,)])
+    suspects, others = KeyFilter.of(keys, ["key"]).split(skewed)
+    assert {row.key for row in suspects.collect()} - {7} == {0, None}
+    assert rows_of(suspects.union(others)) == rows_of(skewed)
+    assert others.where("key IN (0, 7) OR key IS NULL").isEmpty()
+
+
 def test_select_once_does_not_copy_an_expression_into_the_filter(spark):
     rows = select_once(spark.range(9), F.md5(F.col("id").cast("string")).alias("digest"))
     assert plan_of(rows.where("digest > 'a' AND digest < 'c'")).count("md5(") == 1
