@@ -4,16 +4,15 @@ A check returns a report: a DataFrame of ``table_name``, ``check_name``, ``obser
 ``passed``. Reports are lazy, so several run in one Spark action, and a failure hides no other.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.text import ColumnOrName
 from landfall.operators.aggregates import count_by, duplicate_keys
-from landfall.operators.rows import one_row_each, union_all
+from landfall.operators.rows import one_row_each, settled, union_all
 from landfall.sources.warehouse import TableSpec
-from landfall.sources.workspace import checkpointed
 
 
 class QualityError(ValueError):
@@ -26,14 +25,18 @@ class QualityError(ValueError):
 
 def describe(failed: Iterable[Row]) -> str:
     """Failed checks in words."""
+
+    def subject(row: Row) -> str:
+        return f"{row.table_name}.{row.column_name}" if "column_name" in row else row.table_name
+
     return "; ".join(
-        f"{row.table_name} failed {row.check_name} (observed {row.observed})" for row in failed
+        f"{subject(row)} failed {row.check_name} (observed {row.observed})" for row in failed
     )
 
 
 def run_checks(reports: Iterable[DataFrame]) -> DataFrame:
     """Evaluate reports now, in one action. The verdicts stand even if the tables change later."""
-    return checkpointed(union_all(reports))
+    return settled(union_all(reports))
 
 
 def failures(report: DataFrame) -> list[Row]:
@@ -48,6 +51,13 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def enforce_none_observed(table: str, observed: Mapping[str, int]) -> None:
+    """Raise :class:`QualityError` if any of these checks, by name, counted anything."""
+    failed = [Row(table_name=table, check_name=c, observed=n) for c, n in observed.items() if n]
+    if failed:
+        raise QualityError(failed)
+
+
 def _report(rows: DataFrame, table: str, check: str, observed: Column, verdict: str) -> DataFrame:
     return rows.agg(
         F.lit(table).alias("table_name"),
@@ -86,23 +96,45 @@ def check_rows_add_up(whole: DataFrame, parts: Sequence[DataFrame], table: str)
     return _report(union_all(ledger), table, "rows_add_up", balance, "observed = 0")
 
 
-def _count_violations(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """One row of counts from one scan and one shuffle, and the ``(check, column)`` rules in it."""
-    rules = {("not_null", name): F.isnull(name) for name in spec.not_null}
-    for name, limit in spec.max_lengths.items():
-        rules["max_length", name] = F.length(name) > limit
+def row_rules(rows: DataFrame, spec: TableSpec) -> dict[tuple[str, str], Column]:
+    """By ``(check, column)``, whether a row as it is offered breaks a rule that needs no other row.
+
+    ``type`` is broken by a value that cannot be read as the column's number, and by every row if
+    the column is absent.
+    """
+    typed, lacking = spec.typed(rows), spec.lacking_in(rows)
+    is_null = {name: F.lit(False) if name in lacking else F.isnull(name) for name in spec.columns}
+    mistypable = [name for name in typed if spec.columns[name] != "string" or name in lacking]
+    return (
+        {("type", name): ~is_null[name] & typed[name].isNull() for name in mistypable}
+        | {("not_null", name): is_null[name] for name in spec.not_null}
+        | {("max_length", name): F.length(typed[name]) > n for name, n in spec.max_lengths.items()}
+    )
+
+
+def count_violations(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """One row of counts from one scan and one shuffle, and the ``(check, column)`` rules in it.
+
+    Beside a count per rule it has ``row_count``, ``mistyped_rows``, and ``faulty_rows`` for those
+    that break any rule. A mistyped row holds no key.
+    """
+    rules = row_rules(rows, spec)
     counts = {f"{check}_{column}": broken for (check, column), broken in rules.items()}
-    any_broken = F.array_contains(F.array(F.lit(False), *rules.values()), True)
 
-    per_key = rows.groupBy(spec.key).agg(
+    def breaks_any(conditions: Iterable[Column]) -> Column:
+        return F.greatest(F.lit(False), F.lit(False), *conditions)
+
+    is_mistyped = breaks_any(broken for (check, _), broken in rules.items() if check == "type")
+    per_key = rows.groupBy(spec.typed(rows)[spec.key], is_mistyped.alias("is_mistyped")).agg(
         F.count("*").alias("holders"),
-        F.count_if(any_broken).alias("faulty"),
+        F.count_if(breaks_any(rules.values())).alias("faulty"),
         *(F.count_if(broken).alias(name) for name, broken in counts.items()),
     )
     totals = per_key.selectExpr(
         "coalesce(sum(holders), 0) AS row_count",
+        "coalesce(sum(if(is_mistyped, holders, 0)), 0) AS mistyped_rows",
         "coalesce(sum(if(holders > 1, holders, faulty)), 0) AS faulty_rows",
-        f"count_if(holders > 1) AS primary_key_{spec.key}",
+        f"count_if(holders > 1 AND NOT is_mistyped) AS primary_key_{spec.key}",
         *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
     )
     return totals, [*rules, ("primary_key", spec.key)]
@@ -111,9 +143,9 @@ def _count_violations(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list
 def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One report row per declared rule, with its ``column_name``.
 
-    ``not_null`` and ``max_length`` observe offending rows, ``primary_key`` repeated values.
+    ``primary_key`` observes repeated values; ``type``, ``not_null`` and ``max_length`` count rows.
     """
-    totals, rules = _count_violations(rows, spec)
+    totals, rules = count_violations(rows, spec)
     findings = one_row_each(
         {"column_name": column, "check_name": check, "observed": F.col(f"{check}_{column}")}
         for check, column in rules
@@ -127,7 +159,7 @@ def check_loadable(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Every holder of a repeated key counts as breaking one.
     """
-    totals, _ = _count_violations(rows, spec)
+    totals, _ = count_violations(rows, spec)
     row_count, faulty_rows = F.col("row_count"), F.col("faulty_rows")
     findings = one_row_each(
         [

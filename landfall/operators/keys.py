@@ -1,12 +1,16 @@
 """Gapless surrogate keys."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.sources.workspace import materialized
 
+# monotonically_increasing_id() has a row's task above these bits, and its place there in them.
+_PLACE_BITS = 33
+
 
 def surrogate_key(
     rows: DataFrame,
@@ -18,20 +22,32 @@ def surrogate_key(
 ) -> DataFrame:
     """Number the rows ``start``, ``start + step``, ... in a new first column.
 
-    Each task numbers its own rows, and a running sum over the tasks' row counts closes the gaps
-    between them. That sum and its broadcast have one row per task. The rows themselves are
-    shuffled only if ``order_by`` asks for an order. They are stored between the two steps, in
-    ``scratch`` if it is given, so a task that is run again cannot hand out other numbers.
+    The rows are shuffled only if ``order_by`` asks for an order. See :func:`number_rows`.
     """
-    ordered = rows
     if order_by:
         # The source task breaks ties, which lets a run of equal values span several ranges.
         tagged = rows.withColumn("_source", F.spark_partition_id())
-        ordered = tagged.orderBy(*order_by, "_source").drop("_source")
-    in_task = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialized(ordered.withColumns(in_task), scratch)
-    tasks = placed.groupBy("_task").agg(F.count("*").alias("n"), F.min("_place").alias("first"))
-    rows_before = F.sum("n").over(Window.orderBy("_task")) - F.col("n")
-    shifts = tasks.select("_task", (rows_before - F.col("first")).alias("_shift"))
-    key = start + step * (F.col("_place") + F.col("_shift"))
-    return placed.join(F.broadcast(shifts), "_task").select(key.alias(name), *rows.columns)
+        rows = tagged.orderBy(*order_by, "_source").drop("_source")
+    numbered, _ = number_rows(rows, name, scratch)
+    return numbered.withColumn(name, start + step * F.col(name))
+
+
+def number_rows(
+    rows: DataFrame, name: str, scratch: str | None = None, repeatable: bool = False
+) -> tuple[DataFrame, int]:
+    """The rows numbered from 0 in a new first column, and how many they are.
+
+    Each task numbers its own rows, and the tasks' row counts close the gaps between them. The rows
+    are stored between the two steps, in ``scratch`` if it is given, so a task that is run again
+    cannot hand out other numbers. That is spared if they are ``repeatable``: read from files that
+    do not change, and not shuffled since.
+    """
+    placed = rows.withColumn("_id", F.monotonically_increasing_id())
+    if not repeatable:
+        placed = materialized(placed, scratch)
+    task = F.shiftright("_id", _PLACE_BITS).cast("int")
+    counts = dict(placed.groupBy(task).count().collect())
+    tasks = range(max(counts, default=0) + 1)
+    *before, total = accumulate((counts.get(number, 0) for number in tasks), initial=0)
+    number = F.from_json(F.lit(str(before)), "array<bigint>")[task] + F.col("_id") % 2**_PLACE_BITS
+    return placed.select(number.alias(name), *rows.columns), total

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.concurrency import together
-from landfall.operators.joins import lookup_join
+from landfall.operators.rows import union_all
 from landfall.plans.changes.immigration import run_upsert_immigration
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.star.facts import (
@@ -17,7 +17,7 @@ from landfall.plans.star.facts import (
 from landfall.plans.star.schema import FACT
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
-from landfall.sources.workspace import materialized
+from landfall.sources.workspace import Workspace
 
 
 def distinct_facts(facts: DataFrame) -> DataFrame:
@@ -29,20 +29,22 @@ def merge_fact_changes(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Make the fact table hold exactly ``facts``, and return the deletes and inserts it took.
 
     The table must hold :func:`distinct_facts`. An unchanged fact keeps its ``factid``, and an
-    inserted one gets a key above all stored ones.
+    inserted one gets a key that no fact has ever had.
     """
     stored = warehouse.read(FACT)
     wanted = distinct_facts(facts).selectExpr("*", "true AS is_wanted")
-    differences = materialized(
-        stored.join(wanted, FACT_GRAIN, "full").where("factid IS NULL OR is_wanted IS NULL")
-    )
-    deletes = differences.where("is_wanted IS NULL").select(*stored.columns)
-    inserts = number_facts(differences.where("is_wanted"), stored)
-    kept = lookup_join(stored, deletes.select("factid"), ["factid"], "left_anti")
-    warehouse.replace(FACT, kept.unionByName(inserts))
-    return deletes.selectExpr("'delete' AS change_type", "factid", *FACT_GRAIN).unionByName(
-        inserts.selectExpr("'insert' AS change_type", "factid", *FACT_GRAIN)
-    )
+    with Workspace(warehouse.spark) as work:
+        compared = work.store(stored.join(wanted, FACT_GRAIN, "full"))
+        kept = compared.where("is_wanted AND factid IS NOT NULL").select(*stored.columns)
+        deletes = compared.where("is_wanted IS NULL")
+        new = compared.where("factid IS NULL")
+        inserts = work.store(number_facts(warehouse, new, repeatable=True))
+        warehouse.replace(FACT, kept.unionByName(inserts))
+        changes = (
+            rows.selectExpr(f"'{kind}' AS change_type", "factid", *FACT_GRAIN)
+            for kind, rows in (("delete", deletes), ("insert", inserts))
+        )
+        return work.result(union_all(changes))
 
 
 def run_merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:

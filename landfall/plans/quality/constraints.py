@@ -15,14 +15,17 @@ from landfall.sources.inputs import Inputs
 def check_table_constraints(
     records: DataFrame, readings: DataFrame, port_labels: DataFrame
 ) -> DataFrame:
-    """Count what would break each rule of each dimension if these raw rows were loaded."""
+    """Count what would break each rule of each dimension if these raw rows were loaded.
+
+    Cleaning gives every column its type, so those rules cannot fail and are left out.
+    """
     return union_all(
         [
             check_constraints(clean_arrivals(records), IMMIGRATION),
             check_constraints(city_climate(readings), TEMPERATURE),
             check_constraints(parse_port_codes(port_labels), AIRPORTCODE),
         ]
-    )
+    ).where("check_name <> 'type'")
 
 
 def run_check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

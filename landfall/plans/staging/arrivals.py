@@ -3,18 +3,21 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.records import is_air, port, record_key, visa_type
 from landfall.functions.text import or_blank
 from landfall.operators import checks
-from landfall.sources.files import write_parquet
+from landfall.operators.aggregates import count_by
 from landfall.sources.inputs import Inputs
 from landfall.sources.raw_files import export_raw_files
-from landfall.sources.workspace import materialized, scratch_folder
+from landfall.sources.workspace import replacing, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_COLUMNS = ["cicid", "i94port", "visatype"]
+
 
 def clean_arrivals(records: DataFrame) -> DataFrame:
     """The air arrivals as ``cicid``, ``i94port`` and ``visatype``. Repeats stay."""
@@ -34,24 +37,34 @@ def stage_arrivals(records: DataFrame, path: str) -> StagedArrivals:
 
     The key is checked as raw text and over all modes of travel, since a repeat anywhere means
     that the extract was put together wrongly. The cleaned rows are checked again, because two
-    spellings of a key fall together once they are typed. The raw records are parsed only once.
+    spellings of a key fall together once they are typed.
+
+    Sound records are parsed, shuffled and written once: keys and rows are counted in one aggregate,
+    both checks are observed while the rows go to a draft, and only then is that published.
     """
-    narrow = materialized(
-        records.select(
-            or_blank("cicid").alias("raw_cicid"),
-            is_air().alias("by_air"),
-            record_key(),
-            port(),
-            visa_type(),
-        )
+    spark, is_raw = records.sparkSession, F.isnotnull("raw_cicid")
+    narrow = records.select(
+        or_blank("cicid").alias("raw"), record_key(), port(), visa_type(), is_air().alias("by_air")
+    )
+    both = "stack(2, raw, NULL, NULL, NULL, NULL, cicid, i94port, visatype)"
+    entries = narrow.selectExpr("by_air", f"{both} AS (raw_cicid, {', '.join(_COLUMNS)})")
+    counted = count_by(entries.where(is_raw | F.col("by_air")), "raw_cicid", *_COLUMNS)
+
+    repeats, findings = F.col("n") > 1, Observation()
+    watched = counted.observe(
+        findings,
+        F.count_if(repeats & is_raw).alias("unique_raw_cicid"),
+        F.count_if(repeats & ~is_raw).alias("distinct_rows"),
     )
-    cleaned = narrow.where("by_air").drop("raw_cicid", "by_air")
-    unique_keys = checks.check_unique_key(narrow, "immigration", ["raw_cicid"], "unique_raw_cicid")
-    distinct_rows = checks.check_no_duplicate_rows(cleaned, "immigration")
-    if failed := checks.failures(unique_keys.unionByName(distinct_rows)):
-        log.warning("%s is left as it was: %s", path, checks.describe(failed))
-        return StagedArrivals(cleaned, failed)
-    return StagedArrivals(write_parquet(cleaned, path), [])
+    cleaned = watched.where(~is_raw).select(_COLUMNS)
+    try:
+        with replacing(spark, path) as draft:
+            cleaned.write.parquet(draft)
+            checks.enforce_none_observed("immigration", findings.get)
+    except checks.QualityError as error:
+        log.warning("%s is left as it was: %s", path, error)
+        return StagedArrivals(clean_arrivals(records), error.failures)
+    return StagedArrivals(spark.read.schema(cleaned.schema).parquet(path), [])
 
 
 def run_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

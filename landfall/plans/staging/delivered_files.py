@@ -12,7 +12,7 @@ from landfall.operators.joins import lookup_join
 from landfall.operators.rows import select_once, union_all
 from landfall.sources.files import write_parquet
 from landfall.sources.inputs import Inputs
-from landfall.sources.workspace import scratch_folder
+from landfall.sources.workspace import Workspace, scratch_folder
 
 _WANTED = ("cicid", "i94mode", "arrdate", "i94port", "visatype", "occup")
 
@@ -29,8 +29,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_arrival_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read each line by its own file's header; returns the records and the malformed lines.
+def parse_arrival_files(lines: DataFrame) -> DataFrame:
+    """Read each line by its own file's header, and give it the ``status`` 'ok' or 'malformed'.
 
     A line is malformed if its quoting or its header's is broken, or if they differ in their
     number of fields. Empty lines and repeats of the header are skipped. The layout travels to the
@@ -41,33 +41,36 @@ def parse_arrival_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = select_once(body, "*", split_fields("csv_line").alias("fields"))
     fits = F.expr("coalesce(array_size(fields) = width, false)")
 
-    values = (field_value(F.get("fields", f"{name}_at")).alias(name) for name in _WANTED)
-    records = split.where(fits).select("line_id", "file_name", *values)
-    typed = records.select(
+    values = (
+        F.when(fits, field_value(F.get("fields", f"{name}_at"))).alias(name) for name in _WANTED
+    )
+    status = F.when(fits, "ok").otherwise("malformed").alias("status")
+    return split.select("line_id", "file_name", status, "csv_line", *values).select(
         "line_id",
         "file_name",
-        F.lit("ok").alias("status"),
+        "status",
         record_key(),
         read_integer("i94mode").alias("i94mode"),
         arrival_date(),
         "i94port",
         "visatype",
         "occup",
+        "csv_line",
     )
-    malformed = split.where(~fits).selectExpr(
-        "line_id", "file_name", "'malformed' AS status", "csv_line"
-    )
-    return typed, malformed
 
 
 def read_arrival_files(lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
     """Store the sound lines as records and the others with their raw text; list them all."""
-    records, malformed = parse_arrival_files(lines)
-    stored = together(
-        lines.sparkSession,
-        lambda: write_parquet(records, records_path),
-        lambda: write_parquet(malformed, quarantine_path),
-    )
+    is_sound = F.col("status") == "ok"
+    parsed = parse_arrival_files(lines).withColumn("csv_line", F.when(~is_sound, F.col("csv_line")))
+    with Workspace(lines.sparkSession) as work:
+        parsed = work.store(parsed)
+        malformed = parsed.where(~is_sound).select("line_id", "file_name", "status", "csv_line")
+        stored = together(
+            lines.sparkSession,
+            lambda: write_parquet(parsed.where(is_sound).drop("csv_line"), records_path),
+            lambda: write_parquet(malformed, quarantine_path),
+        )
     return union_all(stored).drop("csv_line")
 
 

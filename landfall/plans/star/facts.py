@@ -7,13 +7,14 @@ from landfall.functions.records import is_air, is_new_record, port
 from landfall.functions.text import ColumnOrName
 from landfall.operators.aggregates import count_by
 from landfall.operators.joins import Lookup
-from landfall.operators.keys import surrogate_key
+from landfall.operators.keys import number_rows
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.staging.labels import parse_port_codes
 from landfall.plans.staging.temperatures import city_climate
 from landfall.plans.star.schema import AIRPORTCODE, FACT, TEMPERATURE
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
+from landfall.sources.workspace import passing_folder
 
 FACT_GRAIN = ["cicid", "city", "code"]
 
@@ -57,25 +58,55 @@ def count_facts(
     return air_arrivals_by_code(records, *keys).join(ports.join(climate, "city"), "code")
 
 
-def number_facts(facts: DataFrame, stored: DataFrame, load_no: int | None = None) -> DataFrame:
-    """Make one load of ``facts``, with keys that follow the ``stored`` ones.
+def number_facts(
+    warehouse: Warehouse,
+    facts: DataFrame,
+    load_no: int | None = None,
+    scratch: str | None = None,
+    repeatable: bool = False,
+) -> DataFrame:
+    """Make one load of ``facts``, with keys that follow all that the table has ever handed out.
 
-    Its number defaults to the one after the last load that left any rows.
+    The keys are marked as used before any row has them, so neither a crash nor a later delete can
+    bring one back. The load's number defaults to the one after the last. For ``scratch`` and
+    ``repeatable``, see :func:`number_rows`.
     """
-    highest = (F.zeroifnull(F.max(name)) for name in ("factid", "load_no"))
-    last_id, last_load = stored.agg(*highest).first()
-    numbered = surrogate_key(facts.select(FACT_GRAIN), "factid", start=last_id + 1)
-    return numbered.withColumn("load_no", F.lit(load_no or last_load + 1))
-
-
-def append_facts(warehouse: Warehouse, facts: DataFrame | str, load_no: int | None = None) -> None:
+    last_id, last_load = warehouse.counters(FACT) or _highest_stored(warehouse.read(FACT))
+    numbered, count = number_rows(facts.select(FACT_GRAIN), "factid", scratch, repeatable)
+    load_no = load_no or last_load + 1
+    warehouse.advance_counters(FACT, last_id + count, max(load_no, last_load))
+    key = F.col("factid") + last_id + 1
+    return numbered.withColumns({"factid": key, "load_no": F.lit(load_no)})
+
+
+def _highest_stored(stored: DataFrame) -> tuple[int, int]:
+    if not stored.inputFiles():
+        return 0, 0
+    return stored.agg(*(F.zeroifnull(F.max(name)) for name in ("factid", "load_no"))).first()
+
+
+def append_facts(
+    warehouse: Warehouse,
+    facts: DataFrame | str,
+    load_no: int | None = None,
+    repeatable: bool = False,
+) -> None:
     """Add a load to the fact table: any DataFrame or SQL query with ``cicid``, ``city``, ``code``.
 
-    Nothing is deduplicated, so appending twice doubles the facts; ``check_warehouse`` finds that.
+    Nothing is checked or deduplicated here. ``offer_facts`` holds a load to the table's rules
+    first, and ``check_warehouse`` finds one that was appended twice.
     """
     if isinstance(facts, str):
         facts = warehouse.spark.sql(facts)
-    warehouse.append(FACT, number_facts(facts, warehouse.read(FACT), load_no))
+    with passing_folder(warehouse.spark) as scratch:
+        warehouse.append(FACT, number_facts(warehouse, facts, load_no, scratch, repeatable))
+
+
+def append_arrivals(
+    warehouse: Warehouse, arrivals: DataFrame, cities: Lookup, load_no: int | None = None
+) -> None:
+    """Append the facts of arrivals that come from stored files without a shuffle, in one write."""
+    append_facts(warehouse, match_arrivals(arrivals, cities), load_no, cities.fits_broadcast)
 
 
 def announced_arrivals(feed: DataFrame) -> DataFrame:
@@ -88,16 +119,20 @@ def run_build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     cities = port_cities(*ports_and_climate(inputs))
     with scratch_warehouse(spark) as warehouse:
-        append_facts(warehouse, match_arrivals(clean_arrivals(inputs.arrival_records), cities))
+        append_arrivals(warehouse, clean_arrivals(inputs.arrival_records), cities)
         return warehouse.read(FACT).drop("load_no")
 
 
-def run_append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extract's facts, then append those of the feed's new records."""
-    inputs = Inputs(spark, data_dir)
+def load_extract_and_feed(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Append the extract's facts as load 1, and those of the feed's new records as load 2."""
     cities = port_cities(*ports_and_climate(inputs))
     loads = (clean_arrivals(inputs.arrival_records), announced_arrivals(inputs.arrival_feed))
+    for load_no, arrivals in enumerate(loads, 1):
+        append_arrivals(warehouse, arrivals, cities, load_no)
+
+
+def run_append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract's facts, then append those of the feed's new records."""
     with scratch_warehouse(spark) as warehouse:
-        for load_no, arrivals in enumerate(loads, 1):
-            append_facts(warehouse, match_arrivals(arrivals, cities), load_no)
+        load_extract_and_feed(warehouse, Inputs(spark, data_dir))
         return warehouse.read(FACT)

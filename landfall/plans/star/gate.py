@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators import checks
 from landfall.plans.staging.datasets import cleaned_datasets
 from landfall.plans.star.dimensions import replace_tables
-from landfall.plans.star.facts import (
-    announced_arrivals,
-    append_facts,
-    match_arrivals,
-    stored_port_cities,
-)
+from landfall.plans.star.facts import announced_arrivals, append_arrivals, stored_port_cities
 from landfall.plans.star.schema import DIMENSIONS, FACT, IMMIGRATION, TABLES
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import TableSpec, Warehouse, scratch_warehouse
@@ -57,9 +52,9 @@ def _after_each_load(inputs: Inputs, gate: Callable[[Warehouse], DataFrame]) ->
     with scratch_warehouse(inputs.spark) as warehouse:
         replace_tables(warehouse, contents)
         cities = stored_port_cities(warehouse)
-        append_facts(warehouse, match_arrivals(warehouse.read(IMMIGRATION), cities))
+        append_arrivals(warehouse, warehouse.read(IMMIGRATION), cities)
         refreshed = gate(warehouse).selectExpr("'refreshed' AS stage", "*")
-        append_facts(warehouse, match_arrivals(announced_arrivals(inputs.arrival_feed), cities))
+        append_arrivals(warehouse, announced_arrivals(inputs.arrival_feed), cities)
         return refreshed.unionByName(gate(warehouse).selectExpr("'appended' AS stage", "*"))
 
 

@@ -7,7 +7,7 @@ from landfall.operators.joins import lookup_join
 from landfall.plans.staging.datasets import stage_tables
 from landfall.plans.staging.temperatures import CLIMATE_STATISTICS
 from landfall.plans.star.dimensions import read_staged, replace_tables, validate
-from landfall.plans.star.facts import FACT_GRAIN, append_facts, match_arrivals, stored_port_cities
+from landfall.plans.star.facts import FACT_GRAIN, append_arrivals, stored_port_cities
 from landfall.plans.star.gate import check_warehouse
 from landfall.plans.star.schema import AIRPORTCODE, FACT, IMMIGRATION, TABLES, TEMPERATURE
 from landfall.sources.inputs import Inputs
@@ -17,8 +17,7 @@ from landfall.sources.workspace import scratch_folder
 
 def load_facts(warehouse: Warehouse) -> None:
     """Append the facts that the stored dimensions give."""
-    cities = stored_port_cities(warehouse)
-    append_facts(warehouse, match_arrivals(warehouse.read(IMMIGRATION), cities))
+    append_arrivals(warehouse, warehouse.read(IMMIGRATION), stored_port_cities(warehouse))
 
 
 def refresh_star(warehouse: Warehouse, staged_dir: str, enforce: bool = False) -> DataFrame:

@@ -1,17 +1,20 @@
 """The load checks, each on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.functions.records import is_air
 from landfall.functions.text import or_blank
 from landfall.operators import checks
 from landfall.operators.aggregates import duplicate_keys
+from landfall.operators.keys import surrogate_key
 from landfall.operators.rows import union_all
 from landfall.plans.changes.readings import SLOT
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.staging.datasets import cleaned_datasets
 from landfall.plans.staging.temperatures import city_readings
 from landfall.plans.star.facts import match_arrivals, port_cities, ports_and_climate
-from landfall.plans.star.schema import DIMENSIONS
+from landfall.plans.star.schema import AIRPORTCODE, DIMENSIONS, FACT, IMMIGRATION, TEMPERATURE
 from landfall.sources.inputs import SCHEMAS, Inputs
 
 
@@ -56,11 +59,21 @@ def empty_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dimension_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each cleaned dataset break a rule of its table."""
-    datasets = cleaned_datasets(Inputs(spark, data_dir))
-    reports = (checks.check_loadable(datasets[name], table) for name, table in DIMENSIONS.items())
-    return union_all(reports).where("check_name = 'constraints'")
+def table_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What breaks each type, null, width and key rule of the four tables.
+
+    The arrivals are offered with their keys as written, so that unreadable ones show.
+    """
+    inputs = Inputs(spark, data_dir)
+    ports, climate = ports_and_climate(inputs)
+    facts = match_arrivals(clean_arrivals(inputs.arrival_records), port_cities(ports, climate))
+    offered = {
+        IMMIGRATION: inputs.arrival_records.where(is_air()),
+        TEMPERATURE: climate,
+        AIRPORTCODE: ports,
+        FACT: surrogate_key(facts, FACT.key).withColumn("load_no", F.lit(1)),
+    }
+    return union_all(checks.check_constraints(rows, table) for table, rows in offered.items())
 
 
 def fact_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,21 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from landfall.functions.values import read_decimal, read_integer
 from landfall.sources.folders import Folder
 from landfall.sources.versions import VersionedDataset
 from landfall.sources.workspace import scratch_folder
 
+_COUNTERS = "_counters"
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -34,10 +39,29 @@ class TableSpec:
         """The column list as SQL."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def lacking_in(self, rows: DataFrame) -> list[str]:
+        """The table's columns that the rows do not have."""
+        return [name for name in self.columns if name not in map(str.lower, rows.columns)]
+
+    def typed(self, rows: DataFrame) -> dict[str, Column]:
+        """Each column of the rows in the table's type; null where it is absent or does not fit."""
+        offered = {field.name.lower(): field.dataType for field in rows.schema}
+
+        def typed(name: str, kind: str) -> Column:
+            if name not in offered:
+                return F.lit(None).cast(kind)
+            if kind == "string" or isinstance(offered[name], NumericType):
+                return F.col(name).try_cast(kind)
+            read = read_decimal if kind == "double" else read_integer
+            return read(F.col(name).cast("string")).try_cast(kind)
+
+        return {name: typed(name, kind) for name, kind in self.columns.items()}
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns by name, in its order and with its types."""
-        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return rows.selectExpr(*casts)
+        """Pick the table's columns by name, in its order and as :meth:`typed`."""
+        if lacking := self.lacking_in(rows):
+            raise ValueError(f"the rows for {self.name} lack {', '.join(lacking)}")
+        return rows.select(*(value.alias(name) for name, value in self.typed(rows).items()))
 
 
 class Warehouse:
@@ -52,9 +76,7 @@ class Warehouse:
             raise ValueError(f"not a plain database name: {database!r}")
         self.spark = spark
         self.database = database
-        self._root = Folder(
-            spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}"
-        )
+        self._root = _root_of(spark, database, location)
         # Managed tables get a folder of their own, so dropping the database spares the versions.
         managed = _literal((self._root / "managed").uri())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {managed}")
@@ -95,13 +117,28 @@ class Warehouse:
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
         """Swap the table's content for ``rows``. If writing them fails, the old content stays."""
         self.create(table)
-        self._point_at(table, self.versions(table).publish(table.conform(rows)))
+        counters = self._counter_marks(table)[-1:]
+        self._point_at(table, self.versions(table).publish(table.conform(rows), counters))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add ``rows`` to those that the table has."""
         self.create(table)
         table.conform(rows).write.insertInto(self.name_of(table))
 
+    def counters(self, table: TableSpec) -> tuple[int, ...] | None:
+        """What :meth:`advance_counters` last stored, if anything since the table was reset."""
+        marks = self._counter_marks(table)
+        return tuple(map(int, marks[-1].split("-")[1:])) if marks else None
+
+    def advance_counters(self, table: TableSpec, *values: int) -> None:
+        """Keep numbers that never fall with the table, where they outlast the rows they counted."""
+        name = "-".join([_COUNTERS, *(f"{value:019d}" for value in values)])
+        self.versions(table).current().mark(name)
+
+    def _counter_marks(self, table: TableSpec) -> list[str]:
+        current = self.versions(table).current()
+        return [name for name in current.names() if name.startswith(_COUNTERS)] if current else []
+
     def _shown_version(self, table: TableSpec) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)} AS JSON").first()
         return Folder(self.spark, json.loads(details[0])["location"]).name
@@ -116,6 +153,19 @@ class Warehouse:
         )
 
 
+def attach_stored(
+    spark: SparkSession, database: str, location: str | None, tables: Iterable[TableSpec]
+) -> None:
+    """Show the catalog those of the tables that are stored. No table is made that is not."""
+    root = _root_of(spark, database, location)
+    if stored := [t for t in tables if VersionedDataset(spark, (root / t.name).path).current()]:
+        Warehouse(spark, database, location).create(*stored)
+
+
+def _root_of(spark: SparkSession, database: str, location: str | None) -> Folder:
+    return Folder(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -34,6 +34,7 @@ def test_each_rule_counts_its_own_offenders(spark):
     assert rows_of(check_constraints(arrivals, IMMIGRATION).drop("table_name")) == [
         ("cicid", "not_null", 1, False),
         ("cicid", "primary_key", 1, False),
+        ("cicid", "type", 0, True),
         ("i94port", "max_length", 0, True),
         ("visatype", "max_length", 1, False),
     ]

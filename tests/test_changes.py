@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.plans.changes.backfill import add_batch, keyed_air_arrivals, store_by_month
 from landfall.plans.changes.fact_merge import merge_fact_changes
 from landfall.plans.changes.immigration import extract_versions, upsert_immigration
-from landfall.plans.changes.readings import refresh_city_climate
+from landfall.plans.changes.readings import readings_by_year, refresh_city_climate
 from landfall.plans.quality.quarantine import quarantine_arrivals
 from landfall.plans.staging.delivered_files import read_arrival_files
 from landfall.plans.staging.temperatures import city_climate
@@ -16,7 +16,7 @@ from landfall.sources.inputs import ARRIVAL_FIELDS, Inputs
 from landfall.sources.versions import VersionedDataset
 from tests import awkward
 from tests.comparison import assert_matches_definition, rows_of
-from tests.tables import frame, write_tables
+from tests.tables import frame, reading, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_an_append_after_an_empty_load_is_still_the_second_load(spark, tmp_path)
     assert_matches_definition("append_fact", facts, folder)
 
 
-def test_unchanged_facts_keep_their_keys(spark, warehouse):
+def test_unchanged_facts_keep_their_keys_and_deleted_keys_never_return(spark, warehouse):
     def facts(*rows):
         return frame(spark, "cicid bigint, city string, code string", rows)
 
@@ -56,6 +56,9 @@ def test_unchanged_facts_keep_their_keys(spark, warehouse):
     assert merge_fact_changes(warehouse, wanted).isEmpty()
     assert rows_of(warehouse.read(FACT)) == [(key_of[1], 1, "A", "AAA", 1), (4, 2, "B", "BBB", 2)]
 
+    merge_fact_changes(warehouse, facts())
+    assert merge_fact_changes(warehouse, facts((99, "A", "AAA"))).first().factid == 5
+
 
 def test_a_batch_touches_only_its_months_and_a_replay_nothing(spark, tmp_path):
     def records(*rows):
@@ -79,9 +82,10 @@ def test_a_batch_touches_only_its_months_and_a_replay_nothing(spark, tmp_path):
 
 
 def test_merging_the_readings_again_changes_nothing(spark, inputs, tmp_path):
-    readings = VersionedDataset(spark, f"{tmp_path}/readings")
+    readings = readings_by_year(spark, f"{tmp_path}/readings")
     climate = VersionedDataset(spark, f"{tmp_path}/climate")
-    climate.replace(city_climate(readings.replace(inputs.temperature_readings)))
+    readings.replace_parts(inputs.temperature_readings)
+    climate.replace(city_climate(readings.read()))
     refresh_city_climate(readings, climate, inputs.temperature_feed)
     stored = rows_of(readings.read()), rows_of(climate.read())
 
@@ -90,6 +94,19 @@ def test_merging_the_readings_again_changes_nothing(spark, inputs, tmp_path):
     assert (rows_of(readings.read()), rows_of(climate.read())) == stored
 
 
+def test_revised_readings_leave_the_other_years_files_alone(spark, tmp_path):
+    readings = readings_by_year(spark, f"{tmp_path}/readings")
+    climate = VersionedDataset(spark, f"{tmp_path}/climate")
+    history = [reading(f"{year}-02-01", "1", "A") for year in (2000, 2001)]
+    readings.replace_parts(frame(spark, "temperature_readings", history))
+    climate.replace(city_climate(readings.read()))
+    untouched = readings.read([2000]).inputFiles()
+
+    feed = frame(spark, "temperature_feed", [reading("2001-02-01", "3", "A")])
+    assert rows_of(refresh_city_climate(readings, climate, feed)) == [("A", 1, 2, 3, "changed")]
+    assert untouched and readings.read([2000]).inputFiles() == untouched
+
+
 def test_accepted_keys_are_unique_and_rejected_rows_are_whole(spark, inputs, tmp_path):
     accepted_path = f"{tmp_path}/immigration"
     rejected = quarantine_arrivals(

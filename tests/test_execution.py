@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from landfall.jobs import all_jobs
 from landfall.operators import kernels
 from landfall.operators.keys import surrogate_key
 from landfall.plans.staging.arrivals import clean_arrivals
@@ -20,6 +21,7 @@ from landfall.plans.traffic.weather import run_arrival_weather
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import passing_folder, shared_folder
 from tests.comparison import rows_of
+from tests.plans import StoredPlans, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +34,7 @@ def inputs(spark, sample_dir) -> Inputs:
 def final_plan(rows) -> str:
     """The plan that adaptive execution settled on."""
     rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("\n+- == Initial Plan ==")[0]
+    return plan_of(rows).split("\n+- == Initial Plan ==")[0]
 
 
 def shuffles(plan: str) -> int:
@@ -54,6 +55,50 @@ def test_arrivals_meet_ports_and_climates_without_a_shuffle(inputs):
     assert shuffles(final_plan(run_arrival_weather(inputs.spark, inputs.folder))) == 0
 
 
+@pytest.fixture
+def plans_of(spark, strained, awkward_dir, monkeypatch):
+    """The plans of all that a job stores and returns, given hot keys and no room to broadcast."""
+    stored = StoredPlans(spark, monkeypatch)
+
+    def run(job: str, session=strained) -> list[str]:
+        watched, plans = stored.watch(session)
+        result = all_jobs()[job](watched, awkward_dir)
+        return [*plans, plan_of(result)]
+
+    return run
+
+
+def scans(plans: list[str], table: str) -> list[str]:
+    return re.findall(f"FileScan .*/{table}.parquet.*", "".join(plans))
+
+
+def test_the_weather_is_read_for_one_country_and_without_its_uncertainty(plans_of):
+    found = scans(plans_of("arrival_weather"), "temperature_(?:readings|feed)")
+    assert found and all("EqualTo(country,United States)" in scan for scan in found)
+    assert not any("uncertainty" in scan for scan in found if "temperature_readings" in scan)
+
+
+def test_repeated_rows_are_counted_in_one_scan(plans_of):
+    assert len(scans(plans_of("duplicate_row_counts"), "arrival_records")) == 1
+
+
+@pytest.mark.parametrize(("job", "joins"), [("drop_double_entries", 1), ("quarantine_arrivals", 2)])
+def test_whole_records_pass_a_key_filter_before_any_shuffle(plans_of, job, joins):
+    plans, next_steps = plans_of(job), []
+    for plan in plans:
+        for wide_scan in re.finditer("FileScan .*occup:", plan):
+            next_steps += re.findall(".*(?:Join|- Exchange).*", plan[: wide_scan.start()])[-1:]
+    assert next_steps and all(re.search("BroadcastHashJoin.*_word", step) for step in next_steps)
+    assert "".join(plans).count("SortMergeJoin") == joins
+
+
+def test_facts_and_staged_arrivals_are_written_once(spark, plans_of):
+    assert len(scans(plans := plans_of("build_fact", spark), "arrival_records")) == 1
+    assert sum("cicid" in plan for plan in plans[:-1]) == 1
+    _, write, _ = plans_of("clean_arrivals")
+    assert "FileScan csv" in write and shuffles(write) == 1
+
+
 def test_filling_days_and_both_windows_share_one_shuffle(inputs):
     assert shuffles(final_plan(daily_port_traffic(inputs.arrival_records))) == 2
 
@@ -87,10 +132,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_task_contracts_its_links_a_chunk_at_a_time(monkeypatch):
-    monkeypatch.setattr(kernels, "_LINKS_PER_CHUNK", 2)
+def test_a_task_contracts_its_links_a_chunk_at_a_time():
     chain = (pa.record_batch({"node": [i + 1], "parent": [i]}) for i in range(5))
-    assert [batch.to_pydict() for batch in kernels.contract_links(chain)] == [
+    assert [batch.to_pydict() for batch in kernels.contract_links(chain, 2)] == [
         {"node": [1, 2], "parent": [0, 0]},
         {"node": [3, 4], "parent": [2, 2]},
         {"node": [5], "parent": [4]},
