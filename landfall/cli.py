@@ -6,24 +6,28 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from landfall.jobs import all_jobs, stream_jobs
 from landfall.operators.checks import QualityError, enforce
+from landfall.plans.quality.named_tables import TableRequest, check_named_tables
 from landfall.plans.staging.datasets import stage_sources
-from landfall.plans.star.facts import append_facts, stored_port_cities
-from landfall.plans.star.gate import check_warehouse
+from landfall.plans.star.dimensions import reload_table
+from landfall.plans.star.fact_loads import offer_facts, undo_fact_load
+from landfall.plans.star.facts import stored_port_cities
 from landfall.plans.star.refresh import refresh_star
 from landfall.plans.star.resumable import RunRecord, build_star
-from landfall.plans.star.schema import FACT, TABLES
+from landfall.plans.star.schema import DIMENSIONS, FACT, TABLES
 from landfall.session import session_builder
 from landfall.sources.folders import Folder
 from landfall.sources.inputs import SCHEMAS
 from landfall.sources.raw_files import RawFiles, import_raw_files
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.warehouse import Warehouse, attach_stored
 from landfall.streaming.job import read_inbox
 from landfall.streaming.star import FactAppend
 
+_DIMENSIONS = {table.name: table for table in DIMENSIONS.values()}
+
 
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
@@ -92,17 +96,37 @@ def _build(args: argparse.Namespace) -> None:
     build_star(_raw_files(args), args.staged, _warehouse(args), record)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Replace one dimension table with one Parquet folder, if that fits it."""
+    outcome = reload_table(_warehouse(args), _DIMENSIONS[args.table], args.path)
+    if outcome.status != "loaded":
+        faulty = (outcome.mistyped_rows or 0) + (outcome.broken_rows or 0)
+        raise QualityError([Row(table_name=args.table, check_name=outcome.status, observed=faulty)])
+
+
 def _append(args: argparse.Namespace) -> None:
-    """Append the rows of a SQL query with cicid, city and code to the fact table."""
+    """Append a SQL query with cicid, city and code to the fact table, if it breaks no rule."""
     warehouse = _warehouse(args)
     warehouse.create(*TABLES)
-    append_facts(warehouse, args.query)
+    _show_and_enforce(offer_facts(warehouse, args.query))
+
+
+def _undo(args: argparse.Namespace) -> None:
+    """Delete one load from the fact table."""
+    print(f"{undo_fact_load(_warehouse(args), args.load_no).count()} facts deleted")
 
 
 def _check(args: argparse.Namespace) -> None:
-    """Check that tables have rows and that no arrival is in the fact table twice."""
-    tables = [table for table in TABLES if table.name in args.tables]
-    _show_and_enforce(check_warehouse(_warehouse(args), tables, [t for t in tables if t is FACT]))
+    """Check that tables exist, have rows and hold no key twice."""
+    spark = _spark()
+    attach_stored(spark, args.database, args.location, TABLES)
+    usual_keys = {table.name: table.key for table in TABLES} | {FACT.name: "cicid"}
+    requests = []
+    for table, _, key in (argument.partition(":") for argument in args.tables):
+        if not (key := key or usual_keys.get(table)):
+            raise SystemExit(f"landfall: name the key of {table}, as in {table}:column,column")
+        requests.append(TableRequest(args.database, table, key.split(",")))
+    check_named_tables(spark, requests, enforce=True).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -138,8 +162,13 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, raw, staged, warehouse)
     build.add_argument("--progress", required=True, help="folder that records this run's tasks")
     command(_append, warehouse).add_argument("query")
-    names = [table.name for table in TABLES]
-    command(_check, warehouse).add_argument("--tables", nargs="+", choices=names, default=names)
+    command(_undo, warehouse).add_argument("load_no", type=int)
+    load = command(_load, warehouse)
+    load.add_argument("table", choices=_DIMENSIONS)
+    load.add_argument("path", help="Parquet folder")
+    command(_check, warehouse).add_argument(
+        "--tables", nargs="+", metavar="TABLE[:KEY,...]", default=[table.name for table in TABLES]
+    )
     stream = command(_stream)
     stream.add_argument("job", choices=stream_jobs())
     stream.add_argument("--inbox", required=True, help="folder in which the files land")

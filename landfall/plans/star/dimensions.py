@@ -3,14 +3,16 @@
 import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.concurrency import together
 from landfall.operators import checks
-from landfall.operators.rows import union_all
+from landfall.operators.rows import literal_rows, union_all
 from landfall.plans.staging.datasets import dataset_path, stage_tables
-from landfall.plans.star.schema import DIMENSIONS
+from landfall.plans.star.schema import AIRPORTCODE, DIMENSIONS, IMMIGRATION, TEMPERATURE
+from landfall.sources.files import write_parquet
 from landfall.sources.inputs import Inputs
 from landfall.sources.warehouse import TableSpec, Warehouse, scratch_warehouse
 from landfall.sources.workspace import scratch_folder
@@ -19,9 +21,9 @@ log = logging.getLogger(__name__)
 
 
 def read_staged(spark: SparkSession, staged_dir: str) -> dict[TableSpec, DataFrame]:
-    """Each dimension's staged rows."""
+    """Each dimension's staged rows, with whatever columns and types they have."""
     return {
-        table: table.conform(spark.read.parquet(dataset_path(staged_dir, dataset)))
+        table: spark.read.parquet(dataset_path(staged_dir, dataset))
         for dataset, table in DIMENSIONS.items()
     }
 
@@ -54,6 +56,57 @@ def load_dimensions(warehouse: Warehouse, staged_dir: str) -> dict[str, int]:
     return refused
 
 
+class Reload(NamedTuple):
+    """What became of a dataset: its ``status`` is 'loaded', 'bad_rows' or 'bad_columns'."""
+
+    status: str
+    offered_rows: int
+    mistyped_rows: int | None = None
+    broken_rows: int | None = None
+
+
+def reload_table(warehouse: Warehouse, table: TableSpec, path: str) -> Reload:
+    """Replace one table with the Parquet dataset at ``path``, unless that does not fit it.
+
+    Text is read as numbers where the table has numbers. Rows in which that fails are counted as
+    mistyped, and of the others those that break a rule as broken.
+    """
+    rows = warehouse.spark.read.parquet(path)
+    if table.lacking_in(rows):
+        outcome = Reload("bad_columns", rows.count())
+    else:
+        offered, mistyped, faulty, *_ = checks.count_violations(rows, table)[0].first()
+        outcome = Reload("bad_rows" if faulty else "loaded", offered, mistyped, faulty - mistyped)
+    if outcome.status == "loaded":
+        warehouse.replace(table, rows)
+    else:
+        log.warning("%s was not loaded into %s: %s", path, table.name, outcome)
+    return outcome
+
+
+def run_reload_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer single tables their own datasets, the raw feed and the wrong dataset, in turn."""
+    inputs = Inputs(spark, data_dir)
+    staged_dir = stage_tables(inputs, scratch_folder(spark))
+    raw_feed = inputs.arrival_feed.select(*IMMIGRATION.columns)
+    write_parquet(raw_feed, dataset_path(staged_dir, "feed"))
+    offers = [
+        (IMMIGRATION, "immigration"),
+        (TEMPERATURE, "temperature"),
+        (IMMIGRATION, "feed"),
+        (AIRPORTCODE, "codes"),
+        (TEMPERATURE, "codes"),
+        (IMMIGRATION, "immigration"),
+    ]
+    report = []
+    with scratch_warehouse(spark) as warehouse:
+        for load_no, (table, dataset) in enumerate(offers, 1):
+            outcome = reload_table(warehouse, table, dataset_path(staged_dir, dataset))
+            report.append((load_no, table.name, *outcome, warehouse.read(table).count()))
+    counts = ", ".join(f"{kind}_rows bigint" for kind in ("offered", "mistyped", "broken", "table"))
+    return literal_rows(spark, report, f"load_no int, table_name string, status string, {counts}")
+
+
 def run_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the three dimensions, twice, which must leave them as one load does."""
     staged_dir = stage_tables(Inputs(spark, data_dir), scratch_folder(spark))

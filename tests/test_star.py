@@ -207,7 +207,7 @@ def test_a_task_is_retried_three_times_unless_the_data_is_bad(
     assert len(tries) == attempts and (tmp_path / "task.done").exists() == succeeds
 
 
-def test_the_command_line_builds_appends_and_checks(spark, tmp_path, capsys):
+def test_the_command_line_builds_appends_checks_undoes_and_loads(spark, tmp_path, capsys):
     raw_files(spark, tmp_path)
     target = ["--database", "from_cli", "--location", f"{tmp_path}/tables"]
     folders = ["--raw", str(tmp_path), "--staged", f"{tmp_path}/s", "--progress", f"{tmp_path}/p"]
@@ -215,7 +215,11 @@ def test_the_command_line_builds_appends_and_checks(spark, tmp_path, capsys):
     assert cli.main(["append", *target, "SELECT * FROM from_cli.fact"]) == 0
     assert cli.main(["check", *target, "--tables", "immigration", "temperature"]) == 0
     assert cli.main(["check", *target]) == 1
-    assert "fact failed unique_cicid" in capsys.readouterr().err
+    assert "fact failed repeated_key" in capsys.readouterr().err
+    assert cli.main(["undo", *target, "2"]) == cli.main(["check", *target]) == 0
+    codes = dataset_path(f"{tmp_path}/s", "codes")
+    assert cli.main(["load", *target, "airportcode", codes]) == 0
+    assert cli.main(["load", *target, "temperature", codes]) == 1
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
