@@ -15,7 +15,9 @@ OPEN_KEYS = {
     "build_fact",
     "merge_fact_changes",
     "resume_star_build",
+    "roll_star_forward",
     "stream_fact_append",
+    "undo_fact_load",
 }
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
