@@ -3,14 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.geo import AXES, EARTH_RADIUS_M, arc_to_chord, chord, whole_metres
+from landfall.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    arc_to_chord,
+    chord,
+    vector_length,
+    whole_metres,
+)
 from landfall.operators.aggregates import top_per_key
-from landfall.operators.joins import salted_join
-from landfall.sources.workspace import checkpointed
+from landfall.operators.joins import doubly_salted_join, salted_join
+from landfall.sources.workspace import Workspace, checkpointed
 
 # Distances are compared in whole metres, so a place this much farther off can still tie.
 _TIE_SLACK_M = 1.01
 
+# Places are gathered into cubes of this width, which is halved so often when one is opened.
+_SPOT_M, _HALVINGS = 1.0, 2
+
 _CELL = ["level", *(f"cell_{axis}" for axis in AXES)]
 
 
@@ -23,35 +33,83 @@ def nearest_neighbours(places: DataFrame, k: int, max_metres: int) -> DataFrame:
     A fixed grid would pair everything inside a crowded cell. Instead each point first learns a
     radius that surely holds its neighbours, and searches a grid whose cells are of that size
     (Connor and Kumar, "Fast Construction of k-Nearest Neighbor Graphs for Point Clouds", 2010).
+    Within a metre all distances tie, so what it meets there are not places but spots, each with
+    only its smallest places. A spot is opened only where it might hide a better one.
     """
-    places = checkpointed(places.select("place", "point"))
-    # Places on one point share a search, and only the first k + 1 can be anyone's neighbours.
-    leading = top_per_key(places, ["point"], ["place"], k + 1, "rank")
-    spots = leading.groupBy("point").agg(F.collect_list("place").alias("occupants"))
-    spots = checkpointed(_with_reach(spots, k, arc_to_chord(max_metres)))
-
-    candidates = (
-        salted_join(_home_cells(spots), _cells_in_reach(spots), _CELL)
-        .withColumn("chord", chord("point", "near"))
-        .where("chord <= reach")
-        .select(
-            "point",
-            whole_metres("chord").alias("distance_m"),
-            F.explode("occupants").alias("neighbour"),
-        )
-        .where(F.col("distance_m") <= max_metres)
-    )
-    nearest = (
-        top_per_key(candidates, ["point"], ["distance_m", "neighbour"], k + 1, "rank")
-        .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("nearest"))
-    )
-    others = F.slice(F.filter("nearest", lambda near: near["neighbour"] != F.col("place")), 1, k)
-    return (
-        places.join(nearest, "point")
-        .select("place", F.posexplode(others).alias("index", "near"))
-        .selectExpr("place", "index + 1 AS neighbour_no", "near.neighbour", "near.distance_m")
+    searches = checkpointed(_with_reach(places.select("place", "point"), k, max_metres))
+    spots = checkpointed(_spots(searches, k, _SPOT_M))
+    any_crowded = spots.agg(F.bool_or("spot.hides_places")).scalar()
+    levels, is_crowded = searches.agg(F.collect_set("level"), any_crowded).first()
+    met = doubly_salted_join(_home_cells(spots, levels), _cells_in_reach(searches), _CELL)
+    met = met.where(_box_chords()[0] <= F.col("reach")).select("place", "point", "spot")
+
+    nearest = _refined(met, searches, k) if is_crowded else _best(_shown(met), k)
+    in_range = nearest.where(F.col("distance_m") <= max_metres)
+    return in_range.select("place", "neighbour_no", "neighbour", "distance_m")
+
+
+def _cube(width: float) -> Column:
+    return F.struct(*(F.floor(F.col("point")[axis] / width).alias(axis) for axis in AXES))
+
+
+def _spots(places: DataFrame, k: int, width: float) -> DataFrame:
+    """A ``spot`` for each cube: its places' bounding box, and the ``k + 1`` smallest of them."""
+    cubed = places.select("place", "point", _cube(width).alias("cube"))
+    leading = top_per_key(cubed, ["cube"], ["place"], k + 1, "rank")
+    shown = leading.groupBy("cube").agg(F.collect_list(F.struct("place", "point")).alias("shown"))
+    low, high = (F.struct(*(end(f"point.{a}").alias(a) for a in AXES)) for end in (F.min, F.max))
+    boxes = cubed.groupBy("cube").agg(
+        low.alias("low"),
+        high.alias("high"),
+        ((F.count("*") > k + 1) & (low != high)).alias("hides_places"),
     )
+    return boxes.join(shown, "cube").select(F.struct("*").alias("spot"))
+
+
+def _box_chords() -> tuple[Column, Column]:
+    """The shortest and the longest way from a ``point`` into a ``spot``'s box."""
+    point, low, high = F.col("point"), F.col("spot.low"), F.col("spot.high")
+    gaps = [(low[axis] - point[axis], point[axis] - high[axis]) for axis in AXES]
+    shortest = vector_length(F.greatest(*gap, F.lit(0)) for gap in gaps)
+    return shortest, vector_length(F.least(*gap) for gap in gaps)
+
+
+def _shown(met: DataFrame) -> DataFrame:
+    others = met.select("place", "point", F.explode("spot.shown").alias("other"))
+    distance = whole_metres(chord("point", "other.point")).alias("distance_m")
+    neighbour = F.col("other.place").alias("neighbour")
+    return others.where("other.place <> place").select("place", neighbour, distance)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    return top_per_key(candidates, ["place"], ["distance_m", "neighbour"], k, "neighbour_no")
+
+
+def _refined(met: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """Open ever smaller spots, as long as one could hide a place that beats the k-th best.
+
+    If all of a spot is at one distance, the places that it shows are its best.
+    """
+    least, most = map(whole_metres, _box_chords())
+    hidden = F.struct(least.alias("distance_m"), F.array_max("spot.shown.place").alias("neighbour"))
+    could_win = F.isnull("last") | (hidden < F.col("last"))
+    parent = F.struct(*(F.shiftright(f"spot.cube.{axis}", _HALVINGS).alias(axis) for axis in AXES))
+    with Workspace(met.sparkSession) as work:
+        met, width = work.store(met), _SPOT_M
+        best = work.store(_best(_shown(met), k))
+        while True:
+            last = best.where(F.col("neighbour_no") == k)
+            last = last.select("place", F.struct("distance_m", "neighbour").alias("last"))
+            doubtful = met.where(F.col("spot.hides_places") & (least < most))
+            doubtful = doubtful.join(last, "place", "left").where(could_win)
+            opened = work.store(doubtful.selectExpr("place", "point", "spot.cube AS parent"))
+            if opened.isEmpty():
+                return work.result(best)
+            width /= 2**_HALVINGS
+            parts = _spots(places, k, width).withColumn("parent", parent)
+            earlier, met = (met, best, opened), work.store(salted_join(opened, parts, ["parent"]))
+            best = work.store(_best(_shown(met).union(best.drop("neighbour_no")).distinct(), k))
+            work.discard(*earlier)
 
 
 def _z_order() -> Column:
@@ -66,19 +124,20 @@ def _z_order() -> Column:
     return spread("x") * 4 + spread("y") * 2 + spread("z")
 
 
-def _with_reach(spots: DataFrame, k: int, max_chord: float) -> DataFrame:
-    """Add each spot's search radius and the grid ``level`` whose cells are twice as wide.
+def _with_reach(places: DataFrame, k: int, max_metres: int) -> DataFrame:
+    """Add each place's search radius and the grid ``level`` whose cells are twice as wide.
 
-    Any ``k`` other spots bound the radius, and those beside it on the curve bound it tightly.
+    Any ``k`` other places bound the radius, and those beside it on the curve bound it tightly.
     """
-    along_curve = spots.withColumn("z_order", _z_order()).repartitionByRange("z_order", "point")
-    beside = Window.partitionBy("stretch").orderBy("z_order", "point").rowsBetween(-2 * k, 2 * k)
+    order = ["z_order", "point", "place"]
+    along_curve = checkpointed(places).withColumn("z_order", _z_order()).repartitionByRange(*order)
+    beside = Window.partitionBy("stretch").orderBy(*order).rowsBetween(-2 * k, 2 * k)
     chords = F.sort_array(F.transform("beside", lambda other: chord("point", other)))
-    reach = F.least(F.get(chords, k), F.lit(max_chord)) + _TIE_SLACK_M
+    reach = F.least(F.get(chords, k), F.lit(arc_to_chord(max_metres))) + _TIE_SLACK_M
     return (
         along_curve.withColumn("stretch", F.spark_partition_id())
         .withColumn("beside", F.collect_list("point").over(beside))
-        .select("point", "occupants", reach.alias("reach"))
+        .select("place", "point", reach.alias("reach"))
         .withColumn("level", F.ceil(F.log2(2 * F.col("reach"))))
     )
 
@@ -87,20 +146,16 @@ def _cell_of(coordinate: Column) -> Column:
     return F.floor(coordinate / F.pow(2.0, "level"))
 
 
-def _home_cells(spots: DataFrame) -> DataFrame:
-    """The cell of each spot on every grid that some spot searches; there are at most 25 grids."""
-    levels = spots.agg(F.collect_set("level")).first()[0]
-    return spots.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>"))).select(
-        "level",
-        *(_cell_of(F.col("point")[axis]).alias(f"cell_{axis}") for axis in AXES),
-        F.col("point").alias("near"),
-        "occupants",
-    )
+def _home_cells(spots: DataFrame, levels: list[int]) -> DataFrame:
+    """The one cell that holds each spot on every grid in use; there are at most 25 grids."""
+    cells = (_cell_of(F.col("spot.low")[axis]).alias(f"cell_{axis}") for axis in AXES)
+    on_grids = spots.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+    return on_grids.select("level", *cells, "spot")
 
 
-def _cells_in_reach(spots: DataFrame) -> DataFrame:
-    """The up to eight cells of its own grid that each spot's radius touches."""
-    cells, reach = spots.drop("occupants"), F.col("reach")
+def _cells_in_reach(searches: DataFrame) -> DataFrame:
+    """The up to eight cells of its own grid that each place's radius touches."""
+    cells, reach = searches, F.col("reach")
     for axis in AXES:
         centre = F.col("point")[axis]
         touched = F.sequence(_cell_of(centre - reach), _cell_of(centre + reach))

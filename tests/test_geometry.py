@@ -1,11 +1,13 @@
 """The spatial operators against all pairs, on crowded places, the poles and the date line."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from landfall.functions.geo import EARTH_RADIUS_M, to_point
+from landfall.operators import neighbours
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.operators.point_sets import contiguous_regions, set_spans
 from tests.comparison import rows_of
@@ -57,6 +59,29 @@ def test_nearest_neighbours(places, world):
     assert rows_of(nearest_neighbours(places, 3, 500_000)) == expected
 
 
+def test_a_crowd_within_a_metre_is_searched_exactly_in_about_linear_work(spark, monkeypatch):
+    spots_met, shown = Counter(), neighbours._shown
+
+    def counting(met):
+        spots_met[size] += met.count()
+        return shown(met)
+
+    monkeypatch.setattr(neighbours, "_shown", counting)
+    for size in (1000, 4000):
+        degrees = sorted((30 + np.random.default_rng(0).uniform(0, 1e-5, (size, 2))).tolist())
+        numbered = [(place, *position) for place, position in enumerate(degrees)]
+        rows = frame(spark, "place int, north double, east double", numbered)
+        crowd = rows.select("place", to_point("north", "east").alias("point"))
+        points = np.array([row.point for row in sorted(crowd.collect())])
+        found = rows_of(nearest_neighbours(crowd, 3, 500_000))
+        for place, point in enumerate(points):
+            metres = np.floor(np.linalg.norm(points - point, axis=1) + 0.5)
+            nearest = [other for other in np.argsort(metres, kind="stable")[:4] if other != place]
+            assert [row[2] for row in found[3 * place : 3 * place + 3]] == nearest[:3]
+    # All pairs would be sixteen times as many.
+    assert spots_met[4000] < 8 * spots_met[1000]
+
+
 def test_spans(places, world):
     rows, metres = world
     crowds = np.array([row[1] for row in rows])
