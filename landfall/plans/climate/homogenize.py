@@ -2,7 +2,8 @@
 
 Weather and climate change are shared with the neighbours, and an instrument change is not. So a
 jump shows as a step in the difference between a site's anomalies and its neighbours'
-(Alexandersson and Moberg, "Homogenization of Swedish Temperature Data", 1997).
+(Alexandersson and Moberg, "Homogenization of Swedish Temperature Data", 1997). Where the neighbours
+are too far off or too few, the median of all sites stands in for them.
 """
 
 from functools import partial
@@ -24,6 +25,9 @@ from landfall.sources.workspace import materialized
 # With fewer neighbours than this, a jump at one of them could pass for the site's own.
 _MIN_WITNESSES = 3
 
+# Half the way round the Earth, and a little more.
+_ANYWHERE_M = 20_100_000
+
 _STEPS_SCHEMA = (
     ", ".join(f"{name} string" for name in SITE) + ", steps array<struct<at:int,height:double>>"
 )
@@ -42,22 +46,29 @@ def _anomaly_series(months: DataFrame) -> DataFrame:
     )
 
 
-def _with_witnesses(sites: DataFrame, neighbours: int, max_metres: int) -> DataFrame:
-    """Add the series of the nearest other places, of each the longest that it has."""
+def _with_witnesses(sites: DataFrame, neighbours: int) -> DataFrame:
+    """Add the series of the nearest other places at any distance, of each its longest."""
     placed = sites.withColumn("place", site_place())
     candidates = placed.selectExpr(
         "place AS neighbour", "series", "size(series) AS months", "country", "city"
     )
     longest = latest_per_key(candidates, ["neighbour"], ["months", "country", "city"])
-    near = nearest_neighbours(positions(sites), neighbours, max_metres).join(longest, "neighbour")
+    near = nearest_neighbours(positions(sites), neighbours, _ANYWHERE_M).join(longest, "neighbour")
     witnesses = near.groupBy("place").agg(F.collect_list("series").alias("witnesses"))
-    return salted_join(placed, witnesses, ["place"]).select(*SITE, "series", "witnesses")
+    attended = salted_join(placed, witnesses, ["place"], "left")
+    return attended.selectExpr(*SITE, "series", "coalesce(witnesses, array()) AS witnesses")
+
+
+def _common_anomalies(sites: DataFrame) -> dict[int, float]:
+    """The median anomaly of all sites for each month, 6,000 at most, that enough sites have."""
+    months = sites.selectExpr("inline(series)").groupBy("at")
+    medians = months.agg(F.percentile_approx("value", 0.5), F.count("*").alias("n"))
+    return dict(medians.where(F.col("n") > _MIN_WITNESSES).drop("n").collect())
 
 
 def homogenize_site_series(
     readings: DataFrame,
     neighbours: int = 7,
-    max_metres: int = 1_000_000,
     min_months: int = 24,
     min_score: float = 5.0,
     min_degrees: float = 0.5,
@@ -66,7 +77,7 @@ def homogenize_site_series(
 
     ``jump`` is the step in degrees, on the first month at the new level. ``adjustment`` lifts the
     earlier months to the latest level, so that new readings need none, and ``adjusted_temp`` is
-    the result. ``tested`` is false for sites with too few neighbours or months to tell.
+    the result. ``tested`` is false for sites with too few months that other sites have too.
 
     A jump must last ``min_months`` on both sides, be ``min_degrees`` high, and reach a t statistic
     of ``min_score``.
@@ -75,12 +86,13 @@ def homogenize_site_series(
     sites = materialized(_anomaly_series(months).where(F.size("series") >= 2 * min_months))
     search = partial(
         find_steps,
+        common=_common_anomalies(sites),
         min_witnesses=_MIN_WITNESSES,
         min_length=min_months,
         min_score=min_score,
         min_height=min_degrees,
     )
-    steps = _with_witnesses(sites, neighbours, max_metres).mapInArrow(search, _STEPS_SCHEMA)
+    steps = _with_witnesses(sites, neighbours).mapInArrow(search, _STEPS_SCHEMA)
 
     later_steps = "aggregate(steps, 0D, (total, s) -> total + if(s.at > at, s.height, 0))"
     return (

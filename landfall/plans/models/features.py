@@ -15,15 +15,17 @@ TRAINING_END = date(2016, 10, 1)
 
 _INTEGERS = ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "biryear")
 
-_AGE_BAND = "if({0} >= 0 AND {0} <= 120, {0} div 5 * 5, NULL)"
+# Two bands for each doubling of a number, on either side of zero.
+_LOG_BAND = "string(int(sign({0})) * floor(2 * log2(abs(double({0})) + 1)))"
 
-# Two bands for each doubling of a number of days.
-_DAYS_BAND = "if({0} < 0, 'negative', string(floor(2 * log2({0} + 1))))"
+# Five years to a band where people can be that old, and wider ones beyond.
+_AGE_BAND = "if({0} BETWEEN 0 AND 120, string({0} div 5 * 5), 'beyond ' || " + _LOG_BAND + ")"
 
 # Each feature as SQL over the typed fields.
 _FEATURES = {
     "age": _AGE_BAND.format("i94bir"),
-    "age_by_birth_year": _AGE_BAND.format("try_subtract(i94yr, biryear)"),
+    "age_gap": _LOG_BAND.format("double(i94yr) - biryear - i94bir"),
+    "year_gap": _LOG_BAND.format("double(i94yr) - year(arrived)"),
     "citizenship": "i94cit",
     "residence": "i94res",
     "port": "upper(trim(i94port))",
@@ -35,8 +37,8 @@ _FEATURES = {
     "weekday": "weekday(arrived)",
     "arrival_month": "month(arrived)",
     "stated_month": "i94mon",
-    "stay": _DAYS_BAND.format("stay_days"),
-    "permitted_stay": f"if(dtaddto = 'D/S', 'open', {_DAYS_BAND.format('permitted_days')})",
+    "stay": _LOG_BAND.format("datediff(departed, arrived)"),
+    "permitted_stay": f"if(dtaddto = 'D/S', 'open', {_LOG_BAND.format('permitted_days')})",
 }
 
 
@@ -47,7 +49,8 @@ def describe_records(records: DataFrame, features: Iterable[str], *kept: str) ->
     """
     typed = records.withColumns(
         {name: read_integer(name) for name in _INTEGERS}
-        | {"arrived": fields.arrival_date(), "stay_days": fields.stay_days()}
+        | {"arrived": fields.arrival_date(), "departed": fields.departure_date()}
+        | {"stay_days": fields.stay_days()}
     ).withColumn("permitted_days", F.datediff(fields.admitted_until(), "arrived"))
     texts = (F.expr(f"coalesce(string({_FEATURES[name]}), '')").alias(name) for name in features)
     return select_once(typed, *kept, *texts)

@@ -1,6 +1,6 @@
-"""Records whose fields are each plausible but do not go together."""
+"""Records whose fields do not go together, or whose figures are far from the usual ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.aggregates import count_by
@@ -16,13 +16,21 @@ RELATED = (
     ("visa", "permitted_stay"),
     ("visa", "stay"),
     ("purpose", "age"),
-    ("age", "age_by_birth_year"),
+    ("mode", "age_gap"),
+    ("mode", "year_gap"),
     ("arrival_month", "stated_month"),
     ("citizenship", "residence"),
     ("port", "destination"),
     ("mode", "airline"),
 )
 
+# Features that are bands of a number, a few hundred at most. There an extreme is itself suspect.
+# An extreme age is not, as long as the year of birth bears it out.
+MEASURED = ("permitted_stay", "stay", "age_gap", "year_gap")
+
+# A record has several figures, and one of them is bound to be in an outer quarter.
+_EXPECTED_BITS = 2
+
 
 def _surprises(rows: DataFrame) -> DataFrame:
     """The combinations of values that are rarer than chance would have them, and by how much."""
@@ -34,13 +42,22 @@ def _surprises(rows: DataFrame) -> DataFrame:
     def margin(name: str, *keys: str) -> DataFrame:
         return joint.groupBy("pair", *keys).agg(F.sum("n").alias(name))
 
-    return (
+    weighed = (
         joint.join(margin("with_a", "a"), ["pair", "a"])
         .join(margin("with_b", "b"), ["pair", "b"])
         .join(margin("overall"), "pair")
-        .selectExpr("pair", "a", "b", "log2(with_a / overall * with_b / n) AS bits")
-        .where("bits > 0")
     )
+    mismatches = weighed.selectExpr("pair", "a", "b", "log2(with_a / overall * with_b / n) AS bits")
+
+    measured = [i for i, (_, b) in enumerate(RELATED) if b in MEASURED]
+    banded = weighed.where(F.col("pair").isin(measured))
+    upto = F.sum("n").over(Window.partitionBy("pair", "a").orderBy(F.col("b").try_cast("int")))
+    as_far_out = F.least(upto, F.col("with_a") - upto + F.col("n"))
+    # The record itself counts only with its band's share of all records.
+    tail = (as_far_out - 1 + F.expr("with_b / overall")) / F.col("with_a")
+    extremes = banded.select("pair", "a", "b", -F.log2(tail) - _EXPECTED_BITS)
+    both = mismatches.union(extremes).where("bits > 0")
+    return both.groupBy("pair", "a", "b").agg(F.max("bits").alias("bits"))
 
 
 def score_unusual_records(records: DataFrame, flag_bits: float = 6.0) -> DataFrame:
@@ -48,8 +65,11 @@ def score_unusual_records(records: DataFrame, flag_bits: float = 6.0) -> DataFra
 
     For each ``RELATED`` pair, the number of records with this record's two values is set against
     the number expected if the fields were independent. A combination that is half as common scores
-    one bit, and a missing value none. A value that is merely rare expects little and scores
-    nothing, which is what sets a keying error apart from an exotic traveller.
+    one bit, and a missing value none. A code that is merely rare expects little and scores nothing,
+    which is what sets a keying error apart from an exotic traveller.
+
+    A slip in a number makes a rare value, though. So a ``MEASURED`` feature also scores by how few
+    comparable records lie as far out on that side. No value is too large or small to count.
 
     ``score`` sums the pairs. ``worst_pair``, ``worst_values`` and ``worst_score`` show where to
     look, and ``is_unusual`` says that this one pair reaches ``flag_bits``.

@@ -45,7 +45,8 @@ def _labelled_places(port_labels: DataFrame) -> DataFrame:
         plain_name(F.substring_index(last_part, "(", 1)).alias("region"),
     )
     home = plain_name(F.lit(UNITED_STATES))
-    nation = F.when(F.length("region") > 2, F.col("region")).otherwise(home)
+    nation = F.when(F.expr("length(region) > 2 AND statename IS NULL"), F.col("region"))
+    nation = nation.otherwise(home)
     ports = ports.withColumns({"name": plain_name("city"), "nation": nation})
     return ports.where("code <> ''").distinct()
 
@@ -62,16 +63,29 @@ def _february_sites(readings: DataFrame) -> DataFrame:
 
 
 def _region_centres(namesakes: DataFrame) -> DataFrame:
-    """Each region's median position among its port cities that are a single place."""
+    """Each region's median position among its port cities that are a single place.
+
+    A city goes by its closest spellings, and a region by its most closely spelt cities.
+    """
     extent = vector_length(F.expr(f"max(point.{a}) - min(point.{a})") for a in AXES)
-    places = (
-        namesakes.where("edits = 0 AND region <> ''")
-        .groupBy("region", "name")
+    spellings = (
+        namesakes.where("region <> ''")
+        .groupBy("region", "name", "edits")
         .agg(extent.alias("extent"), *(F.avg(f"point.{a}").alias(a) for a in AXES))
-        .where(F.col("extent") <= _SAME_PLACE_KM * 1000)
     )
+    places = top_per_key(spellings, ["region", "name"], ["edits"], 1, "rank")
+    single = places.where(F.col("extent") <= _SAME_PLACE_KM * 1000)
     centre = F.struct(*(F.median(axis).alias(axis) for axis in AXES))
-    return places.groupBy("region").agg(centre.alias("centre"))
+    centres = single.groupBy("region", "edits").agg(centre.alias("centre"))
+    return centres.groupBy("region").agg(F.min_by("centre", "edits").alias("centre"))
+
+
+def _typical_sites(sites: DataFrame) -> DataFrame:
+    """For each nation, the site whose February is closest to the mean of all its sites."""
+    measured = sites.where("readings > 0")
+    means = measured.groupBy("nation").agg(F.round(F.avg("site.avg_temp"), 2).alias("mean"))
+    by_merit = [F.expr("abs(site.avg_temp - mean)"), F.desc("readings"), "site"]
+    return top_per_key(lookup_join(measured, means, ["nation"]), ["nation"], by_merit, 1, "rank")
 
 
 def locate_ports(port_labels: DataFrame, readings: DataFrame, region_km: int = 1000) -> DataFrame:
@@ -80,8 +94,8 @@ def locate_ports(port_labels: DataFrame, readings: DataFrame, region_km: int = 1
     - ``name``: a site of the port's city; of namesakes, the one nearest the region's centre.
     - ``spelling``: a site in the region whose name is a typo or two away.
     - ``region``: the city has no site, so the most central site of the region stands in.
-    - ``country``: the same for a port abroad, with the country's best documented site.
-    - ``unlocated``: nothing tells where the port is.
+    - ``country``: nothing shows where the region lies, so the country's most typical site does.
+    - ``unlocated``: the label names no region, or a country without readings.
 
     A namesake more than ``region_km`` from the centre is another city and is not used.
     ``centre_km`` is the chosen site's distance from the centre.
@@ -103,21 +117,19 @@ def locate_ports(port_labels: DataFrame, readings: DataFrame, region_km: int = 1
     by_merit = [F.floor(F.col("centre_km") / _SAME_PLACE_KM), F.desc("readings"), "site"]
     own = checkpointed(top_per_key(plausible, _PLACE, ["edits", *by_merit], 1, "rank"))
     central = top_per_key(own.where(in_region), ["region"], by_merit, 1, "rank")
-    national = top_per_key(sites, ["nation"], by_merit[1:], 1, "rank")
 
     def choice(method: str, name: str, centre_km: str = "centre_km") -> str:
         return f"struct({method} AS method, site, {centre_km} AS centre_km) AS {name}"
 
     by_name = own.selectExpr(*_PLACE, choice("if(edits = 0, 'name', 'spelling')", "own"))
     by_region = central.selectExpr("region", choice("'region'", "central"))
-    by_country = national.where("length(nation) > 2").selectExpr(
-        "nation AS region", choice("'country'", "national", "double(NULL)")
-    )
+    national = choice("'country'", "national", "double(NULL)")
+    by_country = _typical_sites(sites).selectExpr("nation", national)
     return (
         ports.join(by_name, _PLACE, "left")
         .join(by_region, "region", "left")
-        .join(by_country, "region", "left")
-        .withColumn("chosen", F.coalesce("own", "central", "national"))
+        .join(by_country, "nation", "left")
+        .withColumn("chosen", F.expr("coalesce(own, central, if(region <> '', national, NULL))"))
         .selectExpr(
             "code",
             "city",

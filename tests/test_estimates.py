@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.geo import chord
 from landfall.functions.records import arrival_date
+from landfall.functions.values import read_integer
+from landfall.plans.climate.geography import site_point
 from landfall.plans.climate.homogenize import homogenize_site_series
 from landfall.plans.climate.seasons import QUANTILES, approx_temperature_quantiles
 from landfall.plans.climate.series import SITE
@@ -228,6 +231,24 @@ def test_planted_keying_errors_are_flagged(sample):
     assert np.mean([row.is_unusual for row in rows]) < 0.02
 
 
+def test_slips_in_numbers_are_flagged(sample):
+    # Made-up errors, thirty of each kind.
+    slips = [
+        ("depdate", "arrdate", 3652),
+        ("depdate", "arrdate", -30),
+        ("biryear", "biryear", -900),
+        ("i94bir", "i94bir", 200),
+        ("i94yr", "i94yr", 45),
+    ]
+    records, kind = sample.arrival_records, F.least(F.col("row_no") % 1000, F.lit(len(slips)))
+    for number, (field, source, shift) in enumerate(slips):
+        slipped = F.when(kind == number, (read_integer(source) + shift).cast("string"))
+        records = records.withColumn(field, F.coalesce(slipped, field))
+    scored = score_unusual_records(records).groupBy(kind).agg(F.expr("avg(int(is_unusual))"))
+    *planted, untouched = (share for _, share in rows_of(scored))
+    assert len(planted) == 5 and min(planted) > 0.7 and untouched < 0.02
+
+
 def test_a_moved_instrument_is_corrected_and_shared_change_is_not(spark):
     dice, rows = random.Random(4), []
     for month in range(360):
@@ -239,17 +260,27 @@ def test_a_moved_instrument_is_corrected_and_shared_change_is_not(spark):
             wrong_unit = 40 * (site == 1 and month == 30)
             value = weather + site + moves + wrong_unit + dice.gauss(0, 0.2)
             rows.append(reading(dt, f"{value:.2f}", f"Site {site}", f"4{site}.00N"))
-        rows.append(reading(dt, f"{weather:.2f}", "Remote", "60.00S"))
+        for site, moves in enumerate([1.0 * (month >= 180), 0]):
+            value = weather + moves + dice.gauss(0, 0.2)
+            rows.append(reading(dt, f"{value:.2f}", f"Remote {site}", "60.00S", f"{site}80.00E"))
 
     found = homogenize_site_series(frame(spark, "temperature_readings", rows)).collect()
     assert len(found) == len(rows)
     jumps = {(row.city, row.reading_month): row.jump for row in found if row.jump}
     planted = {("Site 0", date(1990, 1, 1)): 2.0, ("Site 0", date(2002, 1, 1)): -1.5}
+    planted["Remote 0", date(1995, 1, 1)] = 1.0
     assert jumps == pytest.approx(planted, abs=0.15)
     for row in found:
         later = [h for (c, at), h in jumps.items() if c == row.city and at > row.reading_month]
         assert row.adjusted_temp == pytest.approx(row.temp_c + sum(later), abs=0.02)
-        assert row.tested == (row.city != "Remote")
+        assert row.tested
+
+
+def test_every_long_sample_series_is_tested_and_few_jump(sample):
+    months = homogenize_site_series(sample.temperature_readings).groupBy(*SITE)
+    sites = months.agg(F.count("*").alias("n"), F.every("tested"), F.count("jump") > 0)
+    tested, jumps = np.array([row[-2:] for row in sites.where("n >= 48").collect()]).T
+    assert tested.all() and 0 < jumps.mean() < 0.15
 
 
 def test_ports_get_the_site_in_their_own_region(spark):
@@ -258,6 +289,7 @@ def test_ports_get_the_site_in_their_own_region(spark):
         ("-5", "Portland", "43.7N", "70.3W"),
         ("5", "Eugene", "44.1N", "123.1W"),
         ("-7", "Bangor", "44.8N", "68.8W"),
+        ("-12", "Duluth", "46.8N", "92.1W"),
         ("1", "Salem", "42.5N", "70.9W"),
         ("20", "Portland", "38.3S", "141.6E", "Australia"),
         ("-9", "Ottawa", "45.4N", "75.7W", "Canada"),
@@ -273,9 +305,27 @@ def test_ports_get_the_site_in_their_own_region(spark):
         "PORTLAND, AUSTRALIA": ("name", 20.0),
         "SYDNEY, AUSTRALIA": ("region", 20.0),
         "BANGOR, CANADA": ("country", -9.0),
+        "DULUTTH, MN": ("spelling", -12.0),
+        "ELY, MN": ("region", -12.0),
+        "NOME, AK": ("country", -5.0),
         "OPEN SEA": ("unlocated", None),
     }
     labels = [(port_line(f"{i:03d}", label),) for i, label in enumerate(expected)]
     readings = frame(spark, "temperature_readings", [reading("2000-02-01", *s) for s in sites])
     found = locate_ports(frame(spark, "port_labels", labels), readings).orderBy("code").collect()
     assert [(row.method, row.avg_temp) for row in found] == list(expected.values())
+
+
+def test_ports_whose_city_is_hidden_still_get_a_site_nearby(sample):
+    readings = sample.temperature_readings
+    known = locate_ports(sample.port_labels, readings).where("statename IS NOT NULL").collect()
+    assert all(port.avg_temp is not None for port in known)
+    hidden = sorted({port.site_city for port in known if port.method == "name"})[::3]
+    guesses = locate_ports(sample.port_labels, readings.where(~F.col("city").isin(hidden)))
+
+    truth = [port.asDict() for port in known if port.site_city in hidden and port.method == "name"]
+    truth = frame(sample.spark, "code string, latitude string, longitude string", truth)
+    truth = truth.select("code", site_point().alias("truth"))
+    both = guesses.where("method <> 'country'").join(truth, "code")
+    kilometres = [row[0] for row in both.select(chord(site_point(), "truth") / 1000).collect()]
+    assert len(kilometres) >= 10 and np.median(kilometres) < 600
