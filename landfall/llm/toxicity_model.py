@@ -28,7 +28,9 @@ _TELLING_RATIO = 30
 # The log-likelihood ratios at which a cue is half on: one for a hint, and one for a firm finding.
 _CUE_LEVELS = np.array([4, 9], np.float32)
 
-_TEXTS_PER_STEP, _LEARNING_RATE = 48, 0.04
+_TEXTS_PER_STEP, _LEARNING_RATE = 48, 0.07
+# In this share of the training texts, words pass for unseen ones if their characters tell more.
+_UNSEEN_SHARE = 0.3
 _WINDOWS_PER_PASS = 512
 
 
@@ -111,7 +113,10 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, steps: int) ->
     for step in range(steps):
         chosen = [texts.words_of(random.choice(classes[label])) for label in labels]
         words, counts = np.concatenate(chosen), np.array(list(map(len, chosen)))
-        inputs = _inputs(weights, rows[words], cues.held_out(words, np.repeat(labels, counts)))
+        evidence = cues.held_out(words, np.repeat(labels, counts))
+        is_unseen = np.repeat(random.random(len(labels)) < _UNSEEN_SHARE, counts)
+        evidence[is_unseen & (evidence.argmax(axis=1) > 0), 0] = 0
+        inputs = _inputs(weights, rows[words], evidence)
         _, places = _worst_windows(weights, inputs, np.arange(len(words)), offsets_of(counts))
         run = gru.forward(weights, inputs[places], places >= 0, learn=True)
         errors = (gru.sigmoid(run.logits) - labels).astype(np.float32) / len(labels)
