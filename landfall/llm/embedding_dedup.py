@@ -60,7 +60,7 @@ def embedding_duplicates(
     distinct = rows.groupBy("digest", "embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     )
-    shards = max(options.min_shards, math.ceil(vectors.count / options.shard_rows))
+    shards = max(options.min_shards, vectors.parts(options.shard_rows))
     with Workspace(spark) as work:
         nodes = work.store(_indexed(distinct, shards, threshold, options))
         found = work.store(_search_all(nodes, shards, threshold))

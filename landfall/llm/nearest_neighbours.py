@@ -103,8 +103,7 @@ def nearest_neighbours(
     asking = Vectors.of(queries, corpus.dimensions)
     hashing, _ = tune_hashing(corpus, asking, k, options)
     tasks = settings.shuffle_partitions(table.sparkSession)
-    shards = max(math.ceil(corpus.count / options.shard_rows), 1)
-    blocks = max(math.ceil(asking.count / options.block_queries), 1)
+    shards, blocks = corpus.parts(options.shard_rows), asking.parts(options.block_queries)
 
     def deal(vectors: Vectors, own: str, count: int, other: str, others: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))

@@ -1,5 +1,6 @@
 """What the operators on embeddings share."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ _HAS_DIRECTION = """
     NOT array_contains(embedding, float('-inf')) AND array_max(embedding) < float('inf')
     AND (array_min(embedding) <> 0 OR array_max(embedding) <> 0)"""
 
+_VALUES_PER_PART = 2**24
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -37,6 +40,11 @@ class Vectors:
         rows = table.where(holds).select(F.col("vec_id").cast("bigint"), "embedding")
         return cls(rows, holds, count, dimensions)
 
+    def parts(self, most_rows: int) -> int:
+        """Into how many parts to deal the rows, so that a task can hold one at any length."""
+        values = self.count * self.dimensions
+        return max(math.ceil(self.count / most_rows), math.ceil(values / _VALUES_PER_PART), 1)
+
 
 def matrix_of(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, scaled by powers of two so that squares fit."""
