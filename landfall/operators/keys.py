@@ -49,5 +49,7 @@ def number_rows(
     counts = dict(placed.groupBy(task).count().collect())
     tasks = range(max(counts, default=0) + 1)
     *before, total = accumulate((counts.get(number, 0) for number in tasks), initial=0)
-    number = F.from_json(F.lit(str(before)), "array<bigint>")[task] + F.col("_id") % 2**_PLACE_BITS
+    # One text, because a literal list takes a call to the JVM for each of its values.
+    shifts = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")
+    number = shifts[task] + F.col("_id") % 2**_PLACE_BITS
     return placed.select(number.alias(name), *rows.columns), total
