@@ -174,4 +174,5 @@ def label_by_host_words(urls: DataFrame, words: Sequence[str] = JUNK_HOST_WORDS)
 def run_filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the crawl's rules, and by trees trained on its junk hosts."""
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(urls, CRAWL_RULES, UrlModel.train(label_by_host_words(urls)))
+    judged = filter_urls(urls, CRAWL_RULES, UrlModel.train(label_by_host_words(urls)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
