@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="landfall-")
+        folder = _until_exit(Folder(spark, tempfile.mkdtemp(prefix="landfall-")))
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -45,14 +45,17 @@ def _remove(folder: Folder) -> None:
     file_system.delete(path, True)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as this application."""
-    folder = _new_folder(spark)
+def _until_exit(folder: Folder) -> str:
     file_system, path = folder.hadoop()
     file_system.deleteOnExit(path)
     return folder.path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage that lasts as long as this application."""
+    return _until_exit(_new_folder(spark))
+
+
 @contextmanager
 def passing_folder(spark: SparkSession) -> Iterator[str]:
     """A new, empty folder on shared storage that lasts as long as the ``with`` block."""
