@@ -140,7 +140,8 @@ def prefix_postings(sets: DataFrame, threshold: Fraction, class_floors: Sequence
             for start, end in zip(cuts, cuts[1:]):
                 yield from _signatures(batch[start:end], threshold, class_floors).to_batches()
 
-    return sets.mapInArrow(sign, "bucket bigint, node bigint, size bigint, max_partner bigint")
+    schema = "node bigint, size bigint, typicality float, bucket bigint, max_partner bigint"
+    return sets.drop("sketch").mapInArrow(sign, schema)
 
 
 def _signatures(sets: pa.RecordBatch, threshold: Fraction, class_floors: Sequence[int]) -> pa.Table:
@@ -176,11 +177,11 @@ def _signatures(sets: pa.RecordBatch, threshold: Fraction, class_floors: Sequenc
         scales = scales // 2
 
     keys, signers, reach = map(np.concatenate, zip(*found))
-    max_partners = reach * (p + q) // p - sizes[signers]
-    columns = [keys, sets["node"].take(signers), sizes[signers], max_partners]
-    postings = pa.table(columns, ["bucket", "node", "size", "max_partner"])
-    once = postings.group_by(["bucket", "node", "size"], use_threads=False)
-    return once.aggregate([("max_partner", "max")]).rename_columns(postings.column_names)
+    postings = pa.table(sets.select(["node", "size", "typicality"]).take(signers))
+    postings = postings.append_column("bucket", pa.array(keys))
+    limited = postings.append_column("limit", pa.array(reach * (p + q) // p - sizes[signers]))
+    once = limited.group_by(postings.column_names, use_threads=False).aggregate([("limit", "max")])
+    return once.rename_columns({"limit_max": "max_partner"})
 
 
 class _Cells:

@@ -16,6 +16,8 @@ from landfall.sources.workspace import Workspace
 # By how much each pass raises the number of a bucket's members that meet all the others.
 _QUOTA_GROWTH = 32
 
+_SKETCH_WORDS = 4
+
 _SIZES_FIT = "size <= other_max_partner AND other_size <= max_partner"
 
 # A number from 0 up to 1 that a node keeps in every bucket.
@@ -45,22 +47,33 @@ def shared_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Keep the tokens that are in several of the stored ``sets``, and the sets that still may link.
 
     ``tokens`` comes back in one order for all sets, rarest first, beside their ``frequencies``.
+    ``typicality`` is the mean frequency of all a set's tokens. In ``sketch`` each token flips one
+    bit, so two sets differ in at least as many tokens as their sketches do in bits (Sandes et al.,
+    "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
     """
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
     ranked = salted_join(tokens, frequencies.where("frequency > 1"), ["token"])
-    in_order = F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("ranked")
-    gathered = ranked.repartition("node").groupBy("node").agg(in_order)
-    kept = gathered.selectExpr("node", "ranked.token AS tokens", "ranked.frequency AS frequencies")
-    return kept.join(sets.drop("tokens"), "node").where(may_link(threshold))
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "token")))
+    bit, word = "shiftleft(1L, int(token & 63))", f"pmod(token >> 6, {_SKETCH_WORDS})"
+    sketch = (F.expr(f"bit_xor(if({word} = {at}, {bit}, 0))") for at in range(_SKETCH_WORDS))
+    gathered = ranked.repartition("node").groupBy("node").agg(
+        in_order["token"].alias("tokens"),
+        in_order["frequency"].alias("frequencies"),
+        F.sum("frequency").alias("typicality"),
+        F.array(*sketch).alias("sketch"),
+    )
+    kept = gathered.join(sets.drop("tokens"), "node").where(may_link(threshold))
+    return kept.withColumn("typicality", F.expr("float(typicality / size)"))
 
 
 def similar_components(sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Connect the sets that share a bucket and have a Jaccard similarity of ``threshold`` or more.
 
-    ``postings`` has ``(bucket, node, size, max_partner)``, the last being the size of the largest
-    set that the node could be linked to through this bucket. Both inputs should be stored. The
-    result has ``node`` and ``component``, and leaves out the smallest node of each component.
+    ``sets`` come from :func:`shared_tokens`. ``postings`` has ``bucket``, ``node``, ``size``
+    and ``typicality``, and as ``max_partner`` the size of the largest set that it could be linked
+    to through this bucket. Both should be stored. The result has ``node`` and ``component``, and
+    leaves out the smallest node of each component.
 
     First, every member of a bucket is compared with one central member, which connects a group of
     copies with about one comparison each. Then only the buckets that still span components are
@@ -73,15 +86,17 @@ def similar_components(sets: DataFrame, postings: DataFrame, threshold: Fraction
         components = connected_components(_similar(tried, sets, threshold))
 
         postings, quota = crowded.select(*postings.columns), _QUOTA_GROWTH
+        sketches = sets.select("node", "sketch", F.size("tokens").cast("bigint").alias("shared"))
         while True:
-            members = work.store(_contested(postings, components))
+            members = work.store(_contested(postings, components).join(sketches, "node"))
             most_outsiders = members.agg(F.max("outsiders")).first()[0]
             if most_outsiders is None:
                 return components
             is_due = F.expr(f"party <> largest AND {_LOT} * outsiders < {quota}")
-            due = members.where(is_due).select("bucket", *_as_other("party"))
+            due = members.where(is_due).toDF(*(f"other_{name}" for name in members.columns))
+            due = due.withColumnRenamed("other_bucket", "bucket")
             met = doubly_salted_join(members, due, ["bucket"])
-            pairs = _pairs(met.where(f"party <> other_party AND {_SIZES_FIT}"))
+            pairs = _pairs(met.where(f"party <> other_party AND {_could_be_similar(threshold)}"))
             pairs = work.store(pairs.join(tried, ["a", "b"], "left_anti"))
             links = work.store(_similar(pairs, sets, threshold))
             if not links.isEmpty():
@@ -92,16 +107,16 @@ def similar_components(sets: DataFrame, postings: DataFrame, threshold: Fraction
             tried, quota = tried.union(pairs), quota * _QUOTA_GROWTH
 
 
-def _as_other(*more: str) -> list[Column]:
-    return [F.col(name).alias(f"other_{name}") for name in ("node", "size", "max_partner", *more)]
+def _could_be_similar(threshold: Fraction) -> str:
+    p, q = threshold.numerator, threshold.denominator
+    bits = (f"bit_count(sketch[{at}] ^ other_sketch[{at}])" for at in range(_SKETCH_WORDS))
+    most_shared = f"(shared + other_shared - {' - '.join(bits)}) div 2"
+    return f"{_SIZES_FIT} AND {most_shared} * {p + q} >= (size + other_size) * {p}"
 
 
 def _with_centres(postings: DataFrame) -> DataFrame:
-    """The postings that their bucket's sizes leave a chance, each beside the bucket's centre.
-
-    That is the member which has most of its tokens in common with other sets.
-    """
-    centre = F.max_by("node", F.expr(f"max_partner / size + {_LOT} / 1e6"))
+    """The postings that their bucket's sizes leave a chance, beside its most typical member."""
+    centre = F.max_by("node", F.expr(f"typicality + {_LOT} / 1e3"))
     buckets = postings.groupBy("bucket").agg(
         centre.alias("other_node"),
         F.min("size").alias("other_size"),

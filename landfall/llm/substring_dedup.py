@@ -197,8 +197,8 @@ def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules, work: Workspa
     sets = paragraphs.selectExpr("node", "bigint(size(tokens)) AS size", "tokens")
     limit = exact_threshold(rules.threshold)
     sets = work.store(shared_tokens(work.store(sets.join(collisions, "node", "left_semi")), limit))
-    postings = work.store(collisions.join(sets.select("node", "size", max_partner(limit)), "node"))
-    components = similar_components(sets, postings, limit)
+    described = sets.select("node", "size", "typicality", max_partner(limit))
+    components = similar_components(sets, work.store(collisions.join(described, "node")), limit)
 
     clustered = distinct.join(components, "node", "left")
     clustered = clustered.selectExpr("digest", "place", "coalesce(component, node) AS cluster")
