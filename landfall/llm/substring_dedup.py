@@ -3,7 +3,7 @@
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard similarity and clustered
 by components. That cannot see a passage that is quoted inside a longer paragraph or made of short
 lines, so every run of ``min_words`` words also gets a MinHash of one row, and is verified by
-equality. Only the documents with a collision of either kind are read a second time.
+equality. Only the places with a collision of either kind are looked at a second time.
 """
 
 import math
@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import in_slices, list_array, mix, owners_of, run_starts
+from landfall.llm.arrays import in_slices, list_array, mix, offsets_of, run_starts
 from landfall.llm.repeats import Entries, repeated_keys
 from landfall.llm.set_links import exact_threshold, max_partner, shared_tokens, similar_components
 from landfall.llm.tables import read_table, texts_of
@@ -27,7 +28,7 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _REMOVALS = (
-    f"doc_id bigint, text_hash bigint, text string, removed_words bigint, removed_spans {_SPANS}"
+    f"doc_id bigint, text_hash int, text string, removed_words bigint, removed_spans {_SPANS}"
 )
 _PARAGRAPHS = (
     "number bigint, first bigint, end bigint, digest binary, "
@@ -83,36 +84,35 @@ class PassageRules:
             keys[:, band] = key
         return keys.view(np.int64)
 
-    def run_minima(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The MinHashes of all runs of ``min_words``, and their texts. Neighbours share one.
+    def run_minima(self, words: Words) -> np.ndarray:
+        """For each word, the MinHash of the run of ``min_words`` that begins there.
 
         A run's shingles are half as long as the run, so that common phrases cause no collision.
         """
-        firsts, offsets = words.run_starts(self.min_words)
         length = (self.min_words + 1) // 2
         count = max(len(words.hashes) - length + 1, 0)
         minima, covered = words.run_hashes(slice(count), slice(length, length + count)), 1
         while step := min(covered, self.min_words - length + 1 - covered):
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-        minima = minima[firsts]
-        changes = np.union1d(run_starts(minima), offsets[:-1][np.diff(offsets) > 0])
-        return minima[changes], owners_of(offsets)[changes]
+        return minima
 
 
 def passage_removals(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The documents among ``(doc_id, text)`` that repeat a passage, and what is left of them.
 
-    The result has ``doc_id``, ``text_hash`` (``xxhash64`` of the old text), the new ``text``,
+    The result has ``doc_id``, ``text_hash`` (Spark's ``hash`` of the old text), the new ``text``,
     ``removed_words``, and ``removed_spans`` as character positions in the old text. Of all the
     occurrences of a passage, the one in the smallest ``doc_id`` that comes first there stays.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = texts.select("doc_id", F.hash("text").alias("text_hash"), "text")
     with Workspace(docs.sparkSession) as work:
         suspects = work.store(_suspects(texts, rules, work))
         paragraphs = work.store(_repeated_paragraphs(suspects, rules, work))
         spans = paragraphs.unionByName(work.store(_repeated_runs(suspects, rules)))
         by_text = spans.groupBy("number").agg(F.expr("collect_list(struct(first, end)) AS spans"))
-        return work.result(suspects.join(by_text, "number").mapInArrow(_cut_out, _REMOVALS))
+        marked = suspects.drop("colliding").join(by_text, "number")
+        return work.result(marked.mapInArrow(_cut_out, _REMOVALS))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -124,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     nobody's original. Rows equal in id and text count as one document and get the same result.
     """
     removals = passage_removals(docs, rules)
-    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    whole = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))
     new = {
         "text": F.coalesce("text", "row.text"),
         "removed_words": F.coalesce("removed_words", F.lit(0)),
@@ -140,36 +140,45 @@ def _expected_words(texts: DataFrame) -> int:
 
 
 def _suspects(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """The different documents in which a MinHash collides, each with a ``number`` in id order."""
+    """The different documents that have ``colliding`` MinHashes, with a ``number`` in id order."""
 
     def minhashes(batch: pa.RecordBatch) -> Entries:
         words = Words(batch["text"])
         firsts, ends = rules.paragraphs(words)
         bands = rules.bands(*words.shingles(firsts, ends, rules.shingle_words))
-        band_rows = np.repeat(np.searchsorted(words.offsets, firsts, "right") - 1, bands.shape[1])
-        minima, minimum_rows = rules.run_minima(words)
-        owners = batch["doc_id"].to_numpy()[np.append(band_rows, minimum_rows)]
-        return np.append(bands, minima), owners, np.zeros(len(owners), np.int32)
+        runs, offsets = words.run_starts(rules.min_words)
+        minima = rules.run_minima(words)[runs]
+        # Neighbouring runs mostly have the same MinHash, which is no collision.
+        changes = np.union1d(run_starts(minima), offsets[:-1][np.diff(offsets) > 0])
+        rows = words.texts_at(np.append(np.repeat(firsts, bands.shape[1]), runs[changes]))
+        return np.append(bands, minima[changes]), *(batch[c].to_numpy()[rows] for c in _TEXT_KEY)
 
     bands, _ = tune_bands(rules.threshold, rules.recall, rules.max_hashes)
     expected = _expected_words(texts) * (bands + 4) // rules.min_words
-    colliding = repeated_keys(texts, minhashes, expected).selectExpr("owner AS doc_id").distinct()
-    found = work.store(texts.join(work.store(colliding), "doc_id", "left_semi"))
-    hashed = found.withColumn("text_hash", F.xxhash64("text")).repartitionByRange("doc_id")
-    once = hashed.dropDuplicates(_TEXT_KEY).sortWithinPartitions(_TEXT_KEY)
-    return once.withColumn("number", F.monotonically_increasing_id())
+    repeated = repeated_keys(texts, minhashes, expected).toDF("key", *_TEXT_KEY, "is_first")
+    by_text = repeated.repartition(*_TEXT_KEY).groupBy(_TEXT_KEY)
+    colliding = by_text.agg(F.collect_set("key").alias("colliding")).orderBy(_TEXT_KEY)
+    numbered = work.store(colliding.withColumn("number", F.monotonically_increasing_id()))
+    return texts.join(numbered, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+
+
+def _collide(minhashes: np.ndarray, suspects: pa.RecordBatch) -> np.ndarray:
+    found = pc.is_in(minhashes.ravel(), suspects["colliding"].flatten())
+    return found.to_numpy(zero_copy_only=False).reshape(minhashes.shape)
 
 
 def _paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each paragraph as a ``node`` with its words, its set of shingles and its band keys."""
+    """Each colliding paragraph as a ``node`` with its words, its shingles and its band keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = Words(batch["text"])
             firsts, ends = rules.paragraphs(words)
-            rows = np.searchsorted(words.offsets, firsts, "right") - 1
+            bands = rules.bands(*words.shingles(firsts, ends, rules.shingle_words))
+            counts = (collides := _collide(bands, batch)).sum(axis=1)
+            firsts, ends, counts = (column[counts > 0] for column in (firsts, ends, counts))
             tokens, offsets = as_sets(*words.shingles(firsts, ends, rules.shingle_words))
-            bands = rules.bands(tokens, offsets)
+            rows = words.texts_at(firsts)
             yield pa.record_batch(
                 {
                     "number": batch["number"].take(rows),
@@ -177,11 +186,11 @@ def _paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
                     "end": ends - words.offsets[rows],
                     "digest": set_digests(tokens, offsets),
                     "tokens": list_array(tokens, offsets),
-                    "bands": list_array(bands.ravel(), np.arange(len(rows) + 1) * bands.shape[1]),
+                    "bands": list_array(bands[collides], offsets_of(counts)),
                 }
             )
 
-    described = suspects.select("number", "text").mapInArrow(describe, _PARAGRAPHS)
+    described = suspects.mapInArrow(describe, _PARAGRAPHS)
     return described.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -214,12 +223,12 @@ def _repeated_runs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
 
     def runs(batch: pa.RecordBatch) -> Entries:
         words = Words(batch["text"])
-        firsts, offsets = words.run_starts(rules.min_words)
-        rows = owners_of(offsets)
-        hashes = words.run_hashes(firsts, firsts + rules.min_words)
+        firsts, _ = words.run_starts(rules.min_words)
+        firsts = firsts[_collide(rules.run_minima(words)[firsts], batch)]
+        hashes, rows = words.run_hashes(firsts, firsts + rules.min_words), words.texts_at(firsts)
         return hashes, batch["number"].to_numpy()[rows], firsts - words.offsets[rows]
 
-    repeated = repeated_keys(suspects.select("number", "text"), runs, _expected_words(suspects))
+    repeated = repeated_keys(suspects, runs, _expected_words(suspects))
     # Runs that start within ``min_words`` of one another overlap, so each such group is one span.
     later = repeated.where("NOT is_first")
     groups = later.groupBy(F.col("owner").alias("number"), F.expr(f"tag div {rules.min_words}"))

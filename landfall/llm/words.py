@@ -71,6 +71,10 @@ class Words:
         self.hashes = hash_bytes(self.data, self.starts, self.ends)
         self._polynomial = None
 
+    def texts_at(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of these words is in."""
+        return np.searchsorted(self.offsets, words, "right") - 1
+
     def run_hashes(self, firsts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """A hash of each run from word ``first`` up to word ``end``, wherever it stands."""
         if self._polynomial is None:
