@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import in_slices, list_array, mix, offsets_of, run_starts
+from landfall.llm.arrays import in_slices, list_array, mix, offsets_of, owners_of, places_in_runs
 from landfall.llm.repeats import Entries, repeated_keys
 from landfall.llm.set_links import exact_threshold, max_partner, shared_tokens, similar_components
 from landfall.llm.tables import read_table, texts_of
@@ -148,8 +148,8 @@ def _suspects(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFra
         bands = rules.bands(*words.shingles(firsts, ends, rules.shingle_words))
         runs, offsets = words.run_starts(rules.min_words)
         minima = rules.run_minima(words)[runs]
-        # Neighbouring runs mostly have the same MinHash, which is no collision.
-        changes = np.union1d(run_starts(minima), offsets[:-1][np.diff(offsets) > 0])
+        # Runs that overlap mostly have the same MinHash, which is no collision.
+        changes = places_in_runs(minima + owners_of(offsets)) % rules.min_words == 0
         rows = words.texts_at(np.append(np.repeat(firsts, bands.shape[1]), runs[changes]))
         return np.append(bands, minima[changes]), *(batch[c].to_numpy()[rows] for c in _TEXT_KEY)
 
@@ -219,14 +219,17 @@ def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules, work: Workspa
 
 
 def _repeated_runs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """The words ``(number, first, end)`` in runs of ``min_words`` that also stand further up."""
+    """The words ``(number, first, end)`` in runs of ``min_words`` that stood whole further up."""
 
     def runs(batch: pa.RecordBatch) -> Entries:
         words = Words(batch["text"])
         firsts, _ = words.run_starts(rules.min_words)
         firsts = firsts[_collide(rules.run_minima(words)[firsts], batch)]
         hashes, rows = words.run_hashes(firsts, firsts + rules.min_words), words.texts_at(firsts)
-        return hashes, batch["number"].to_numpy()[rows], firsts - words.offsets[rows]
+        _, earliest, same = np.unique(hashes + rows, return_index=True, return_inverse=True)
+        since = firsts - firsts[earliest][same]
+        entries = hashes, batch["number"].to_numpy()[rows], firsts - words.offsets[rows]
+        return tuple(column[(since == 0) | (since >= rules.min_words)] for column in entries)
 
     repeated = repeated_keys(suspects, runs, _expected_words(suspects))
     # Runs that start within ``min_words`` of one another overlap, so each such group is one span.
