@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents``.
+Every stage ignores further columns, uses texts whole at any length, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
