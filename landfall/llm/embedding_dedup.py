@@ -28,6 +28,8 @@ from landfall.sources.workspace import Workspace
 # A search with this many links may have more than its beam shows, and is redone exactly.
 _CROWD = 8
 
+_DOUBLES_AT_ONCE = 2**21
+
 
 @dataclass(frozen=True)
 class GraphOptions:
@@ -52,7 +54,7 @@ def embedding_duplicates(
     A pair is missed only if the searches from both its ends miss it.
 
     Rows that :meth:`Vectors.of` leaves out link with nothing and are kept. Repeated rows link with
-    each other like any equal vectors. Other columns are ignored.
+    each other like any equal vectors. Other columns are ignored; an empty table gives no rows.
     """
     spark, vectors = table.sparkSession, Vectors.of(table)
     digest = F.expr("concat(hex(xxhash64(embedding)), ':', hex(xxhash64(1, embedding)))")
@@ -112,8 +114,9 @@ class _Shard:
 
     def links(self, queries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Block by block, the verified links as ``(query, node, whether the query was exact)``."""
-        for start in range(0, len(queries), self.graph.block):
-            block = queries[start : start + self.graph.block]
+        step = min(self.graph.block, _DOUBLES_AT_ONCE // (self.beam * queries.shape[1]) + 1)
+        for start in range(0, len(queries), step):
+            block = queries[start : start + step]
             is_crowded = np.ones(len(block), bool)
             if self.beam < len(self.units):
                 found = self.graph.search(block, self.beam)
@@ -122,7 +125,8 @@ class _Shard:
                 rows, columns = np.nonzero(is_link & ~is_crowded[:, None])
                 yield start + rows, found[rows, columns], False
             crowded = np.flatnonzero(is_crowded)
-            for part in np.array_split(crowded, len(crowded) * len(self.units) // 2**21 + 1):
+            parts = len(crowded) * len(self.units) // _DOUBLES_AT_ONCE + 1
+            for part in np.array_split(crowded, parts):
                 rows, nodes = np.nonzero(block[part] @ self.units.T >= threshold)
                 yield start + part[rows], nodes, True
 

@@ -129,7 +129,7 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
     """Add the ``matches`` in each row's ``text``, and the strongest's ``license`` and ``dice``.
 
     Those two are null without a match. Columns of these names are replaced and all others stay;
-    each row is scanned by itself, repeated or not.
+    each row is scanned by itself, repeated or not. An empty table gives no rows.
     """
     scanned = docs.withColumn("matches", license_matches("text", **options))
     return scanned.withColumns({name: F.get("matches", 0)[name] for name in ("license", "dice")})

@@ -97,7 +97,7 @@ def nearest_neighbours(
     query gets fewer than ``k`` only if there are no more.
 
     Rows that :meth:`Vectors.of` leaves out take no part. Where an id repeats, it counts once, with
-    the best score of its vectors. Other columns are ignored.
+    the best score of its vectors. Other columns are ignored; an empty side gives no rows.
     """
     corpus = Vectors.of(table)
     asking = Vectors.of(queries, corpus.dimensions)

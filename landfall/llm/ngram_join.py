@@ -55,7 +55,8 @@ def ngram_components(
     A text of fewer than ``shingle_words`` words is one shingle. A null or wordless text has none
     and is a group of its own. Texts are used whole at any length. Rows that share an id are grouped
     each by its own text. A row without an id is in no group: it is kept, with a null
-    ``component_id``. Other columns are ignored, and ``class_floors`` changes only the cost.
+    ``component_id``. Other columns are ignored, and an empty table gives no rows. A Jaccard
+    similarity of exactly ``threshold`` links; ``class_floors`` changes only the cost.
     """
     texts = texts_of(docs).select("doc_id", F.hash("text").alias("text_hash"), "text")
     limit = exact_threshold(threshold)

@@ -115,7 +115,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Offsets are gapless from 0 and no sequence exceeds ``capacity``. All other columns stay, and
     must include ``doc_id`` and ``piece``, which break ties between equal lengths. Columns already
-    named like the new ones are replaced. A length outside 1 to ``capacity`` is an error.
+    named like the new ones are replaced. A length outside 1 to ``capacity`` is an error, and
+    an empty table gives no rows.
     """
     spark = pieces.sparkSession
     stored = materialized(pieces.drop("sequence_id", "offset"))

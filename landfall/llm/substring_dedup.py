@@ -122,6 +122,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     others stay. A text that repeats nothing is kept byte for byte, whatever its length, and one
     that is all repeats becomes empty. Null texts and rows without an id stay as they are and are
     nobody's original. Rows equal in id and text count as one document and get the same result.
+    An empty table gives no rows. See :func:`passage_removals` for which occurrence stays.
     """
     removals = passage_removals(docs, rules)
     whole = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))

@@ -40,6 +40,7 @@ def train_toxicity(
         for label in (True, False)
     )
     drawn = texts_of(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
+    drawn = drawn.withColumn("text", F.make_valid_utf8("text"))
     drawn = drawn.where(F.octet_length("text") <= max_bytes // 20)
     in_turn = Window.partitionBy("is_toxic").orderBy(lot, "text")
     so_far = F.sum(F.octet_length("text")).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
@@ -58,11 +59,15 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
         for batch in in_slices(pa.record_batch({"text": texts}) for texts in batches):
             yield pa.array(model.score(batch["text"]), pa.float64())
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(score, "double")(F.make_valid_utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, unchanged. Each is judged by itself."""
+    """The rows whose ``text`` scores below ``threshold``; a score equal to it is rejected.
+
+    Rows stay as they are, with any further columns. Each is scored by itself, repeated or not, and
+    an empty table gives no rows.
+    """
     return docs.where(toxicity_score(model, "text") < threshold)
 
 

@@ -155,7 +155,8 @@ def filter_urls(
 
     ``host``, ``path``, ``rule`` (null if none fits) and ``block_score`` are added too. They replace
     columns of those names, and all others stay. Each row is judged by itself at any length, and a
-    null URL like an empty one. Of equally long rules, the first in code point order wins.
+    null URL like an empty one. Of equally long rules, the first in code point order wins; a score
+    equal to ``threshold`` blocks. An empty table gives no rows.
     """
     by_model = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     scored = model.score(apply_rules(urls, rules))

@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from landfall.definitions import definition_sql
 from landfall.llm.ngram_join import (
@@ -73,11 +74,24 @@ def crowded_bucket(spark):
     return similar_components(sets, postings, Fraction(3, 4))
 
 
+def failing_once(docs):
+    """The same rows, from tasks whose first attempt breaks off halfway."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield batch.slice(len(batch) // 2)
+
+    return docs.coalesce(2).mapInArrow(pass_on, docs.schema)
+
+
 @pytest.fixture(scope="module")
 def results(spark, strained, sample_dir):
     return side_by_side(
         spark,
-        usual=lambda: ngram_components(frame(spark, DOCUMENTS, ROWS)),
+        retried=lambda: ngram_components(failing_once(frame(spark, DOCUMENTS, ROWS))),
         combined=lambda: ngram_components(frame(strained, DOCUMENTS, ROWS), class_floors=(2, 9)),
         sample=lambda: run_ngram_components(spark, sample_dir("sf0.001")),
         odd=lambda: drop_near_duplicates(frame(spark, CLASHING, ODD_ROWS)),
@@ -86,7 +100,7 @@ def results(spark, strained, sample_dir):
     )
 
 
-@pytest.mark.parametrize("run", ["usual", "combined"])
+@pytest.mark.parametrize("run", ["retried", "combined"])
 def test_groups_equal_those_of_all_pairs(results, run):
     sets = {doc_id: shingles(text) for doc_id, text in ROWS}
 

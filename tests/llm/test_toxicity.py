@@ -69,6 +69,7 @@ def test_odd_rows_are_scored_each_by_its_text(spark, model):
     scores = [row[0] for row in rows.select(toxicity_score(model, "text")).collect()]
     assert scores[:4] == [0] * 4 and all(0 <= score < 0.7 for score in scores[:-1])
     assert drop_toxic(rows, model).collect() == rows.collect()[:-1]
+    assert drop_toxic(spark.sql("SELECT string(X'61FF62') AS text"), model).count() == 1
     assert drop_toxic(rows.limit(0), model).collect() == []
 
 
