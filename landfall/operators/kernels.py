@@ -14,6 +14,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different rows of each batch, with their number of ``copies`` there."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
+        yield from counted.to_batches()
+
+
 def contract_links(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """Replace ``(node, parent)`` links by links to the smallest node reachable within a chunk."""
     chunk: list[pa.RecordBatch] = []

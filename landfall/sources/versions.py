@@ -87,7 +87,7 @@ class PartedDataset:
         self.spark = spark
         self._root = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._part = F.expr(part)
+        self.part = F.expr(part)
         self._written_here: set[str] = set()
 
     def _listing(self) -> dict:
@@ -100,7 +100,7 @@ class PartedDataset:
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that these rows belong in."""
-        return set(rows.agg(F.collect_set(self._part)).first()[0])
+        return set(rows.agg(F.collect_set(self.part)).first()[0])
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all."""
@@ -114,7 +114,7 @@ class PartedDataset:
     def replace_parts(self, rows: DataFrame, stamp: int | None = None) -> None:
         """Make ``rows`` the content of the parts that they belong in. Others keep their files."""
         folders, version = self._listing()["parts"], _next_version(self._root)
-        parted = rows.select(*self._schema.names, self._part.alias("part"))
+        parted = rows.select(*self._schema.names, self.part.alias("part"))
         parted.hint("rebalance", "part").write.partitionBy("part").parquet(version.path)
         names = (name for name in version.names() if name.startswith("part="))
         new = {name.removeprefix("part="): f"{version.name}/{name}" for name in names}

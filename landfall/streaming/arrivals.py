@@ -84,7 +84,7 @@ class CurrentArrivals(StreamJob):
         return first_sightings(messages.where("cicid IS NOT NULL"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.add(batch.drop("copies").withColumn("messages", F.lit(1)), batch_id)
+        self.records.add(batch.withColumn("messages", F.lit(1)), batch_id)
 
     def read(self) -> DataFrame:
         return self.records.read().drop("sent_at")

@@ -97,7 +97,7 @@ class MatchDepartures(StreamJob):
             new = work.store(batch.withColumns({"period": period, "batch": F.lit(batch_id)}))
             size, periods = new.agg(F.count("*"), F.collect_set("period")).first()
             # A replayed batch overwrites its own folders, and no others.
-            writer = new.drop("copies").write.option("partitionOverwriteMode", "dynamic")
+            writer = new.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._log.path, mode="overwrite", partitionBy=["period", "batch"])
 
             near = self.logged({period + step for period in periods for step in (-1, 0, 1)})

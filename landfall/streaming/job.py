@@ -2,14 +2,15 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from landfall.operators.kernels import count_copies
+
 # Without a watermark the state only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,20 +31,18 @@ def read_inbox(
     return reader.parquet(path)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, in the batch that first has it, with its ``copies`` there.
+def fold_copies(stream: DataFrame) -> DataFrame:
+    """Merge the equal rows that a task holds together, and count them in ``copies``.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds copies before
-    the shuffle: it keeps the first and last batch time of each row, and where the two are equal,
-    the row is new.
+    ``dropDuplicates`` on a stream has no such step, and would send every copy of a row to one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.count("*").alias("copies"), F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    columns = ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
+    return stream.mapInArrow(count_copies, f"{columns}, copies bigint")
+
+
+def first_sightings(stream: DataFrame, identity: Sequence[str] = ("delivery_id",)) -> DataFrame:
+    """Pass each row on once, however late its copies come. The state keeps only ``identity``."""
+    return fold_copies(stream).drop("copies").dropDuplicates(list(identity))
 
 
 @contextmanager

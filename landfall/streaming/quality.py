@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.records import has_overlong_code, record_key
 from landfall.sources.inputs import Inputs
 from landfall.sources.workspace import scratch_folder
-from landfall.streaming.job import StreamJob, first_sightings
+from landfall.streaming.job import StreamJob, fold_copies
 from landfall.streaming.replay import replay
 from landfall.streaming.sinks import RunningTable
 
@@ -38,20 +38,19 @@ class FeedQuality(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Turn each row into its message and a receipt.
 
-        Only a new message is passed on. A receipt bears the batch's time instead of an id, so it
-        is always new, and its copies count all the rows that the batch has for its day.
+        Only a new message is passed on. Receipts are folded by day and then given an id of their
+        own, so they are always new, and their copies count all the rows that came.
         """
         rows = stream.select(
             F.expr("date(sent_at) AS sent_date"),
             "delivery_id",
             record_key().isNull().cast("int").alias("bad_key"),
             has_overlong_code().cast("int").alias("overlong"),
-            F.current_timestamp().alias("now"),
-        )
-        both = "stack(2, delivery_id, bad_key, overlong, NULL, NULL, 0, 0, now)"
-        return first_sightings(
-            rows.selectExpr("sent_date", f"{both} AS (message, bad_keys, too_long, received_at)")
         )
+        both = "stack(2, delivery_id, bad_key, overlong, NULL, 0, 0)"
+        folded = fold_copies(rows.selectExpr("sent_date", f"{both} (message, bad_keys, too_long)"))
+        marked = folded.withColumn("receipt", F.expr("if(message IS NULL, uuid(), NULL)"))
+        return marked.dropDuplicates(["message", "receipt"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.selectExpr(

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.rows import no_rows
@@ -78,6 +79,6 @@ class RunningTable(PartedDataset):
             return
         self.remove_superseded()
         with Workspace(rows.sparkSession) as work:
-            new = work.store(rows)
-            concerned = self.read(self.parts_of(new))
+            new = work.store(rows.observe(seen := Observation(), F.collect_set(self.part)))
+            concerned = self.read(*seen.get.values())
             self.replace_parts(self._combine(concerned.unionByName(new)), stamp=batch_id)

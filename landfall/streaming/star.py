@@ -81,7 +81,8 @@ class CityClimate(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(city_readings(stream))
+        readings = city_readings(stream)
+        return first_sightings(readings, readings.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         alone = batch.select(
