@@ -53,11 +53,15 @@ http://mozilla.org/MPL/2.0/."""
 
 # The GNU licences: identifier, name and version.
 _GNU = [
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3"),
 ]
 
 # The Creative Commons licences by their abbreviations.
@@ -76,6 +80,7 @@ TEMPLATES: dict[str, list[str]] = {
     "BSD-2-Clause": [_BSD.format(""), "BSD 2-Clause License"],
     "BSD-3-Clause": [_BSD.format(_BSD_THIRD_CLAUSE), "BSD 3-Clause License"],
     "Apache-2.0": [_APACHE_HEADER, "Apache License, Version 2.0", "Apache License 2.0"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": [_MOZILLA_HEADER, "Mozilla Public License Version 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["CC0 1.0 Universal", "under CC0 1.0"],
