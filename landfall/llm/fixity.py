@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.warc import record_digests
+from landfall.operators.rows import literal_rows
 from landfall.sources.workspace import Workspace, passing_folder
 
 # Trees can be compared only if these are the same.
@@ -85,7 +86,8 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     with Workspace(trusted.spark) as work:
         disputed = work.store(_differing(trusted.level(0), replica.level(0)))
         if disputed.isEmpty():
-            return _findings(*[trusted.spark.createDataFrame([], f"file string, {_RECORD}")] * 2)
+            no_records = literal_rows(trusted.spark, [], f"file string, {_RECORD}")
+            return _findings(no_records, no_records)
         for depth in range(1, _DEPTH + 1):
             parents, is_child = disputed.toDF("parent"), _ancestor(depth - 1) == F.col("parent")
             levels = (tree.level(depth).join(parents, is_child) for tree in (trusted, replica))

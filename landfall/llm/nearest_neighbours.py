@@ -8,6 +8,7 @@ Rows are dealt into shards by id, so no bucket can overload a task, and each blo
 searches each shard.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from landfall.llm.arrays import offsets_of, owners_of, ranges
 from landfall.llm.tables import read_table
 from landfall.llm.vectors import Vectors, matrix_of, row_dots, unit_rows
 
+log = logging.getLogger(__name__)
+
 _QUERIES_PER_PROBING = 32
 _ROWS_PER_HASHING = 2048
 _MAX_PROBES_PER_TABLE = 256
@@ -101,7 +104,8 @@ def nearest_neighbours(
     """
     corpus = Vectors.of(table)
     asking = Vectors.of(queries, corpus.dimensions)
-    hashing, _ = tune_hashing(corpus, asking, k, options)
+    hashing, recall = tune_hashing(corpus, asking, k, options)
+    log.info("%d probes of width %.2f recall %.3f", hashing.probes, hashing.width, recall)
     tasks = settings.shuffle_partitions(table.sparkSession)
     shards, blocks = corpus.parts(options.shard_rows), asking.parts(options.block_queries)
 
