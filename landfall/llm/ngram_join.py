@@ -7,6 +7,7 @@ would fill huge buckets, so they count only in pairs or triples, and the prefix
 up for that.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -34,6 +35,7 @@ from landfall.sources.workspace import Workspace
 # In how many different sets a shingle must be to count only in pairs, and only in triples.
 CLASS_FLOORS = (32, 65_536)
 
+_MOST_COMBINATIONS = 32
 _TOKENS_PER_SLICE = 2**18
 
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -132,7 +134,13 @@ def _label(rows: DataFrame, distinct: DataFrame, components: DataFrame) -> DataF
 
 
 def prefix_postings(sets: DataFrame, threshold: Fraction, class_floors: Sequence[int]) -> DataFrame:
-    """The signatures of the sets of :func:`shared_tokens`. Any two similar sets share one."""
+    """The signatures of the sets of :func:`shared_tokens`. Any two similar sets share one.
+
+    The lower the threshold, the fuller the cells in which tokens combine. Classes that would then
+    give too many combinations are merged into the one below.
+    """
+    while _combinations_per_token(len(class_floors) + 1, threshold) > _MOST_COMBINATIONS:
+        class_floors = class_floors[:-1]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,6 +153,11 @@ def prefix_postings(sets: DataFrame, threshold: Fraction, class_floors: Sequence
     return sets.drop("sketch").mapInArrow(sign, schema)
 
 
+def _combinations_per_token(k: int, threshold: Fraction) -> Fraction:
+    """About how many there are at worst, if the highest class combines ``k`` tokens."""
+    return (k * (k - 1) / threshold**2) ** (k - 1) / math.factorial(k)
+
+
 def _signatures(sets: pa.RecordBatch, threshold: Fraction, class_floors: Sequence[int]) -> pa.Table:
     """Sign each set once for every power of two under which the smaller of a similar pair can fall.
 

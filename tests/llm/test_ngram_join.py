@@ -152,4 +152,4 @@ def test_similar_sets_share_a_signature_that_their_sizes_allow(spark, threshold)
     for (a, ours), (b, theirs) in combinations(zip(map(set, sets), signed), 2):
         if len(a & b) >= threshold * len(a | b):
             assert any(ours[s] >= len(b) and theirs[s] >= len(a) for s in ours.keys() & theirs)
-    assert all(len(own) <= 30 * len(tokens) / threshold**2 for own, tokens in zip(signed, sets))
+    assert all(len(own) <= 50 * len(tokens) for own, tokens in zip(signed, sets))
