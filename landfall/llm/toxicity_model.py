@@ -21,7 +21,7 @@ WINDOW_WORDS, STRIDE_WORDS = 192, 160
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7), (4, 6)
 _EMBEDDING_ROWS, _EMBEDDING_SIZE, _HIDDEN = 4096, 2, 8
 # Embeddings enter faintly, so that they learn slowly and cannot memorize a small sample.
-_EMBEDDING_SCALE = 0.02
+_EMBEDDING_SCALE = 0.1
 
 # How many times more often a telling word is taken to be in a toxic text than in a clean one.
 _TELLING_RATIO = 30
