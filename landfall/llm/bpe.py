@@ -67,6 +67,7 @@ class BacktrackingEncoder:
         # This never matches, but an automaton without words cannot be searched.
         self._automaton.add_word(chr(_PARTING + 1), 0)
         # Tokens of one or two bytes match nearly everywhere, and are cheaper to look up by place.
+        # In sorted order, a single byte fills its row of this table before its pairs are entered.
         self._short = np.zeros((_PARTING + 1, _PARTING + 1), np.int32)
         for token, rank in sorted(self._ranks.items()):
             if len(token) > 2:
@@ -167,10 +168,7 @@ class BytePairCodec:
         ranks = self._ranks
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = BacktrackingEncoder(ranks.value)
-            named = (pa.record_batch({"text": texts}) for texts in batches)
-            for batch in in_slices(named, size=SLICE_BYTES):
-                yield encoder.encode(batch["text"])
+            return _encoded(batches, ranks.value)
 
         return F.arrow_udf(encode, "array<int>")(text)
 
@@ -179,30 +177,54 @@ class BytePairCodec:
         ranks = self._ranks
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array(map(by_id.get, range(-1, max(by_id) + 2)), pa.binary())
+            decoder = _Decoder(ranks.value)
             for lists in batches:
                 for start in range(0, len(lists), _ROWS_PER_DECODE):
-                    yield _decode(lists.slice(start, _ROWS_PER_DECODE), tokens)
+                    yield decoder.decode(lists.slice(start, _ROWS_PER_DECODE))
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and their ``decoded`` bytes, from one Python process instead of two."""
+        ranks = self._ranks
+
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = _Decoder(ranks.value)
+            for ids in _encoded(batches, ranks.value):
+                for start in range(0, len(ids), _ROWS_PER_DECODE):
+                    part = ids.slice(start, _ROWS_PER_DECODE)
+                    yield pc.make_struct(part, decoder.decode(part), field_names=["ids", "decoded"])
+
+        return F.arrow_udf(round_trip, "ids array<int>, decoded binary")(text)
+
+
+def _encoded(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.ListArray]:
+    encoder, named = BacktrackingEncoder(ranks), (pa.record_batch({"text": t}) for t in batches)
+    return (encoder.encode(batch["text"]) for batch in in_slices(named, size=SLICE_BYTES))
+
+
+class _Decoder:
+    """The tokens by id, with a null before the first and after the last."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(-1, max(by_id) + 2)), pa.binary())
 
-def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    """``tokens`` has a null before the first id and after the last."""
-    ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 2)
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    joined = pc.binary_join(list_array(tokens.take(ids + 1), offsets), b"")
-    return pc.if_else(lists.is_valid(), joined, None)
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(self._tokens) - 2)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(list_array(self._tokens.take(ids + 1), offsets), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
 
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it, and digest both."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     texts = texts_of(read_table(spark, data_dir, "documents"))
-    return texts.select("doc_id", codec.encode("text").alias("ids")).select(
+    return texts.select("doc_id", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "bigint(size(coded.ids)) AS n_tokens",
+        "sha2(array_join(CAST(coded.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )

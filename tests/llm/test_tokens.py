@@ -61,7 +61,9 @@ def test_awkward_texts_encode_as_in_the_library_and_decode_back(spark, ranks):
     codec, encode = BytePairCodec(spark, ranks), library_encoder(ranks)
     rows = frame(spark, "ids int, text string", [(None, text) for text in texts])
     found = rows.select(codec.encode("text").alias("ids")).withColumn("back", codec.decode("ids"))
-    assert found.collect() == [(encode(text or ""), (text or "").encode()) for text in texts]
+    expected = [(encode(text or ""), (text or "").encode()) for text in texts]
+    assert found.collect() == expected
+    assert [row[0] for row in rows.select(codec.round_trip("text")).collect()] == expected
     assert rows.limit(0).select(codec.encode("text")).collect() == []
 
 
