@@ -1,5 +1,6 @@
 """Train a toxicity classifier on labelled documents, and score or filter a corpus with it."""
 
+import pickle
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    It is fitted on a repeatable sample of whole texts: for each class at most ``max_texts``, of
+    One task fits it on a repeatable sample of whole texts: for each class at most ``max_texts``, of
     ``max_bytes`` together, none longer than a twentieth of that. Null ids, texts and labels are
     not learned from, and a document that is labelled both ways counts as toxic. If a class has no
     text, the model gives every text the share of toxic labels.
@@ -44,9 +45,15 @@ def train_toxicity(
     drawn = drawn.where(F.octet_length("text") <= max_bytes // 20)
     in_turn = Window.partitionBy("is_toxic").orderBy(lot, "text")
     so_far = F.sum(F.octet_length("text")).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
-    sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).toArrow()
-    sample = sample.sort_by([("is_toxic", "ascending"), ("so_far", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy(), base_rate, steps)
+    sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("is_toxic", "ascending"), ("so_far", "ascending")])
+        model = fit(rows["text"].combine_chunks(), rows["is_toxic"].to_numpy(), base_rate, steps)
+        return pa.table({"model": [pickle.dumps(vars(model))]})
+
+    trained = sample.groupBy().applyInArrow(train, "model binary").first()
+    return ToxicityModel(**pickle.loads(trained.model)) if trained else ToxicityModel(base_rate)
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
