@@ -99,11 +99,16 @@ class KeyFilter:
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         return cls(checkpointed(words), on)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and those that surely do not."""
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether the row may have one of the keys."""
         word, bits = _filter_bits(self.on)
         tested = rows.join(F.broadcast(self.words), word == F.col("_word"), "left")
         passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return tested.select(*rows.columns, passes.alias(name))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely do not."""
+        tested, passes = self.flag(rows, "_passes"), F.col("_passes")
         return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
 
 

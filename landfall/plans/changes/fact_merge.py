@@ -7,7 +7,9 @@ from landfall.operators.rows import union_all
 from landfall.plans.changes.immigration import run_upsert_immigration
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.star.facts import (
+    ALL_FACTS,
     FACT_GRAIN,
+    FactScope,
     append_facts,
     match_arrivals,
     number_facts,
@@ -25,26 +27,28 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     return facts.select(FACT_GRAIN).dropna().distinct()
 
 
-def merge_fact_changes(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+def merge_fact_changes(
+    warehouse: Warehouse, facts: DataFrame, scope: FactScope = ALL_FACTS
+) -> DataFrame:
     """Make the fact table hold exactly ``facts``, and return the deletes and inserts it took.
 
     The table must hold :func:`distinct_facts`. An unchanged fact keeps its ``factid``, and an
-    inserted one gets a key that no fact has ever had.
+    inserted one gets a key that no fact has ever had. A caller who knows that the table and
+    ``facts`` differ only within some ``scope`` spares all other facts the shuffle.
     """
-    stored = warehouse.read(FACT)
-    wanted = distinct_facts(facts).selectExpr("*", "true AS is_wanted")
+    stored, untouched = scope.split(warehouse.read(FACT))
+    wanted = distinct_facts(scope.within(facts)).selectExpr("*", "true AS is_wanted")
     with Workspace(warehouse.spark) as work:
         compared = work.store(stored.join(wanted, FACT_GRAIN, "full"))
         kept = compared.where("is_wanted AND factid IS NOT NULL").select(*stored.columns)
-        deletes = compared.where("is_wanted IS NULL")
+        deletes = work.result(compared.where("is_wanted IS NULL"))
         new = compared.where("factid IS NULL")
-        inserts = work.store(number_facts(warehouse, new, repeatable=True))
-        warehouse.replace(FACT, kept.unionByName(inserts))
-        changes = (
-            rows.selectExpr(f"'{kind}' AS change_type", "factid", *FACT_GRAIN)
-            for kind, rows in (("delete", deletes), ("insert", inserts))
-        )
-        return work.result(union_all(changes))
+        inserts = work.result(number_facts(warehouse, new, repeatable=True))
+        warehouse.replace(FACT, union_all([untouched, kept, inserts]))
+    return union_all(
+        rows.selectExpr(f"'{kind}' AS change_type", "factid", *FACT_GRAIN)
+        for kind, rows in (("delete", deletes), ("insert", inserts))
+    )
 
 
 def run_merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,18 @@ def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("key", F.struct(*columns))
 
 
-def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:
-    """The readings after the feed: a slot's last message replaces all its rows, even by a null."""
+def _revise(readings: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`merge_readings` in two: the rows that needed no shuffle, and the others."""
     revised = latest_per_key(feed, SLOT, ["sent_at", "delivery_id"])
     suspects, untouched = KeyFilter.of(feed, SLOT).split(readings)
     kept = _keyed(suspects, *SLOT).join(_keyed(revised, *SLOT), "key", "left_anti")
-    return union_all(rows.select(READING_FIELDS) for rows in (untouched, kept, revised))
+    reworked = union_all(rows.select(READING_FIELDS) for rows in (kept, revised))
+    return untouched.select(READING_FIELDS), reworked
+
+
+def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The readings after the feed: a slot's last message replaces all its rows, even by a null."""
+    return union_all(_revise(readings, feed))
 
 
 def readings_by_year(spark: SparkSession, path: str) -> PartedDataset:
@@ -49,7 +55,8 @@ def refresh_city_climate(
     marked ``new``, ``changed`` or ``same``. A run that breaks off is mended by running it again.
     """
     before = _keyed(climate.read(), "city")
-    readings.replace_parts(merge_readings(readings.read(readings.parts_of(feed)), feed))
+    untouched, revised = _revise(readings.read(readings.parts_of(feed)), feed)
+    readings.replace_parts(revised, kept=untouched)
     merged = readings.read()
 
     concerned = Lookup.of(_keyed(city_readings(feed), "city").select("key").distinct())

@@ -1,5 +1,6 @@
 """All four tables of the star, kept in step as messages, readings and port editions come in."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date
@@ -10,18 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import together
+from landfall.functions.records import record_key
 from landfall.operators import checks
 from landfall.operators.aggregates import duplicate_keys
+from landfall.operators.joins import KeyFilter, lookup_join
 from landfall.plans.changes.fact_merge import merge_fact_changes
 from landfall.plans.changes.immigration import extract_versions, live_arrivals, upsert_immigration
 from landfall.plans.changes.readings import readings_by_year, refresh_city_climate
 from landfall.plans.ports.editions import assess_editions
 from landfall.plans.staging.labels import parse_port_codes
 from landfall.plans.staging.temperatures import city_climate
-from landfall.plans.star.facts import FACT_GRAIN, match_arrivals, stored_port_cities
+from landfall.plans.star.facts import (
+    ALL_FACTS,
+    FACT_GRAIN,
+    FactScope,
+    match_arrivals,
+    stored_port_cities,
+)
 from landfall.plans.star.gate import check_warehouse
 from landfall.plans.star.refresh import facts_with_dimensions
-from landfall.plans.star.schema import AIRPORTCODE, IMMIGRATION, TEMPERATURE
+from landfall.plans.star.schema import AIRPORTCODE, IMMIGRATION, TABLES, TEMPERATURE
 from landfall.sources.folders import Folder
 from landfall.sources.inputs import Inputs
 from landfall.sources.versions import VersionedDataset
@@ -39,6 +48,9 @@ class RollingStar:
     ``folder`` keeps all that is known, including the rows that the tables' rules keep out for now,
     and the history of the facts. Every step may be repeated, so a round that broke off is simply
     applied again; one that was finished is not.
+
+    A round shuffles only the facts whose arrival it mentions or whose port it changes. If the
+    tables are not as a finished round left them, it compares all facts instead.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str):
@@ -64,7 +76,7 @@ class RollingStar:
             undated = port_labels.selectExpr("date(NULL) AS edition_date", "label_line")
             return self._ports.replace(parse_port_codes(undated))
 
-        return self._apply(0, arrivals, climate, ports)
+        return self._apply(0, None, arrivals, climate, ports)
 
     def apply_round(
         self, number: int, messages: DataFrame, revisions: DataFrame, editions: DataFrame
@@ -72,6 +84,7 @@ class RollingStar:
         """Bring the tables up to date with some deliveries, and report the quality checks."""
         return self._apply(
             number,
+            messages,
             partial(upsert_immigration, self._arrivals, messages),
             partial(refresh_city_climate, self._readings, self._climate, revisions),
             partial(self._newest_ports, editions),
@@ -81,20 +94,45 @@ class RollingStar:
         """The rows that the last round left out of a dimension, because they break a rule."""
         return VersionedDataset(self.warehouse.spark, f"{self._folder.path}/set_aside/{table.name}")
 
-    def _apply(self, number: int, *updates: Callable[[], DataFrame]) -> DataFrame:
+    def _apply(
+        self, number: int, messages: DataFrame | None, *updates: Callable[[], DataFrame]
+    ) -> DataFrame:
         warehouse, finished = self.warehouse, self._folder / "finished"
         if not (finished / str(number)).exists():
-            loads = zip((IMMIGRATION, TEMPERATURE, AIRPORTCODE), updates)
-            together(warehouse.spark, *(partial(self._load, *load) for load in loads))
-            facts = match_arrivals(warehouse.read(IMMIGRATION), stored_port_cities(warehouse))
-            merge_fact_changes(warehouse, facts)
-            self._record(number)
+            self._update_tables(number, messages, *updates)
             finished.mark(str(number))
         report = check_warehouse(warehouse)
         if failed := checks.failures(report):
             log.warning("after round %d: %s", number, checks.describe(failed))
         return report
 
+    def _update_tables(
+        self, number: int, messages: DataFrame | None, *updates: Callable[[], DataFrame]
+    ) -> None:
+        warehouse, in_step = self.warehouse, self._folder / "in_step"
+        mentioned, scope = None, ALL_FACTS
+        if messages is not None and (in_step / self._fingerprint()).exists():
+            waiting = self.set_aside(IMMIGRATION).read().select("cicid")
+            mentioned = KeyFilter.of(messages.select(record_key()).union(waiting), ["cicid"])
+            earlier = stored_port_cities(warehouse).rows
+
+        loads = zip((IMMIGRATION, TEMPERATURE, AIRPORTCODE), updates, (mentioned, None, None))
+        together(warehouse.spark, *(partial(self._load, *load) for load in loads))
+        cities = stored_port_cities(warehouse)
+        if mentioned:
+            moved = earlier.union(cities.rows).groupBy("code", "city").count().where("count = 1")
+            scope = FactScope((mentioned, KeyFilter.of(moved, ["code"])))
+        merge_fact_changes(warehouse, match_arrivals(warehouse.read(IMMIGRATION), cities), scope)
+        self._record(number, scope)
+        in_step.mark(self._fingerprint())
+
+    def _fingerprint(self) -> str:
+        """A name that changes with every write to the arrivals, the history or a table."""
+        datasets = (self._arrivals, self.history, *map(self.warehouse.versions, TABLES))
+        versions = (dataset.current() for dataset in datasets)
+        files = [version and (version.name, version.names()) for version in versions]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
     def _newest_ports(self, editions: DataFrame) -> DataFrame:
         ports = self._ports.read()
         accepted = assess_editions(editions).where("accepted")
@@ -105,16 +143,20 @@ class RollingStar:
         labels = editions.where(F.col("edition_date") == newest)
         return self._ports.replace(parse_port_codes(labels))
 
-    def _load(self, table: TableSpec, update: Callable[[], DataFrame]) -> None:
+    def _load(
+        self, table: TableSpec, update: Callable[[], DataFrame], unchecked: KeyFilter | None
+    ) -> None:
+        """Load the sound rows. Keys outside ``unchecked`` are known to be unique."""
         rows = table.conform(update())
-        rows = rows.join(duplicate_keys(rows, [table.key]), table.key, "left")
+        suspects = unchecked.split(rows)[0] if unchecked else rows
+        rows = lookup_join(rows, duplicate_keys(suspects, [table.key]), [table.key], "left")
         is_faulty = F.greatest(F.isnotnull("n"), *checks.row_rules(rows, table).values())
         self.set_aside(table).replace(rows.where(is_faulty).drop("n"))
         self.warehouse.replace(table, rows.where(~is_faulty))
 
-    def _record(self, number: int) -> None:
+    def _record(self, number: int, scope: FactScope) -> None:
         """Close the history's rows of facts that have gone, and open rows for the new ones."""
-        now = facts_with_dimensions(self.warehouse).selectExpr(
+        now = facts_with_dimensions(self.warehouse, scope).selectExpr(
             "factid",
             *FACT_GRAIN,
             f"{number} AS added_round",
@@ -122,13 +164,23 @@ class RollingStar:
             "visatype",
             "avg_temp",
         )
-        before = self.history.read() if self.history.current() else now.limit(0)
+        history = self.history.read() if self.history.current() else now.limit(0)
+        before, untouched = scope.split(history)
         merged = {name: f"coalesce(now.{name}, before.{name})" for name in now.columns} | {
             "added_round": "least(now.added_round, before.added_round)",
             "removed_round": f"if(now.factid IS NULL, nvl(before.removed_round, {number}), NULL)",
         }
         both = now.alias("now").join(before.alias("before"), "factid", "full")
-        self.history.replace(both.selectExpr(*(f"{sql} AS {name}" for name, sql in merged.items())))
+        reworked = both.selectExpr(*(f"{sql} AS {name}" for name, sql in merged.items()))
+        self.history.replace(reworked.unionByName(self._with_current_climate(untouched)))
+
+    def _with_current_climate(self, history: DataFrame) -> DataFrame:
+        """Bring ``avg_temp`` up to date in the rows of facts that are still there."""
+        ports, climate = map(self.warehouse.read, (AIRPORTCODE, TEMPERATURE))
+        means = climate.join(ports, "city", "left_semi").selectExpr("city", "avg_temp AS latest")
+        mean = F.expr("if(removed_round IS NULL, latest, avg_temp)")
+        joined = lookup_join(history, means, ["city"], "left")
+        return joined.withColumn("avg_temp", mean).drop("latest")
 
 
 def run_roll_star_forward(spark: SparkSession, data_dir: str) -> DataFrame:

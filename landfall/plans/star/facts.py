@@ -1,12 +1,14 @@
 """The fact table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.records import is_air, is_new_record, port
 from landfall.functions.text import ColumnOrName
 from landfall.operators.aggregates import count_by
-from landfall.operators.joins import Lookup
+from landfall.operators.joins import KeyFilter, Lookup
 from landfall.operators.keys import number_rows
 from landfall.plans.staging.arrivals import clean_arrivals
 from landfall.plans.staging.labels import parse_port_codes
@@ -19,6 +21,33 @@ from landfall.sources.workspace import passing_folder
 FACT_GRAIN = ["cicid", "city", "code"]
 
 
+@dataclass(frozen=True)
+class FactScope:
+    """The facts that a change may concern: those whose ``cicid`` or ``code`` passes a filter.
+
+    Without any filter, all facts are concerned.
+    """
+
+    filters: tuple[KeyFilter, ...] = ()
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows within the scope and those outside it, without a shuffle."""
+        if not self.filters:
+            return rows, rows.limit(0)
+        flags = [f"_passes_{number}" for number in range(len(self.filters))]
+        for key_filter, flag in zip(self.filters, flags):
+            rows = key_filter.flag(rows, flag)
+        is_within = F.expr(" OR ".join(flags))
+        return rows.where(is_within).drop(*flags), rows.where(~is_within).drop(*flags)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows within the scope."""
+        return self.split(rows)[0]
+
+
+ALL_FACTS = FactScope()
+
+
 def ports_and_climate(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The two small dimensions, straight from the input tables."""
     return parse_port_codes(inputs.port_labels), city_climate(inputs.temperature_readings)

@@ -7,7 +7,13 @@ from landfall.operators.joins import lookup_join
 from landfall.plans.staging.datasets import stage_tables
 from landfall.plans.staging.temperatures import CLIMATE_STATISTICS
 from landfall.plans.star.dimensions import read_staged, replace_tables, validate
-from landfall.plans.star.facts import FACT_GRAIN, append_arrivals, stored_port_cities
+from landfall.plans.star.facts import (
+    ALL_FACTS,
+    FACT_GRAIN,
+    FactScope,
+    append_arrivals,
+    stored_port_cities,
+)
 from landfall.plans.star.gate import check_warehouse
 from landfall.plans.star.schema import AIRPORTCODE, FACT, IMMIGRATION, TABLES, TEMPERATURE
 from landfall.sources.inputs import Inputs
@@ -36,10 +42,11 @@ def refresh_star(warehouse: Warehouse, staged_dir: str, enforce: bool = False) -
     return checks.enforce(report) if enforce else report
 
 
-def facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
-    """Each stored fact with its visa type, its port's state and its city's climate."""
+def facts_with_dimensions(warehouse: Warehouse, scope: FactScope = ALL_FACTS) -> DataFrame:
+    """Each stored fact in ``scope`` with its visa type, its port's state and its city's climate."""
     places = warehouse.read(AIRPORTCODE).join(warehouse.read(TEMPERATURE), "city")
-    arrivals = warehouse.read(FACT).join(warehouse.read(IMMIGRATION), "cicid")
+    visas = scope.within(warehouse.read(IMMIGRATION).withColumnRenamed("i94port", "code"))
+    arrivals = scope.within(warehouse.read(FACT)).join(visas.drop("code"), "cicid")
     return lookup_join(arrivals, places, ["code", "city"]).select(
         "factid", *FACT_GRAIN, "visatype", "statename", *CLIMATE_STATISTICS
     )

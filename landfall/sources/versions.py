@@ -14,6 +14,9 @@ from landfall.sources.folders import Folder
 
 COMPLETE = "_COMPLETE"
 
+# Versions are written often and kept, and Spark's default codec barely shrinks a column of keys.
+_CODEC = "zstd"
+
 
 def _numbers(root: Folder) -> list[int]:
     return sorted(int(name[1:]) for name in root.names() if name[0] == "v" and name[1:].isdigit())
@@ -59,7 +62,7 @@ class VersionedDataset:
         """Make ``rows``, or else an empty folder, the content, together with some marker files."""
         version = _next_version(self._root)
         if rows is not None:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, compression=_CODEC)
         for mark in (*marks, COMPLETE):
             version.mark(mark)
         return version
@@ -111,11 +114,20 @@ class PartedDataset:
         paths = ((self._root / folders[part]).path for part in wanted)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def replace_parts(self, rows: DataFrame, stamp: int | None = None) -> None:
-        """Make ``rows`` the content of the parts that they belong in. Others keep their files."""
+    def replace_parts(
+        self, rows: DataFrame, stamp: int | None = None, kept: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the content of the parts that they belong in. Others keep their files.
+
+        ``kept`` are further rows, read from this dataset. They lie together by part already, and
+        are written without a shuffle.
+        """
         folders, version = self._listing()["parts"], _next_version(self._root)
-        parted = rows.select(*self._schema.names, self.part.alias("part"))
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(version.path)
+        columns = [*self._schema.names, self.part.alias("part")]
+        parted = rows.select(columns).hint("rebalance", "part")
+        if kept is not None:
+            parted = parted.unionByName(kept.select(columns))
+        parted.write.partitionBy("part").parquet(version.path, compression=_CODEC)
         names = (name for name in version.names() if name.startswith("part="))
         new = {name.removeprefix("part="): f"{version.name}/{name}" for name in names}
         version.write_note(COMPLETE, json.dumps({"stamp": stamp, "parts": folders | new}))
