@@ -1,12 +1,24 @@
 """Grouped summaries. All reduce each task's rows before the shuffle."""
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from landfall import settings
 from landfall.functions.temperatures import rounded_mean, to_degrees
 from landfall.functions.text import ColumnOrName
+from landfall.operators import kernels
+
+_CHUNK_BYTES = 16 * 2**20
+
+# The types that Arrow can group by and hands back unchanged.
+_FLAT_TYPES = set(
+    "string binary boolean byte short integer long float double decimal date timestamp "
+    "timestamp_ntz".split()
+)
 
 
 def count_by(rows: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFrame:
@@ -14,6 +26,39 @@ def count_by(rows: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFrame
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def group_many(rows: DataFrame, keys: Sequence[str], table_rows: int) -> GroupedData:
+    """Group by keys that are mostly different. Each grouped row stands for ``copies`` equal rows.
+
+    A plain ``groupBy`` holds all the keys that a task reads, and then a fixed share of all there
+    are. Here copies are folded a chunk at a time, which is enough to thin out a hot key, and the
+    number of tasks follows ``table_rows``, the length of the table that the rows derive from.
+    """
+    folded = count_by(rows, *rows.columns, name="copies")
+    if all(field.dataType.typeName() in _FLAT_TYPES for field in rows.schema):
+        fold = partial(kernels.count_chunk_copies, chunk_bytes=_CHUNK_BYTES)
+        folded = rows.mapInArrow(fold, folded.schema)
+    return _spread(folded, keys, table_rows)
+
+
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_no`` from 0 and ``value``, null included, the number ``n`` of rows that have it.
+
+    It works like :func:`group_many`, and folds the values before they get a row each.
+    """
+    kind = rows.select(F.array(*columns)).schema[0].dataType.elementType
+    alike = rows.select(*(F.col(c).cast(kind).alias(f"c{at}") for at, c in enumerate(columns)))
+    fold = partial(kernels.count_chunk_values, chunk_bytes=_CHUNK_BYTES)
+    folded = alike.mapInArrow(fold, f"column_no int, value {kind.simpleString()}, copies bigint")
+    return _spread(folded, ["column_no", "value"], rows.count()).agg(F.sum("copies").alias("n"))
+
+
+def _spread(folded: DataFrame, keys: Sequence[str], table_rows: int) -> GroupedData:
+    spark = folded.sparkSession
+    tasks = math.ceil(table_rows / settings.task_rows(spark))
+    cores = min(spark.sparkContext.defaultParallelism, settings.shuffle_partitions(spark))
+    return folded.repartition(max(tasks, cores), *keys).groupBy(*keys)
+
+
 def total_of(rows: DataFrame, column: str) -> Column:
     """The sum of a column over all of ``rows``, as a value that any other frame can use."""
     return rows.agg(F.sum(column)).scalar()

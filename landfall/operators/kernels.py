@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_copies(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
     """The different rows of each batch, with their number of ``copies`` there."""
     for batch in batches:
         groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
@@ -22,6 +22,36 @@ def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.to_batches()
 
 
+def count_chunk_copies(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """:func:`count_copies` over chunks of several batches, in which more copies meet."""
+    return count_copies(_chunks(batches, chunk_bytes))
+
+
+def count_chunk_values(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Per chunk and ``column_no``, each different ``value`` with its number of ``copies``."""
+    for chunk in _chunks(batches, chunk_bytes):
+        for number, column in enumerate(chunk.columns):
+            values, copies = pc.value_counts(column).flatten()
+            numbers = pa.array(np.full(len(values), number, np.int32))
+            yield pa.record_batch([numbers, values, copies], ["column_no", "value", "copies"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= chunk_bytes:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
 def contract_links(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """Replace ``(node, parent)`` links by links to the smallest node reachable within a chunk."""
     chunk: list[pa.RecordBatch] = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import is_missing
 from landfall.functions.values import read_integer
-from landfall.operators.aggregates import count_by, most_frequent
+from landfall.operators.aggregates import count_by, count_values, most_frequent
 from landfall.operators.rows import one_row_each
 from landfall.plans.staging.temperatures import is_in_country, is_in_month
 from landfall.sources.inputs import ARRIVAL_FIELDS, Inputs
@@ -51,13 +51,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column, the figures needed to decide on its type and width. All are exact.
 
     The values of all columns are counted in one scan and one shuffle, and each distinct value is
-    examined once.
+    examined once. The number of rows is taken first, to size that shuffle.
     """
-    counts = count_by(
-        rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value")),
-        "column_no",
-        "value",
-    )
+    counts = count_values(rows, columns)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.landfall.broadcastBytes"
 HOT_KEY_ROWS = "spark.landfall.hotKeyRows"
 TASK_LINKS = "spark.landfall.taskLinks"
+TASK_ROWS = "spark.landfall.taskRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -25,6 +26,11 @@ def task_links(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_LINKS, "1000000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of a table whose different values one task should count."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
