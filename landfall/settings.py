@@ -27,7 +27,7 @@ def task_links(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of a table whose different values one task should count."""
+    """One task's share of a table, in rows: of values to count, or in a CSV file to read."""
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall import settings
 from landfall.operators.skew import piece_of, pieces_per_key
 from landfall.sources.workspace import replacing
 
@@ -37,8 +38,12 @@ def scan_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header, that :func:`scan_csv` reads back."""
-    rows.write.options(**_CSV_DIALECT, lineSep="\n").csv(path)
+    """Write a new folder of CSV files, each with a header, that :func:`scan_csv` reads back.
+
+    A field may hold line breaks, so a file has to be read whole by one task and is kept short.
+    """
+    most_rows = settings.task_rows(rows.sparkSession)
+    rows.write.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=most_rows).csv(path)
 
 
 def scan_text(

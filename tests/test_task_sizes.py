@@ -1,13 +1,18 @@
 """A longer table makes more tasks, and not larger ones."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
 from landfall import settings
+from landfall.jobs import all_jobs
 from landfall.operators import kernels
 from landfall.plans.quality.profiles import profile_columns
-from tests.comparison import rows_of
+from landfall.sources import raw_files
+from tests.comparison import assert_matches_definition, rows_of
 from tests.plans import stages_of
+from tests.tables import port_line, reading, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +44,32 @@ def test_a_profile_takes_more_tasks_for_more_rows(small_tasks, length):
         ("a", 0, 0, length, length, len(str(length - 1)), "0", 1),
         ("b", length - 5, 5, 0, 1, 0, "", 5),
     ]
+
+
+@pytest.fixture
+def csv_files_of(small_tasks, tmp_path, monkeypatch):
+    """Run a job on 250 arrivals and readings, check its rows, and count each source's files."""
+    flight = {"i94mode": "1", "i94port": "AAA", "visatype": "B\n2"}
+    folder = write_tables(
+        tmp_path,
+        arrival_records=[flight | {"row_no": at, "cicid": str(at)} for at in range(250)],
+        temperature_readings=[reading(f"{1750 + at}-02-01", "4", "Salem") for at in range(250)],
+        port_labels=[(port_line("AAA", "SALEM, OR"),)],
+    )
+    files, scan_csv = {}, raw_files.scan_csv
+
+    def counting_scan(spark, path, *options):
+        rows = scan_csv(spark, path, *options)
+        files[Path(path).name] = len(rows.inputFiles())
+        return rows
+
+    def run(job: str) -> dict[str, int]:
+        assert_matches_definition(job, all_jobs()[job](small_tasks, folder), folder)
+        return files
+
+    monkeypatch.setattr(raw_files, "scan_csv", counting_scan)
+    return run
+
+
+def test_arrivals_are_cleaned_from_short_files(csv_files_of):
+    assert csv_files_of("clean_arrivals") == {"arrivals.csv": 3}
