@@ -73,3 +73,7 @@ def csv_files_of(small_tasks, tmp_path, monkeypatch):
 
 def test_arrivals_are_cleaned_from_short_files(csv_files_of):
     assert csv_files_of("clean_arrivals") == {"arrivals.csv": 3}
+
+
+def test_a_resumed_build_reads_short_files(csv_files_of):
+    assert csv_files_of("resume_star_build") == {"arrivals.csv": 3, "temperatures.csv": 3}
