@@ -77,3 +77,7 @@ def test_arrivals_are_cleaned_from_short_files(csv_files_of):
 
 def test_a_resumed_build_reads_short_files(csv_files_of):
     assert csv_files_of("resume_star_build") == {"arrivals.csv": 3, "temperatures.csv": 3}
+
+
+def test_all_sources_are_staged_from_short_files(csv_files_of):
+    assert csv_files_of("stage_sources") == {"arrivals.csv": 3, "temperatures.csv": 3}
