@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.records import admission_number, arrival_date, record_key
 from landfall.functions.text import or_blank, tidy_code
-from landfall.operators.aggregates import count_by
+from landfall.operators.aggregates import group_many
 from landfall.operators.joins import KeyFilter
 from landfall.operators.rows import one_row_each, select_once, union_all
 from landfall.sources.files import write_parquet
@@ -46,8 +46,26 @@ def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows with all their text in one field. Rows that differ stay different.
+
+    Spark spends up to 15 bytes on a field beyond its text, which is more than most raw fields hold.
+    """
+
+    def escaped(name: str) -> Column:
+        text = F.replace(F.replace(name, F.lit("~"), F.lit("~~")), F.lit("|"), F.lit("~|"))
+        return F.coalesce(text, F.lit("~0"))
+
+    texts = (escaped(name) for name, kind in rows.dtypes if kind == "string")
+    others = (name for name, kind in rows.dtypes if kind != "string")
+    packed = rows.select(F.concat_ws("|", *texts).cast("binary"), *others)
+    return packed.toDF(*(f"field_{number}" for number in range(len(packed.columns))))
+
+
 def _duplicate_report(name: str, rows: DataFrame) -> DataFrame:
-    figures = count_by(rows, *rows.columns, name="copies").selectExpr(
+    packed = _packed(rows)
+    groups = group_many(packed, packed.columns, rows.count())
+    figures = groups.agg(F.sum("copies").alias("copies")).selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "count(*) AS distinct_rows",
         "row_count - distinct_rows AS surplus_rows",
@@ -58,7 +76,10 @@ def _duplicate_report(name: str, rows: DataFrame) -> DataFrame:
 
 
 def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table, how many rows repeat another in every column, from one scan of it."""
+    """Per named table, how many rows repeat another in every column, from one scan of its values.
+
+    The number of rows is taken first, to size the shuffle.
+    """
     return union_all(_duplicate_report(name, rows) for name, rows in tables.items())
 
 

@@ -1,5 +1,6 @@
 """A longer table makes more tasks, and not larger ones."""
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pytest
 from landfall import settings
 from landfall.jobs import all_jobs
 from landfall.operators import kernels
+from landfall.plans.quality.duplicates import duplicate_row_counts
 from landfall.plans.quality.profiles import profile_columns
 from landfall.sources import raw_files
 from tests.comparison import assert_matches_definition, rows_of
 from tests.plans import stages_of
-from tests.tables import port_line, reading, write_tables
+from tests.tables import frame, port_line, reading, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,33 @@ def test_a_resumed_build_reads_short_files(csv_files_of):
 
 def test_all_sources_are_staged_from_short_files(csv_files_of):
     assert csv_files_of("stage_sources") == {"arrivals.csv": 3, "temperatures.csv": 3}
+
+
+def test_repeated_rows_are_counted_by_more_tasks_for_more_rows(small_tasks):
+    rows = small_tasks.range(0, 2000, 1, 2).selectExpr("string(least(id, 499)) AS a", "1 AS copies")
+    report = duplicate_row_counts({"t": rows})
+    assert most_tasks(report) == 20
+    assert rows_of(report) == [("t", 2000, 500, 1500, 1501, False)]
+
+
+def test_wide_rows_are_shuffled_in_less_room_than_their_fields_take(spark):
+    def shuffled_bytes(action) -> int:
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+    fields = (f"string(pmod(hash(id, {at}), 30)) AS c{at}" for at in range(28))
+    rows = spark.range(0, 20000, 1, 2).selectExpr(*fields)
+    packed = shuffled_bytes(duplicate_row_counts({"t": rows}).collect)
+    assert packed < 0.6 * shuffled_bytes(rows.distinct().count)
+
+
+def test_no_text_makes_different_rows_look_alike(spark):
+    texts = [None, *("".join(text) for n in range(4) for text in product("~|0", repeat=n))]
+    pairs = list(product(texts, repeat=2))
+    tables = {
+        "lists": spark.range(4).selectExpr("array(id % 3) AS a"),
+        "texts": frame(spark, "a string, b string", [*pairs, (None, None)]),
+    }
+    assert rows_of(duplicate_row_counts(tables)) == [
+        ("lists", 4, 3, 1, 2, False),
+        ("texts", len(pairs) + 1, len(pairs), 1, 2, False),
+    ]
