@@ -27,7 +27,8 @@ def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
     """The keys that would repeat if the feed were simply added to the extract.
 
     Keys are grouped both as written (``basis`` ``raw``) and as integers (``typed``), where
-    different spellings meet. Missing and unreadable keys form the group ``''``.
+    different spellings meet. Missing and unreadable keys form the group ``''``. The number of rows
+    is taken first, to size the shuffle.
     """
     keys = records.selectExpr("cicid", "true AS in_extract").unionByName(
         feed.selectExpr("cicid", "false AS in_extract")
@@ -38,12 +39,10 @@ def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
             {"basis": "typed", "key_text": or_blank(record_key().cast("string"))},
         ]
     )
-    return (
-        keys.select(spellings, "in_extract")
-        .groupBy("basis", "key_text")
-        .agg(F.count("*").alias("row_count"), F.count_if("in_extract").alias("extract_rows"))
-        .where("row_count > 1")
-    )
+    groups = group_many(keys.select(spellings, "in_extract"), ["basis", "key_text"], keys.count())
+    return groups.agg(
+        F.expr("sum(copies) AS row_count"), F.expr("sum(if(in_extract, copies, 0)) AS extract_rows")
+    ).where("row_count > 1")
 
 
 def _packed(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from landfall import settings
 from landfall.jobs import all_jobs
 from landfall.operators import kernels
-from landfall.plans.quality.duplicates import duplicate_row_counts
+from landfall.plans.quality.duplicates import duplicate_arrival_keys, duplicate_row_counts
 from landfall.plans.quality.profiles import profile_columns
 from landfall.sources import raw_files
 from tests.comparison import assert_matches_definition, rows_of
@@ -113,3 +113,16 @@ def test_no_text_makes_different_rows_look_alike(spark):
         ("lists", 4, 3, 1, 2, False),
         ("texts", len(pairs) + 1, len(pairs), 1, 2, False),
     ]
+
+
+def test_repeated_keys_are_found_by_more_tasks_and_a_hot_key_is_folded_first(small_tasks):
+    records = small_tasks.range(0, 1998, 1, 2).selectExpr("if(id < 50, string(id), NULL) AS cicid")
+    repeated = duplicate_arrival_keys(records, frame(small_tasks, "cicid string", [["7.0"], ["x"]]))
+    stages = stages_of(small_tasks, repeated.collect)
+    assert max(stage.numCompleteTasks() for stage in stages) == 20
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 120
+    assert rows_of(repeated) == [
+        ("raw", "", 1948, 1948),
+        ("typed", "", 1949, 1948),
+        ("typed", "7", 2, 1),
+    ]
