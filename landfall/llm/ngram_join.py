@@ -25,6 +25,7 @@ from landfall.llm.arrays import (
     ranges,
     run_starts,
 )
+from landfall.llm.memory import releasing, small_batches
 from landfall.llm.repeats import Entries, repeated_keys
 from landfall.llm.set_links import exact_threshold, may_link, shared_tokens, similar_components
 from landfall.llm.tables import read_table, texts_of
@@ -67,6 +68,7 @@ def ngram_components(
         words = Words(batch["text"])
         return as_sets(*words.shingles(words.offsets[:-1], words.offsets[1:], shingle_words))
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             tokens, offsets = sets_of(batch)
@@ -77,7 +79,7 @@ def ngram_components(
         tokens, offsets = sets_of(batch)
         return tokens, *(np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in _TEXT_KEY)
 
-    with Workspace(docs.sparkSession) as work:
+    with small_batches(docs.sparkSession), Workspace(docs.sparkSession) as work:
         schema = "doc_id bigint, text_hash int, size bigint, digest binary"
         rows = work.store(texts.mapInArrow(describe, schema))
         distinct = work.store(_distinct_sets(rows.where(_TAKES_PART)))
@@ -142,6 +144,7 @@ def prefix_postings(sets: DataFrame, threshold: Fraction, class_floors: Sequence
     while _combinations_per_token(len(class_floors) + 1, threshold) > _MOST_COMBINATIONS:
         class_floors = class_floors[:-1]
 
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = offsets_of(batch["size"].to_numpy())[:-1]

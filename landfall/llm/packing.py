@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from landfall import settings
 from landfall.llm.arrays import binary_array, bytes_of, in_slices, list_array, offsets_of, ranges
-from landfall.llm.chunks import SLICE_BYTES, SPLIT_PATTERN, encode_by_chunks, tokenizer_file
+from landfall.llm.chunks import SPLIT_PATTERN, encode_by_chunks, tokenizer_file
+from landfall.llm.memory import releasing, small_batches
 from landfall.llm.packing_plan import Plan, plan_sequences
 from landfall.llm.tables import read_table, texts_of
 from landfall.sources.workspace import materialized
@@ -86,9 +87,10 @@ def token_pieces(
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_byte_level_ranks(tokenizer_path))
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _ChunkEncoder(ranks.value)
-        for batch in in_slices(batches, size=SLICE_BYTES):
+        for batch in in_slices(batches):
             encoded = encode_by_chunks(batch["text"], encode)
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
             totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
@@ -119,7 +121,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     an empty table gives no rows.
     """
     spark = pieces.sparkSession
-    stored = materialized(pieces.drop("sequence_id", "offset"))
+    with small_batches(spark):
+        stored = materialized(pieces.drop("sequence_id", "offset"))
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(usable).count().collect())
     if None in counts:

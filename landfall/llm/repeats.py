@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from landfall import settings
 from landfall.llm.arrays import binary_array, bytes_of, in_slices, mix, run_starts
+from landfall.llm.memory import releasing
 
 # An entry is a hash, the number of its owner, and a 32-bit tag with a meaning of the caller's.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -39,6 +40,7 @@ def repeated_keys(
     tasks = settings.shuffle_partitions(docs.sparkSession)
     buckets = tasks * max(1, math.ceil(expected_entries / _ENTRIES_PER_BUCKET / tasks))
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             yield _packed(entries_of(batch), buckets)
@@ -82,12 +84,15 @@ def _packed(entries: Entries, buckets: int) -> pa.RecordBatch:
     return pa.record_batch([bucket[order[starts]].astype(np.int32), *columns], ["bucket", *_FIELDS])
 
 
-def _repeated(bucket: pa.Table) -> pa.Table:
-    key, owner, tag, sent_as = (
-        np.concatenate([bytes_of(chunk)[0] for chunk in bucket[name].chunks]).view(kind)
-        for name, kind in _FIELDS.items()
-    )
+@releasing
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats in one bucket, which is unpacked as it comes so that it is held only once."""
+    fields = {name: bytearray() for name in _FIELDS}
+    for batch in batches:
+        for name, values in fields.items():
+            values.extend(bytes_of(batch[name])[0].data)
+    key, owner, tag, sent_as = (np.frombuffer(fields[name], kind) for name, kind in _FIELDS.items())
     states = np.maximum(sent_as, _states(key, owner, tag))
     found = np.flatnonzero(states != _ALONE)
     columns = [key[found], owner[found], tag[found], states[found] == _FIRST]
-    return pa.table(columns, ["key", "owner", "tag", "is_first"])
+    yield pa.record_batch(columns, ["key", "owner", "tag", "is_first"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import in_slices, list_array, mix, offsets_of, owners_of, places_in_runs
+from landfall.llm.memory import releasing, small_batches
 from landfall.llm.repeats import Entries, repeated_keys
 from landfall.llm.set_links import exact_threshold, max_partner, shared_tokens, similar_components
 from landfall.llm.tables import read_table, texts_of
@@ -106,7 +107,7 @@ def passage_removals(docs: DataFrame, rules: PassageRules = PassageRules()) -> D
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
     texts = texts.select("doc_id", F.hash("text").alias("text_hash"), "text")
-    with Workspace(docs.sparkSession) as work:
+    with small_batches(docs.sparkSession), Workspace(docs.sparkSession) as work:
         suspects = work.store(_suspects(texts, rules, work))
         paragraphs = work.store(_repeated_paragraphs(suspects, rules, work))
         spans = paragraphs.unionByName(work.store(_repeated_runs(suspects, rules)))
@@ -171,6 +172,7 @@ def _collide(minhashes: np.ndarray, suspects: pa.RecordBatch) -> np.ndarray:
 def _paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
     """Each colliding paragraph as a ``node`` with its words, its shingles and its band keys."""
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = Words(batch["text"])
@@ -240,6 +242,7 @@ def _repeated_runs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
     return spans.select("number", "first", "end")
 
 
+@releasing
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_lists = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in in_slices(batches):

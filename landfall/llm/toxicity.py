@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import in_slices
+from landfall.llm.memory import releasing
 from landfall.llm.tables import read_table, texts_of
 from landfall.llm.toxicity_model import ToxicityModel, fit
 
@@ -47,10 +48,12 @@ def train_toxicity(
     so_far = F.sum(F.octet_length("text")).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
     sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
 
-    def train(rows: pa.Table) -> pa.Table:
+    @releasing
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
         rows = rows.sort_by([("is_toxic", "ascending"), ("so_far", "ascending")])
         model = fit(rows["text"].combine_chunks(), rows["is_toxic"].to_numpy(), base_rate, steps)
-        return pa.table({"model": [pickle.dumps(vars(model))]})
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
 
     trained = sample.groupBy().applyInArrow(train, "model binary").first()
     return ToxicityModel(**pickle.loads(trained.model)) if trained else ToxicityModel(base_rate)
@@ -62,6 +65,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
     Every window of a text of any length is scored. A null text, or one without words, scores 0.
     """
 
+    @releasing
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in in_slices(pa.record_batch({"text": texts}) for texts in batches):
             yield pa.array(model.score(batch["text"]), pa.float64())

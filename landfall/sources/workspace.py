@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,8 @@ from landfall.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_freeing_lock = threading.Lock()
-_freeing_writers: Counter[SparkSession] = Counter()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,25 +103,31 @@ def materialized(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
+def passing_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the session a setting that lasts as long as the ``with`` block.
 
-    The last writer to leave takes the setting back. A session that sets it itself is left alone.
+    The last block to end takes the setting back. A session that sets it itself is left alone.
     """
-    with _freeing_lock:
-        is_ours = spark in _freeing_writers or spark.conf.get(_FREE_SHUFFLES, None) is None
+    setting = spark, key
+    with _settings_lock:
+        is_ours = setting in _setting_users or spark.conf.get(key, None) is None
         if is_ours:
-            _freeing_writers[spark] += 1
-            spark.conf.set(_FREE_SHUFFLES, "true")
+            _setting_users[setting] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        with _freeing_lock:
-            _freeing_writers[spark] -= is_ours
-            if not _freeing_writers[spark]:
-                del _freeing_writers[spark]
+        with _settings_lock:
+            _setting_users[setting] -= is_ours
+            if not _setting_users[setting]:
+                del _setting_users[setting]
                 if is_ours:
-                    spark.conf.unset(_FREE_SHUFFLES)
+                    spark.conf.unset(key)
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
+    return passing_setting(spark, _FREE_SHUFFLES, "true")
 
 
 class Workspace:
