@@ -21,9 +21,9 @@ from landfall.sources.warehouse import Warehouse, scratch_warehouse
 from landfall.sources.workspace import scratch_folder
 
 
-def load_facts(warehouse: Warehouse) -> None:
+def load_facts(warehouse: Warehouse, load_no: int | None = None) -> None:
     """Append the facts that the stored dimensions give."""
-    append_arrivals(warehouse, warehouse.read(IMMIGRATION), stored_port_cities(warehouse))
+    append_arrivals(warehouse, warehouse.read(IMMIGRATION), stored_port_cities(warehouse), load_no)
 
 
 def refresh_star(warehouse: Warehouse, staged_dir: str, enforce: bool = False) -> DataFrame:

@@ -64,23 +64,41 @@ class RunRecord:
         self.folder.mark(marker)
 
 
+def _attempt_marker(warehouse: Warehouse) -> str:
+    """Names a fact load by the versions of the tables that it reads and fills."""
+    versions = (warehouse.versions(table).current() for table in TABLES)
+    return "-".join(["load_facts.begun", *(version.name for version in versions if version)])
+
+
+def _holds_one_whole_load(warehouse: Warehouse) -> bool:
+    """A load takes its keys before it writes a row, so they tell how many rows to expect."""
+    issued_keys, last_load = warehouse.counters(FACT) or (0, 0)
+    return last_load == 1 and issued_keys > 0 and warehouse.read(FACT).count() == issued_keys
+
+
+def _finish_fact_load(warehouse: Warehouse, progress: Folder) -> None:
+    """Load the facts afresh, unless this run has inserted them all from the same dimensions."""
+    if (progress / _attempt_marker(warehouse)).exists() and _holds_one_whole_load(warehouse):
+        log.info("an earlier attempt has inserted all the facts")
+        return
+    warehouse.reset(FACT)
+    # Number 1 is taken at once, so that a load appended after a crash cannot pass for this one.
+    warehouse.advance_counters(FACT, 0, 1)
+    progress.mark(_attempt_marker(warehouse))
+    load_facts(warehouse, load_no=1)
+
+
 def build_star(raw: RawFiles, staged_dir: str, warehouse: Warehouse, record: RunRecord) -> None:
     """Stage, validate, load and check. Call again with the same ``record`` to resume.
 
     Raises ``QualityError`` if the data is refused, which happens before any table is touched.
     """
-
-    def reload_facts() -> None:
-        # An attempt that broke off may have left facts behind.
-        warehouse.reset(FACT)
-        load_facts(warehouse)
-
     staged = partial(read_staged, warehouse.spark, staged_dir)
     record.once("stage_sources", lambda: stage_sources(raw, staged_dir, enforce=True))
     record.once("validate", lambda: enforce(validate(staged())))
     record.once("create_tables", lambda: warehouse.reset(*TABLES))
     record.once("load_dimensions", lambda: replace_tables(warehouse, staged()))
-    record.once("load_facts", reload_facts)
+    record.once("load_facts", lambda: _finish_fact_load(warehouse, record.folder))
     record.once("check_warehouse", lambda: check_warehouse(warehouse, enforce=True))
 
 

@@ -3,6 +3,9 @@
 The travellers and temperatures are made up for the test.
 """
 
+from functools import partial
+from unittest.mock import Mock
+
 import pytest
 
 from landfall import cli
@@ -13,12 +16,13 @@ from landfall.plans.star.dimensions import load_dimensions
 from landfall.plans.star.facts import append_facts
 from landfall.plans.star.gate import check_warehouse
 from landfall.plans.star.refresh import facts_with_dimensions, refresh_star
-from landfall.plans.star.resumable import RunRecord, RunStopped, build_star
+from landfall.plans.star.resumable import RunRecord, RunStopped, build_star, run_resume_star_build
 from landfall.plans.star.schema import AIRPORTCODE, FACT, IMMIGRATION
 from landfall.sources.folders import Folder
 from landfall.sources.raw_files import RawFiles
 from tests.comparison import rows_of
-from tests.tables import port_line
+from tests.plans import stages_of
+from tests.tables import port_line, reading, write_tables
 
 ARRIVALS = """\
 ,cicid,i94yr,i94port,i94mode,visatype
@@ -184,6 +188,85 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling(spark, warehouse, t
     )
 
 
+@pytest.fixture
+def build(spark, warehouse, staged, tmp_path):
+    """Start or resume a build whose sources are already staged. No task is retried."""
+    progress = Folder(spark, f"{tmp_path}/progress")
+    progress.mark("stage_sources.done")
+    run = partial(build_star, RawFiles(spark, f"{tmp_path}/gone"), staged, warehouse)
+    return lambda **options: run(RunRecord(progress, retries=0, **options))
+
+
+def test_a_resumed_build_keeps_a_whole_fact_load(spark, warehouse, build):
+    with pytest.raises(RunStopped):
+        build(stop_during="load_facts")
+    fact_files = warehouse.read(FACT).inputFiles()
+    assert sum(stage.outputRecords() for stage in stages_of(spark, build)) == 0
+    assert warehouse.read(FACT).inputFiles() == fact_files and stored_facts(warehouse) == FACTS
+    assert rows_of(warehouse.read(FACT).select("load_no").distinct()) == [(1,)]
+
+
+@pytest.mark.parametrize("inserted", [0, 2])
+def test_a_resumed_build_replaces_a_torn_fact_load(warehouse, build, monkeypatch, inserted):
+    append = warehouse.append
+
+    def torn_append(table, rows):
+        append(table, rows.limit(inserted))
+        raise OSError("storage lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "append", torn_append)
+        build()
+    build()
+    assert stored_facts(warehouse) == FACTS
+
+
+def test_a_resumed_build_does_not_take_another_load_for_its_own(warehouse, build, monkeypatch):
+    stray = "SELECT 99 AS cicid, 'Portland' AS city, 'AAA' AS code"
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("landfall.plans.star.facts.number_rows", Mock(side_effect=OSError))
+        build()
+    append_facts(warehouse, stray)
+    with pytest.raises(RunStopped):
+        build(stop_during="load_facts")
+    assert stored_facts(warehouse) == FACTS
+
+    warehouse.reset(FACT)
+    append_facts(warehouse, stray)
+    build()
+    assert stored_facts(warehouse) == FACTS
+
+
+def test_a_resumed_build_follows_a_dimension_that_was_replaced_meanwhile(warehouse, build):
+    with pytest.raises(RunStopped):
+        build(stop_during="load_facts")
+    warehouse.replace(AIRPORTCODE, warehouse.read(AIRPORTCODE).where("code <> 'AAA'"))
+    build()
+    assert stored_facts(warehouse) == FACTS[1:]
+
+
+@pytest.mark.parametrize(
+    ("arrivals", "facts"),
+    [
+        ([("1", "AAA"), ("2", None)], [(1, 1, "Salem", "AAA", "", None, 4.0, 4.0, 4.0)]),
+        ([("1", "AAA"), (None, "AAA")], []),
+        ([("1", "AAA"), ("1", "AAA")], []),
+        ([("1", "ZZZ")], []),
+    ],
+)
+def test_a_resumed_build_of_odd_arrivals(spark, tmp_path, arrivals, facts):
+    folder = write_tables(
+        tmp_path,
+        arrival_records=[
+            {"row_no": at, "cicid": key, "i94port": code, "i94mode": "1"}
+            for at, (key, code) in enumerate(arrivals)
+        ],
+        temperature_readings=[reading("2000-02-01", "4", "Salem")] * 2 + [{}],
+        port_labels=[(port_line("AAA", "SALEM"),)],
+    )
+    assert rows_of(run_resume_star_build(spark, folder)) == facts
+
+
 @pytest.mark.parametrize(
     ("errors", "attempts", "succeeds"),
     [([OSError()] * 3, 4, True), ([OSError()] * 4, 4, False), ([QualityError([])], 1, False)],
