duplicate_row_counts: shuffle hashes, and whole rows only if they may repeat

Symptom: Counting repeated rows shuffled 3.15 times as much as it read.
Evidence: All 6.2 million rows were shuffled at full width, 351 MB for 0.11 GB of input, although about one in a hundred has a copy.
Fix: Shuffle a hash per row, put the repeated hashes into a Bloom filter of bounded size, and compare in full only the rows that pass it, so the counts stay exact.
Effect: at 1 GB of input CPU 678 -> 544 s, shuffle 3.68 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.44 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 3070 -> 2156 s, shuffle 24.01 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 8.62 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 711 -> 599 s, shuffle 3.68 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.44 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -26,7 +26,9 @@ def count_by(rows: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFrame
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def group_many(rows: DataFrame, keys: Sequence[str], table_rows: int) -> GroupedData:
+def group_many(
+    rows: DataFrame, keys: Sequence[str], table_rows: int, chunk_bytes: int = _CHUNK_BYTES
+) -> GroupedData:
     """Group by keys that are mostly different. Each grouped row stands for ``copies`` equal rows.
 
     A plain ``groupBy`` holds all the keys that a task reads, and then a fixed share of all there
@@ -35,7 +37,7 @@ def group_many(rows: DataFrame, keys: Sequence[str], table_rows: int) -> Grouped
     """
     folded = count_by(rows, *rows.columns, name="copies")
     if all(field.dataType.typeName() in _FLAT_TYPES for field in rows.schema):
-        fold = partial(kernels.count_chunk_copies, chunk_bytes=_CHUNK_BYTES)
+        fold = partial(kernels.count_chunk_copies, chunk_bytes=chunk_bytes)
         folded = rows.mapInArrow(fold, folded.schema)
     return _spread(folded, keys, table_rows)
 

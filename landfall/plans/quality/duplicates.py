@@ -22,6 +22,9 @@ _CHECKED_SOURCES = (
     "port_labels",
 )
 
+# Folding takes some 100 bytes for each 8-byte hash, so hashes come in smaller chunks than rows.
+_HASH_CHUNK_BYTES = 2 * 2**20
+
 
 def duplicate_arrival_keys(records: DataFrame, feed: DataFrame) -> DataFrame:
     """The keys that would repeat if the feed were simply added to the extract.
@@ -61,23 +64,39 @@ def _packed(rows: DataFrame) -> DataFrame:
     return packed.toDF(*(f"field_{number}" for number in range(len(packed.columns))))
 
 
+def _possible_copies(rows: DataFrame, row_count: int) -> DataFrame:
+    """Every row that has a copy, and a few that have none, found by shuffling only hashes."""
+    # Spark refuses to hash a map, and copies agree in the other columns too.
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(0), *hashable))
+    groups = group_many(hashed.select("_hash"), ["_hash"], row_count, _HASH_CHUNK_BYTES)
+    repeated = KeyFilter.of(groups.agg(F.sum("copies").alias("n")).where("n > 1"), ["_hash"])
+    if repeated.words.isEmpty():
+        return rows.limit(0)
+    suspects, _ = repeated.split(hashed)
+    return suspects.drop("_hash")
+
+
 def _duplicate_report(name: str, rows: DataFrame) -> DataFrame:
-    packed = _packed(rows)
-    groups = group_many(packed, packed.columns, rows.count())
+    row_count = rows.count()
+    packed = _packed(_possible_copies(rows, row_count))
+    groups = group_many(packed, packed.columns, row_count)
     figures = groups.agg(F.sum("copies").alias("copies")).selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        "count(*) AS distinct_rows",
+        f"{row_count}L AS row_count",
+        "row_count - coalesce(sum(copies - 1), 0) AS distinct_rows",
         "row_count - distinct_rows AS surplus_rows",
-        "coalesce(max(copies), 0) AS most_copies",
+        "coalesce(max(copies), least(row_count, 1)) AS most_copies",
         "surplus_rows = 0 AS passed",
     )
     return figures.select(F.lit(name).alias("table_name"), "*")
 
 
 def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table, how many rows repeat another in every column, from one scan of its values.
+    """Per named table, how many rows repeat another in every column.
 
-    The number of rows is taken first, to size the shuffle.
+    One scan finds the row hashes that repeat. If there are any, a second one fetches the rows that
+    may have them, and only these are shuffled and compared in full, so the counts are exact. The
+    number of rows is taken first, to size the shuffles. The tables must not change meanwhile.
     """
     return union_all(_duplicate_report(name, rows) for name, rows in tables.items())
 

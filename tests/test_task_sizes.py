@@ -8,7 +8,7 @@ import pytest
 
 from landfall import settings
 from landfall.jobs import all_jobs
-from landfall.operators import kernels
+from landfall.operators import joins, kernels
 from landfall.plans.quality.duplicates import duplicate_arrival_keys, duplicate_row_counts
 from landfall.plans.quality.profiles import profile_columns
 from landfall.sources import raw_files
@@ -101,6 +101,45 @@ def test_wide_rows_are_shuffled_in_less_room_than_their_fields_take(spark):
     packed = shuffled_bytes(duplicate_row_counts({"t": rows}).collect)
     assert packed < 0.6 * shuffled_bytes(rows.distinct().count)
 
+    fields = (f"string(pmod(hash(id % 20000, {at}), 30)) AS c{at}" for at in range(28))
+    twice = spark.range(0, 40000, 1, 2).selectExpr(*fields)
+    packed = shuffled_bytes(duplicate_row_counts({"t": twice}).collect)
+    assert packed < 0.6 * shuffled_bytes(twice.distinct().count)
+
+
+@pytest.mark.parametrize("copies", [1, 2, 4000])
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, copies):
+    fields = (f"md5(concat(greatest(id, {copies - 1}), '-{at}')) AS c{at}" for at in range(8))
+    rows, report = spark.range(0, 20000, 1, 2).selectExpr(*fields), []
+    stages = stages_of(spark, lambda: report.extend(rows_of(duplicate_row_counts({"t": rows}))))
+    assert report == [("t", 20000, 20001 - copies, copies - 1, copies, copies == 1)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * 20000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20050 - copies
+    assert sum(stage.inputRecords() == 20000 for stage in stages) == (2 if copies == 1 else 3)
+
+
+@pytest.mark.parametrize("filter_words", [1, joins._FILTER_WORDS])
+def test_rows_that_only_seem_to_repeat_are_told_apart(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    # Spark's hash skips nulls, so the rows of each pair here have the same hash.
+    alike = [("x", None), (None, "x"), ("", None), (None, "")]
+    tables = {
+        "alike": frame(spark, "a string, b string", alike),
+        "empty": frame(spark, "a string", []),
+        "many": spark.range(1000).selectExpr("id % 700 AS a"),
+        "maps": spark.range(3).selectExpr("map(1, id % 2) AS a"),
+        "nulls": frame(spark, "a string, b string", [*alike, *[(None, None)] * 3]),
+        "single": frame(spark, "a string", [(None,)]),
+    }
+    assert rows_of(duplicate_row_counts(tables)) == [
+        ("alike", 4, 4, 0, 1, True),
+        ("empty", 0, 0, 0, 0, True),
+        ("many", 1000, 700, 300, 2, False),
+        ("maps", 3, 2, 1, 2, False),
+        ("nulls", 7, 5, 2, 3, False),
+        ("single", 1, 1, 0, 1, True),
+    ]
+
 
 def test_no_text_makes_different_rows_look_alike(spark):
     texts = [None, *("".join(text) for n in range(4) for text in product("~|0", repeat=n))]
@@ -108,10 +147,12 @@ def test_no_text_makes_different_rows_look_alike(spark):
     tables = {
         "lists": spark.range(4).selectExpr("array(id % 3) AS a"),
         "texts": frame(spark, "a string, b string", [*pairs, (None, None)]),
+        "twice": frame(spark, "a string, b string", pairs * 2),
     }
     assert rows_of(duplicate_row_counts(tables)) == [
         ("lists", 4, 3, 1, 2, False),
         ("texts", len(pairs) + 1, len(pairs), 1, 2, False),
+        ("twice", 2 * len(pairs), len(pairs), len(pairs), 2, False),
     ]
 
 
